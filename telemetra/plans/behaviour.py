@@ -176,3 +176,53 @@ def ewma(clean: DataFrame, alpha: float = ALPHA) -> DataFrame:
 def ewma_temperature(spark: SparkSession, base: str) -> DataFrame:
     return ewma(_clean(spark, base))
 
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain DuckDB restatements with unpartitioned-by-time window functions.
+
+READING_GAPS_SQL = """
+WITH r AS (
+  SELECT sensor_id, ("timestamp" AT TIME ZONE 'UTC') AS ts,
+         lag("timestamp" AT TIME ZONE 'UTC') OVER (PARTITION BY sensor_id ORDER BY "timestamp") AS prev
+  FROM sensor_clean)
+SELECT sensor_id, prev AS gap_start, ts AS gap_end, (epoch_us(ts) - epoch_us(prev)) / 1e6 AS gap_s
+FROM r WHERE epoch_us(ts) - epoch_us(prev) > 900000000
+"""
+
+STATUS_TRANSITIONS_SQL = """
+WITH r AS (
+  SELECT sensor_id, status, row_number() OVER w AS pos, lag(status) OVER w AS prev
+  FROM sensor_clean WINDOW w AS (PARTITION BY sensor_id ORDER BY "timestamp"))
+SELECT sensor_id, count(*) AS readings,
+       count(*) FILTER (WHERE pos > 1 AND status IS DISTINCT FROM prev) AS transitions,
+       count(*) FILTER (WHERE pos > 1 AND status = 'offline' AND prev IS DISTINCT FROM 'offline') AS to_offline,
+       count(*) FILTER (WHERE pos > 1 AND status = 'degraded' AND prev IS DISTINCT FROM 'degraded') AS to_degraded
+FROM r GROUP BY sensor_id
+"""
+
+STUCK_SENSORS_SQL = """
+WITH r AS (
+  SELECT sensor_id, ("timestamp" AT TIME ZONE 'UTC') AS ts,
+         CASE WHEN NOT isnan(temperature) THEN temperature END AS t
+  FROM sensor_clean),
+s AS (
+  SELECT *, CASE WHEN t IS NOT NULL AND (lag(t) OVER w IS NULL OR lag(t) OVER w <> t) THEN 1 ELSE 0 END AS start
+  FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY ts)),
+g AS (
+  SELECT *, sum(start) OVER (PARTITION BY sensor_id ORDER BY ts) AS run FROM s)
+SELECT sensor_id, min(ts) AS run_start, max(ts) AS run_end, count(*) AS readings, any_value(t) AS temperature
+FROM g WHERE t IS NOT NULL GROUP BY sensor_id, run HAVING count(*) >= 20
+"""
+
+SESSION_ACTIVITY_SQL = """
+WITH r AS (
+  SELECT sensor_id, ("timestamp" AT TIME ZONE 'UTC') AS ts, status,
+         CASE WHEN lag("timestamp") OVER w IS NULL
+                   OR epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w) >= 300000000 THEN 1 ELSE 0 END AS start
+  FROM sensor_clean WINDOW w AS (PARTITION BY sensor_id ORDER BY "timestamp")),
+g AS (SELECT *, sum(start) OVER (PARTITION BY sensor_id ORDER BY ts) AS session FROM r)
+SELECT sensor_id, min(ts) AS session_start, max(ts) AS last_reading, count(*) AS readings,
+       count(*) FILTER (WHERE status = 'active') / count(*) AS active_share
+FROM g GROUP BY sensor_id, session
+"""

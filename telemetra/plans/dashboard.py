@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from telemetra.functions.numeric import INPUT_SCALE, mean_parts, mean_result
 from telemetra.operators import serving
 from telemetra.operators.sequences import with_previous
+from telemetra.plans.sqltext import mean_sql, percent_sql, utc_sql
 from telemetra.session import use_utc
 from telemetra.sources.tables import read_table
 
@@ -133,3 +134,128 @@ def metrics_gap_fill(spark: SparkSession, base: str, max_gap_minutes: int = 10)
         _interpolated("prev_t", "t", "_k", "_d").alias("avg_temperature"),
         _interpolated("prev_h", "h", "_k", "_d").alias("avg_humidity"),
     )
+
+
+COUNT_COLUMNS = ("event_count", "active_count", "degraded_count", "offline_count")
+
+
+def reconcile(stored: DataFrame, clean: DataFrame) -> DataFrame:
+    """Windows whose stored counts disagree with a recomputation from the
+    clean layer: missing, extra, repeated or different (NULL location
+    matches only NULL)."""
+    keys = ["window_start", "sensor_id", "location"]
+    computed = (
+        clean.groupBy(F.window("timestamp", "1 minute").start.alias("window_start"), "sensor_id", "location")
+        .agg(F.count(F.lit(1)).alias("event_count"),
+             *[F.count_if(F.col("status") == w).alias(f"{w}_count") for w in ("active", "degraded", "offline")])
+        .select(*keys, *[F.col(c).alias(f"c_{c}") for c in COUNT_COLUMNS])
+    )
+    kept = stored.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_copies"), *[F.max(c).alias(f"s_{c}") for c in COUNT_COLUMNS]
+    )
+    cond = None
+    for k in keys:
+        e = kept[k].eqNullSafe(computed[k])
+        cond = e if cond is None else cond & e
+    both = kept.join(computed, cond, "full_outer").select(
+        *[F.coalesce(kept[k], computed[k]).alias(k) for k in keys],
+        "_copies", *[f"s_{c}" for c in COUNT_COLUMNS], *[f"c_{c}" for c in COUNT_COLUMNS],
+        kept["window_start"].isNotNull().alias("_stored"), computed["window_start"].isNotNull().alias("_computed"),
+    )
+    differs = None
+    for c in COUNT_COLUMNS:
+        d = ~F.col(f"s_{c}").eqNullSafe(F.col(f"c_{c}"))
+        differs = d if differs is None else differs | d
+    state = (
+        F.when(~F.col("_stored"), F.lit("missing"))
+        .when(~F.col("_computed"), F.lit("extra"))
+        .when(F.col("_copies") > 1, F.lit("repeated"))
+        .when(differs, F.lit("differs"))
+    )
+    return both.withColumn("state", state).filter(F.col("state").isNotNull()).select(
+        *keys, "state", F.col("s_event_count").alias("stored_events"), F.col("c_event_count").alias("computed_events")
+    )
+
+
+def metrics_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return reconcile(_metrics(spark, base), read_table(spark, base, "sensor_clean"))
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain DuckDB restatements of the cards above, over the stored tables.
+
+RECENT_METRICS_SQL = f"""
+SELECT sensor_id, location, avg_temperature, avg_humidity, event_count, {utc_sql('window_start')} AS window_start
+FROM sensor_metrics
+WHERE {utc_sql('window_start')} >= TIMESTAMP '2026-02-14 11:25:00'
+ORDER BY window_start DESC
+"""
+
+SENSOR_HEALTH_SQL = f"""
+SELECT sensor_id, location,
+       CAST(sum(active_count) AS BIGINT) AS active_count,
+       CAST(sum(degraded_count) AS BIGINT) AS degraded_count,
+       CAST(sum(offline_count) AS BIGINT) AS offline_count,
+       CAST(sum(event_count) AS BIGINT) AS total_event_count,
+       {percent_sql('sum(active_count)', 'sum(event_count)')} AS health_pct
+FROM sensor_metrics
+WHERE {utc_sql('window_start')} >= TIMESTAMP '2026-02-14 10:30:00'
+GROUP BY sensor_id, location
+ORDER BY health_pct ASC NULLS LAST
+"""
+
+LOCATION_TRENDS_SQL = f"""
+SELECT {utc_sql('window_start')} AS window_start, location,
+       {mean_sql('avg_temperature')} AS avg_temperature,
+       {mean_sql('avg_humidity')} AS avg_humidity
+FROM sensor_metrics
+WHERE {utc_sql('window_start')} >= TIMESTAMP '2026-02-13 11:30:00'
+GROUP BY 1, 2
+ORDER BY 1, 2 NULLS LAST
+"""
+
+LOCATION_TRENDS_5MIN_SQL = f"""
+SELECT time_bucket(INTERVAL 5 MINUTE, {utc_sql('window_start')}) AS bucket_start, location,
+       {mean_sql('avg_temperature')} AS avg_temperature,
+       {mean_sql('avg_humidity')} AS avg_humidity
+FROM sensor_metrics
+WHERE {utc_sql('window_start')} >= TIMESTAMP '2026-02-13 11:30:00'
+GROUP BY 1, 2
+ORDER BY 1, 2 NULLS LAST
+"""
+
+HOURLY_LOCATION_METRICS_SQL = f"""
+SELECT date_trunc('hour', {utc_sql('window_start')}) AS hour, location,
+       count(DISTINCT sensor_id) AS sensors,
+       CAST(sum(event_count) AS BIGINT) AS events,
+       CAST(sum(active_count) AS BIGINT) AS active,
+       {mean_sql('avg_temperature', 'event_count')} AS avg_temperature,
+       CASE WHEN bool_or(isnan(max_temperature)) THEN 'NaN'::DOUBLE ELSE max(max_temperature) END AS max_temperature,
+       {mean_sql('avg_humidity', 'event_count')} AS avg_humidity
+FROM sensor_metrics
+GROUP BY 1, 2
+"""
+
+NULL_LOCATION_COLLISIONS_SQL = f"""
+SELECT {utc_sql('window_start')} AS window_start, sensor_id,
+       count(*) FILTER (WHERE location IS NULL) AS null_rows,
+       count(*) FILTER (WHERE location = '') AS empty_rows
+FROM sensor_metrics
+GROUP BY 1, 2
+HAVING null_rows > 0 AND empty_rows > 0
+"""
+
+RESTATED_WINDOWS_SQL = f"""
+WITH d AS (
+  SELECT CAST({utc_sql('window_start')} AS DATE) AS day,
+         epoch_us(_processed_at) - epoch_us(window_end) AS delay
+  FROM sensor_metrics)
+SELECT day, count(*) AS windows,
+       count(*) FILTER (WHERE delay <= 600000000) AS within_10m,
+       count(*) FILTER (WHERE delay > 600000000 AND delay <= 86400000000) AS within_1d,
+       count(*) FILTER (WHERE delay > 86400000000) AS later,
+       count(*) FILTER (WHERE delay < 0) AS before_close,
+       max(delay) / 1e6 AS max_delay_s
+FROM d GROUP BY day
+"""

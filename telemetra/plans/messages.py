@@ -166,3 +166,25 @@ def ingest_lag_per_minute(spark: SparkSession, base: str) -> DataFrame:
             F.count_if(F.col("_lag") < 0).alias("early"),
         )
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+PARTITION_LOAD_SQL = """
+WITH k AS (SELECT "partition", "key", count(*) AS n FROM sensor_messages WHERE "key" IS NOT NULL GROUP BY 1, 2),
+top AS (SELECT "partition", count(*) AS distinct_keys, arg_min("key", (-n, "key")) AS top_key, max(n) AS top_n
+        FROM k GROUP BY 1),
+t AS (SELECT "partition", count(*) AS messages, count(*) FILTER (WHERE "key" IS NULL) AS null_keys,
+             min("offset") AS first_offset, max("offset") AS last_offset FROM sensor_messages GROUP BY 1)
+SELECT t."partition", messages, null_keys, coalesce(distinct_keys, 0) AS distinct_keys,
+       CAST(top_key AS VARCHAR) AS top_key, top_n AS top_key_messages, top_n / messages AS top_share,
+       first_offset, last_offset
+FROM t LEFT JOIN top ON t."partition" = top."partition"
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT "partition", "offset", lag("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS prev
+           FROM sensor_messages)
+SELECT "partition", prev AS after_offset, "offset" AS before_offset, "offset" - prev - 1 AS missing
+FROM o WHERE "offset" - prev > 1
+"""

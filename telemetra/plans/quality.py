@@ -11,6 +11,7 @@ from telemetra.functions.codec import payload_text
 from telemetra.functions.numeric import percent
 from telemetra.functions.rules import failed_rules, passes
 from telemetra.operators.quality import with_failures
+from telemetra.plans.sqltext import percent_sql, valid_sql
 from telemetra.session import use_utc
 from telemetra.sources.tables import read_table
 from telemetra.spec import RAW_COLUMNS, RAW_SCHEMA, READING_COLUMNS, SENSOR_RULES, Rules
@@ -195,3 +196,111 @@ def dead_letter_failure_counts(spark: SparkSession, base: str, rules: Rules = SE
         .groupBy("sensor_id", "rule")
         .agg(F.count(F.lit(1)).alias("letters"))
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain DuckDB restatements of the reports above, over the stored tables.
+
+_RAW_COLS = (
+    "sensor_id, (\"timestamp\" AT TIME ZONE 'UTC') AS \"timestamp\", temperature, humidity, pressure, ph, "
+    "location, status, (_ingested_at AT TIME ZONE 'UTC') AS _ingested_at, _kafka_offset, _kafka_partition, "
+    "_kafka_topic"
+)
+
+RULE_FAILURES_SQL = f"""
+SELECT {_RAW_COLS},
+  list_filter([
+    CASE WHEN sensor_id IS NULL THEN 'sensor_id_null' END,
+    CASE WHEN "timestamp" IS NULL THEN 'timestamp_null' END,
+    CASE WHEN humidity IS NULL THEN 'humidity_null' END,
+    CASE WHEN humidity IS NOT NULL AND (isnan(humidity) OR humidity NOT BETWEEN 0 AND 100) THEN 'humidity_range' END,
+    CASE WHEN pressure IS NULL THEN 'pressure_null' END,
+    CASE WHEN pressure IS NOT NULL AND (isnan(pressure) OR pressure NOT BETWEEN 800 AND 1100) THEN 'pressure_range' END,
+    CASE WHEN ph IS NULL THEN 'ph_null' END,
+    CASE WHEN ph IS NOT NULL AND (isnan(ph) OR ph NOT BETWEEN 0 AND 14) THEN 'ph_range' END
+  ], lambda x: x IS NOT NULL) AS failed_rules
+FROM sensor_raw
+"""
+
+REJECTION_RATE_BY_SENSOR_SQL = f"""
+SELECT sensor_id, count(*) AS rows, count(*) FILTER (WHERE NOT {valid_sql()}) AS rejected,
+       {percent_sql(f"count(*) FILTER (WHERE NOT {valid_sql()})", "count(*)")} AS reject_pct
+FROM sensor_raw GROUP BY 1
+"""
+
+RULE_CHANGE_IMPACT_SQL = f"""
+WITH r AS (SELECT sensor_id, {valid_sql()} AS now, {valid_sql((700, 1100), (1, 13))} AS new FROM sensor_raw)
+SELECT sensor_id, count(*) AS rows, count(*) FILTER (WHERE now) AS valid_now,
+       count(*) FILTER (WHERE new) AS valid_proposed,
+       count(*) FILTER (WHERE new AND NOT now) AS newly_valid,
+       count(*) FILTER (WHERE now AND NOT new) AS newly_rejected
+FROM r GROUP BY 1 HAVING newly_valid + newly_rejected > 0
+"""
+
+REJECT_TREND_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', _ingested_at AT TIME ZONE 'UTC') AS hour, count(*) AS rows,
+       count(*) FILTER (WHERE NOT {valid_sql()}) AS rejected,
+       count(*) FILTER (WHERE sensor_id IS NULL AND "timestamp" IS NULL AND temperature IS NULL
+                        AND humidity IS NULL AND pressure IS NULL AND ph IS NULL AND location IS NULL
+                        AND status IS NULL) AS undecodable,
+       count(_kafka_offset) AS with_provenance
+FROM sensor_raw GROUP BY 1
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH r AS (SELECT sensor_id, epoch_us(_ingested_at) - epoch_us("timestamp") AS late
+           FROM sensor_raw WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL)
+SELECT sensor_id, count(*) AS rows,
+       count(*) FILTER (WHERE late < 0) AS early,
+       count(*) FILTER (WHERE late BETWEEN 0 AND 300000000) AS within_5m,
+       count(*) FILTER (WHERE late > 300000000 AND late <= 3600000000) AS within_1h,
+       count(*) FILTER (WHERE late > 3600000000 AND late <= 86400000000) AS within_1d,
+       count(*) FILTER (WHERE late > 86400000000) AS over_1d
+FROM r GROUP BY 1
+"""
+
+DUPLICATE_RATE_BY_SENSOR_SQL = """
+WITH c AS (
+  SELECT sensor_id, "timestamp", count(*) AS n
+  FROM sensor_raw WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL
+  GROUP BY sensor_id, "timestamp", temperature, humidity, pressure, ph, location, status),
+k AS (SELECT sensor_id, "timestamp", sum(n) AS n, count(*) AS combos FROM c GROUP BY 1, 2)
+SELECT sensor_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS readings,
+       CAST(sum(n) AS BIGINT) - count(*) AS repeats, count(*) FILTER (WHERE combos > 1) AS conflicting
+FROM k GROUP BY 1
+"""
+
+DISCARDED_CORRECTIONS_SQL = f"""
+WITH j AS (
+  SELECT r.sensor_id, (r."timestamp" AT TIME ZONE 'UTC') AS ts,
+         r.temperature IS DISTINCT FROM c.temperature AS d_t, r.humidity IS DISTINCT FROM c.humidity AS d_h,
+         r.pressure IS DISTINCT FROM c.pressure AS d_p, r.ph IS DISTINCT FROM c.ph AS d_ph,
+         r.location IS DISTINCT FROM c.location AS d_l, r.status IS DISTINCT FROM c.status AS d_s
+  FROM (SELECT * FROM sensor_raw WHERE {valid_sql()}) r
+  JOIN sensor_clean c ON r.sensor_id = c.sensor_id AND r."timestamp" = c."timestamp")
+SELECT sensor_id, ts AS "timestamp", count(*) AS conflicting_rows,
+  list_filter([
+    CASE WHEN bool_or(d_t) THEN 'temperature' END, CASE WHEN bool_or(d_h) THEN 'humidity' END,
+    CASE WHEN bool_or(d_p) THEN 'pressure' END, CASE WHEN bool_or(d_ph) THEN 'ph' END,
+    CASE WHEN bool_or(d_l) THEN 'location' END, CASE WHEN bool_or(d_s) THEN 'status' END
+  ], lambda x: x IS NOT NULL) AS changed
+FROM j WHERE d_t OR d_h OR d_p OR d_ph OR d_l OR d_s
+GROUP BY 1, 2
+"""
+
+DAILY_FLEET_KPIS_SQL = f"""
+WITH r AS (SELECT CAST(_ingested_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS raw_rows,
+                  count(*) FILTER (WHERE NOT {valid_sql()}) AS rejected
+           FROM sensor_raw GROUP BY 1),
+c AS (SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS clean_readings,
+             count(DISTINCT sensor_id) AS sensors, count(*) FILTER (WHERE status = 'active') AS active
+      FROM sensor_clean GROUP BY 1)
+SELECT coalesce(r.day, c.day) AS day, coalesce(raw_rows, 0) AS raw_rows, coalesce(rejected, 0) AS rejected,
+       coalesce(clean_readings, 0) AS clean_readings, coalesce(sensors, 0) AS sensors,
+       {percent_sql('active', 'clean_readings')} AS active_pct
+FROM r FULL OUTER JOIN c ON r.day = c.day
+"""
+
+RAW_AS_OF_SQL = f"""
+SELECT {_RAW_COLS} FROM sensor_raw WHERE (_ingested_at AT TIME ZONE 'UTC') <= TIMESTAMP '2026-02-16 00:00:00'
+"""
