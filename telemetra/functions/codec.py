@@ -6,7 +6,7 @@ JVM with whole-stage codegen; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.spec import MEASURES, READING_COLUMNS, READING_SCHEMA
@@ -85,46 +85,51 @@ def row_json(columns) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"timestampFormat": ISO_MICROS})
 
 
-def _variant_type(parsed: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(parsed, f"$.{field}", "variant"))
-
-
-def contract_violations(value) -> Column:
-    """Sorted distinct violation codes of a payload against the event contract.
+def with_contract_violations(df: DataFrame, value: str = "value", name: str = "violations") -> DataFrame:
+    """Adds the sorted distinct violation codes of each payload against the
+    event contract.
 
     Codes: ``required:F``, ``extra:F``, ``type:F``, ``format:timestamp``,
     ``range:F`` and ``enum:status``, following JSON Schema semantics (format
     applies to strings, ranges to numbers, the enum to any value). A payload
     that is not strict JSON text of one object has only ``invalid_json``.
+
+    The payload is parsed once into a variant and each field's JSON type is
+    taken once, in projections of their own, so the many checks below read
+    columns instead of re-parsing the text.
     """
     text = payload_text(value)
-    parsed = F.try_parse_json(text)
-    keys = F.json_object_keys(text)
-    is_object = (
-        F.is_valid_utf8(text)
-        & parsed.isNotNull()
-        & F.schema_of_variant(parsed).startswith("OBJECT")
-        & keys.isNotNull()
+    staged = df.withColumn("_cv_text", text).withColumn("_cv_parsed", F.try_parse_json("_cv_text")).withColumn(
+        "_cv_keys", F.json_object_keys("_cv_text")
     )
+    staged = staged.withColumn(
+        "_cv_types",
+        F.struct(*[F.schema_of_variant(F.variant_get("_cv_parsed", f"$.{f}", "variant")).alias(f) for f in CONTRACT_TYPES]),
+    ).withColumn("_cv_object", F.coalesce(
+        F.is_valid_utf8("_cv_text") & F.col("_cv_parsed").isNotNull()
+        & F.schema_of_variant("_cv_parsed").startswith("OBJECT") & F.col("_cv_keys").isNotNull(),
+        F.lit(False),
+    ))
+    keys, parsed = F.col("_cv_keys"), F.col("_cv_parsed")
     codes = []
-    for name, kind in CONTRACT_TYPES.items():
-        present = F.array_contains(keys, name)
-        vtype = _variant_type(parsed, name)
+    for field, kind in CONTRACT_TYPES.items():
+        present = F.array_contains(keys, field)
+        vtype = F.col(f"_cv_types.{field}")
         if kind == "string":
             ok_type = vtype == "STRING"
         else:
             ok_type = vtype.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
-        codes.append(F.when(~present, F.lit(f"required:{name}")))
-        codes.append(F.when(present & ~ok_type, F.lit(f"type:{name}")))
-        if name == "timestamp":
-            s = F.variant_get(parsed, "$.timestamp", "string")
+        codes.append(F.when(~present, F.lit(f"required:{field}")))
+        codes.append(F.when(present & ~ok_type, F.lit(f"type:{field}")))
+        if field == "timestamp":
+            s = F.try_variant_get(parsed, "$.timestamp", "string")
             valid_text = s.rlike(RFC3339) & F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd").isNotNull()
             codes.append(F.when(present & ok_type & ~F.coalesce(valid_text, F.lit(False)), F.lit("format:timestamp")))
-        if name in CONTRACT_RANGES:
-            lo, hi = CONTRACT_RANGES[name]
-            x = F.variant_get(parsed, f"$.{name}", "double")
-            codes.append(F.when(present & ok_type & ~x.between(lo, hi), F.lit(f"range:{name}")))
-        if name == "status":
+        if field in CONTRACT_RANGES:
+            lo, hi = CONTRACT_RANGES[field]
+            x = F.try_variant_get(parsed, f"$.{field}", "double")
+            codes.append(F.when(present & ok_type & ~x.between(lo, hi), F.lit(f"range:{field}")))
+        if field == "status":
             s = F.try_variant_get(parsed, "$.status", "string")
             allowed = ok_type & F.coalesce(s.isin(*CONTRACT_STATUS), F.lit(False))
             codes.append(F.when(present & ~allowed, F.lit("enum:status")))
@@ -133,7 +138,12 @@ def contract_violations(value) -> Column:
         lambda k: F.concat(F.lit("extra:"), k),
     )
     found = F.array_sort(F.array_distinct(F.concat(F.array_compact(F.array(*codes)), extras)))
-    return F.when(is_object, found).otherwise(F.array(F.lit("invalid_json"))).cast("array<string>")
+    verdict = F.when(F.col("_cv_object"), found).otherwise(F.array(F.lit("invalid_json"))).cast("array<string>")
+    # The verdict is produced by a generator over a one-element array: a
+    # filter on it then stays above the check instead of being pushed down
+    # with a second copy of the whole expression inlined into it.
+    keep = [F.col(c) for c in df.columns]
+    return staged.select(*keep, F.inline(F.array(F.struct(verdict.alias(name)))))
 
 
 def measure_columns():

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telemetra.functions.codec import contract_violations, decode_reading, is_decodable
+from telemetra.functions.codec import decode_reading, is_decodable, with_contract_violations
 from telemetra.operators.sequences import hour_bucket, running_max, with_previous
 from telemetra.session import use_utc, work_dir
 from telemetra.sources.tables import read_table
@@ -22,18 +22,15 @@ def _messages(spark: SparkSession, base: str) -> DataFrame:
 
 def check_contract(spark: SparkSession, base: str) -> DataFrame:
     """Every message breaking the event contract with its sorted violation codes."""
-    return (
-        _messages(spark, base)
-        .select("partition", "offset", contract_violations("value").alias("violations"))
-        .filter(F.size("violations") > 0)
-    )
+    checked = with_contract_violations(_messages(spark, base).select("partition", "offset", "value"))
+    return checked.select("partition", "offset", "violations").filter(F.size("violations") > 0)
 
 
 def contract_violation_counts(spark: SparkSession, base: str) -> DataFrame:
     """Messages per arrival day and violation code (each code once per message)."""
+    checked = with_contract_violations(_messages(spark, base).select("timestamp", "value"))
     return (
-        _messages(spark, base)
-        .select(F.to_date("timestamp").alias("day"), F.explode(contract_violations("value")).alias("code"))
+        checked.select(F.to_date("timestamp").alias("day"), F.explode("violations").alias("code"))
         .groupBy("day", "code")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
