@@ -68,8 +68,9 @@ def is_decodable(value) -> Column:
     Bare NaN inside an object is accepted (the decoder reads it).
     """
     text = payload_text(value)
+    probe = F.from_json(text, "_corrupt string", {"columnNameOfCorruptRecord": "_corrupt"})
     return F.coalesce(
-        F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False)
+        F.is_valid_utf8(text) & probe.isNotNull() & probe["_corrupt"].isNull(), F.lit(False)
     )
 
 

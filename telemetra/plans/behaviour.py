@@ -166,10 +166,12 @@ def ewma(clean: DataFrame, alpha: float = ALPHA) -> DataFrame:
     )
     joined = rows.join(entering, ["sensor_id", "_bucket", "_chunk"])
     factor = F.pow(F.lit(decay), F.col("_k"))
-    start = F.when(F.isnan("e_in"), F.col("_first")).otherwise(F.col("e_in"))
+    # No usable temperature before the chunk: its first one seeds the value.
+    no_prior = F.col("e_in").isNull() | F.isnan("e_in")
+    start = F.when(no_prior, F.col("_first")).otherwise(F.col("e_in"))
     value = factor * (start + F.coalesce("_s", F.lit(0.0)))
     return joined.select(
-        "sensor_id", "timestamp", F.when(F.isnan("e_in") & (F.col("_k") == 0), F.lit(None)).otherwise(value).alias("ewma")
+        "sensor_id", "timestamp", F.when(no_prior & (F.col("_k") == 0), F.lit(None)).otherwise(value).alias("ewma")
     )
 
 
