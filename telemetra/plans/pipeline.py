@@ -22,7 +22,7 @@ from telemetra.operators.metrics import window_metrics
 from telemetra.operators.quality import split_valid
 from telemetra.operators.upsert import upsert, upsert_coalesced
 from telemetra.plans.quality import decode_letters
-from telemetra.session import prepare, work_dir
+from telemetra.session import prepare, stage, work_dir
 from telemetra.sources.layers import Layer, clean_layer, metrics_layer
 from telemetra.sources.tables import read_table
 from telemetra.streaming import cleanse as cleanse_stream
@@ -51,16 +51,16 @@ def keep_unchanged_stamps(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 
 def merge_days(metrics: Layer, fresh: DataFrame, merge) -> None:
     """Merges ``fresh`` windows into the days they touch and rewrites only
-    those day partitions. The merged days are checkpointed to the shared
-    folder first, so the write never re-reads partitions it replaces."""
+    those day partitions. The merged days are staged in the shared folder
+    first, so the write never re-reads partitions it replaces."""
     spark = fresh.sparkSession
     metrics.ensure(spark)
-    fresh = fresh.checkpoint()
+    fresh = stage(fresh, "windows")
     days = [r[0] for r in fresh.select(F.to_date("window_start")).distinct().collect()]
     if not days:
         return
     stored = metrics.read(spark, days).select(*spec.METRIC_COLUMNS)
-    merged = merge(stored, keep_unchanged_stamps(fresh, stored)).checkpoint()
+    merged = stage(merge(stored, keep_unchanged_stamps(fresh, stored)), "merged")
     metrics.replace_days(merged)
 
 
@@ -86,7 +86,7 @@ def refresh_metric_days(clean: Layer, metrics: Layer, days: list, processed_at:
     spark = SparkSession.getActiveSession()
     metrics.ensure(spark)
     fresh = window_metrics(clean.read(spark, days).select(*spec.CLEAN_COLUMNS), processed_at=processed_at)
-    metrics.replace_days(fresh.checkpoint())
+    metrics.replace_days(stage(fresh, "windows"))
 
 
 # ------------------------------------------------------------ entry points
@@ -234,10 +234,10 @@ def replay(raw: DataFrame, clean: Layer, metrics: Layer | None, start: datetime,
     valid, _ = split_valid(raw.filter(in_range), rules)
     rebuilt = keep_first_arrival(valid.select(*spec.RAW_COLUMNS))
     stamp = F.current_timestamp() if processed_at is None else F.lit(processed_at).cast("timestamp")
-    rebuilt = cleanse_stream.conform_clean(rebuilt, stamp).checkpoint()
+    rebuilt = stage(cleanse_stream.conform_clean(rebuilt, stamp), "replayed")
     days = _days_between(start, end)
     kept = clean.read(spark, days).filter(~in_range).select(*spec.CLEAN_COLUMNS)
-    content = kept.unionByName(rebuilt).checkpoint()
+    content = stage(kept.unionByName(rebuilt), "replay-days")
     filled = {r[0] for r in content.select(F.to_date("timestamp")).distinct().collect()}
     clean.replace_days(content)
     clean.clear_days(spark, [d for d in days if d not in filled])
@@ -290,7 +290,7 @@ def backfill(letters: DataFrame, clean: Layer, log_path: str, fix=calibration_fi
     valid, _ = split_valid(rows, rules)
     first = keep_first(valid, spec.IDENTITY, nulls_last("_letter_partition", "_letter_offset"))
     days = [r[0] for r in first.select(F.to_date("timestamp")).distinct().collect()]
-    admitted = only_new(first, clean.read(spark, days), spec.IDENTITY).checkpoint()
+    admitted = stage(only_new(first, clean.read(spark, days), spec.IDENTITY), "readmitted")
     admitted.select(
         F.col("_letter_partition").alias("partition"), F.col("_letter_offset").alias("offset"),
         "sensor_id", "timestamp", F.current_timestamp().alias("readmitted_at"),

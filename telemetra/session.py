@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -41,6 +41,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/telemetra/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once as Parquet below the shared folder and returns the
+    written copy. Cuts lineage like a reliable checkpoint, but computes the
+    plan a single time and keeps columnar statistics for the next stage."""
+    path = work_dir(df.sparkSession, f"stage-{name}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def prepare(spark: SparkSession) -> None:
     """Settings every job relies on: UTC and adaptive execution."""
     use_utc(spark)
