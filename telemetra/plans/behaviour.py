@@ -20,7 +20,7 @@ from telemetra.operators.sequences import hour_bucket, running_max, with_previou
 from telemetra.session import use_utc
 from telemetra.sources.tables import read_table
 
-# The pandas functions below travel to executors by value, so workers need
+# The pandas function below travels to executors by value, so workers need
 # only pandas and numpy, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -109,70 +109,111 @@ def session_activity(spark: SparkSession, base: str) -> DataFrame:
 ALPHA = 0.2
 # Rows per chunk of one sensor-hour; keeps DECAY ** -k finite in doubles.
 CHUNK_ROWS = 1000
+# Earlier usable chunks composed into a chunk's entering value. Each holds at
+# least one usable reading, so older ones weigh below (1 - ALPHA) ** 200.
+LOOKBACK_CHUNKS = 200
 
 
-def _chunk_inputs(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Smoothed value entering each chunk of one sensor, composing the chunk
-    maps e_out = decay * e_in + offset in time order (one row per chunk)."""
-    pdf = pdf.sort_values(["_bucket", "_chunk"])
+def _hour_inputs(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Smoothed value entering each hour of one sensor (one row per hour with
+    a usable reading), composing the hour maps e_out = decay * e_in + offset
+    in time order; the sensor's first usable reading seeds the value."""
+    pdf = pdf.sort_values("_bucket")
     e = np.nan
     entering = []
     for decay, offset, seed in zip(pdf["decay"], pdf["offset"], pdf["seed"]):
         entering.append(e)
-        if np.isnan(e):
-            if not np.isnan(seed):
-                e = decay * seed + offset
-        else:
-            e = decay * e + offset
-    return pd.DataFrame(
-        {"sensor_id": pdf["sensor_id"], "_bucket": pdf["_bucket"], "_chunk": pdf["_chunk"], "e_in": entering}
-    )
+        e = decay * (seed if np.isnan(e) else e) + offset
+    return pd.DataFrame({"sensor_id": pdf["sensor_id"], "_bucket": pdf["_bucket"], "e_in": entering})
 
 
-def ewma(clean: DataFrame, alpha: float = ALPHA) -> DataFrame:
+def ewma(clean: DataFrame, alpha: float = ALPHA, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Exponentially weighted temperature per sensor in time order.
 
-    The recurrence e = alpha * t + (1 - alpha) * e is affine, so each chunk of
-    at most ``CHUNK_ROWS`` readings of one sensor-hour is smoothed with window
-    sums inside the JVM, relative to the value entering the chunk. Only the
-    per-chunk maps of a sensor (one row per chunk) are composed in Python.
+    The recurrence e = alpha * t + (1 - alpha) * e is affine, so work splits
+    by sensor-hour and never gathers a sensor on one task:
+
+    1. rows of a sensor-hour are cut into chunks of ``chunk_rows``; window sums
+       smooth each chunk from zero;
+    2. the chunk maps of an hour are composed in the JVM: the hour's map from
+       suffix counts, and each chunk's entering value from its preceding
+       usable chunks (``LOOKBACK_CHUNKS``);
+    3. only the hour maps, one row per sensor-hour, are folded in order per
+       sensor in pandas;
+    4. every row is then valued from its chunk's entering value.
+
     NULL and NaN temperatures leave the value unchanged; it is NULL until the
-    first usable temperature.
+    sensor's first usable temperature.
     """
     decay = 1.0 - alpha
+    keys = ["sensor_id", "_bucket"]
     rows = clean.select("sensor_id", "timestamp", finite("temperature").alias("t")).withColumn(
         "_bucket", hour_bucket("timestamp")
     )
-    by_hour = Window.partitionBy("sensor_id", "_bucket").orderBy("timestamp")
-    rows = rows.withColumn("_chunk", F.floor((F.row_number().over(by_hour) - 1) / CHUNK_ROWS))
-    upto = (
-        Window.partitionBy("sensor_id", "_bucket", "_chunk")
-        .orderBy("timestamp")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    by_hour = Window.partitionBy(*keys).orderBy("timestamp")
+    rows = rows.withColumn("_chunk", F.floor((F.row_number().over(by_hour) - 1) / chunk_rows))
+    upto = Window.partitionBy(*keys, "_chunk").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
     usable = F.col("t").isNotNull()
     rows = (
         rows.withColumn("_k", F.sum(usable.cast("int")).over(upto))
         .withColumn("_s", F.sum(F.when(usable, alpha * F.col("t") * F.pow(F.lit(decay), -F.col("_k")))).over(upto))
         .withColumn("_first", F.first("t", ignorenulls=True).over(upto))
     )
-    maps = rows.groupBy("sensor_id", "_bucket", "_chunk").agg(
-        F.pow(F.lit(decay), F.max("_k")).alias("decay"),
-        F.max_by(F.coalesce("_s", F.lit(0.0)) * F.pow(F.lit(decay), F.col("_k")), "timestamp").alias("offset"),
-        F.max_by(F.coalesce("_first", F.lit(float("nan"))), "timestamp").alias("seed"),
+    # Chunk maps from zero: decay ** n and offset b; n > 0 chunks only.
+    chunks = (
+        rows.groupBy(*keys, "_chunk")
+        .agg(
+            F.max("_k").alias("n"),
+            F.max_by(F.coalesce("_s", F.lit(0.0)) * F.pow(F.lit(decay), F.col("_k")), "timestamp").alias("b"),
+            F.min_by("t", F.when(usable, F.col("timestamp"))).alias("seed"),
+        )
+        .filter(F.col("n") > 0)
+    )
+    in_hour = Window.partitionBy(*keys).orderBy("_chunk")
+    chunks = chunks.withColumn("k_end", F.sum("n").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
+    chunks = chunks.withColumn("k_start", F.col("k_end") - F.col("n"))
+    chunks = chunks.withColumn(
+        "_before", F.collect_list(F.struct("b", "k_end")).over(in_hour.rowsBetween(-LOOKBACK_CHUNKS, -1))
+    ).withColumn(
+        "inner_in",
+        F.aggregate("_before", F.lit(0.0),
+                    lambda acc, c: acc + c["b"] * F.pow(F.lit(decay), F.col("k_start") - c["k_end"])),
+    )
+    hours = chunks.groupBy(*keys).agg(
+        F.pow(F.lit(decay), F.sum("n")).alias("decay"),
+        F.max_by(F.col("inner_in") * F.pow(F.lit(decay), F.col("n")) + F.col("b"), "_chunk").alias("offset"),
+        F.min_by("seed", "_chunk").alias("seed"),
+    )
+    # Hours without a usable reading pass the value through (decay 1, offset 0).
+    every_hour = rows.select(*keys).distinct().join(hours, keys, "left").select(
+        *keys, F.coalesce("decay", F.lit(1.0)).alias("decay"), F.coalesce("offset", F.lit(0.0)).alias("offset"),
+        F.coalesce("seed", F.lit(float("nan"))).alias("seed"),
+    )
+    entering = every_hour.groupBy("sensor_id").applyInPandas(
+        _hour_inputs, "sensor_id string, _bucket timestamp, e_in double"
     )
-    entering = maps.groupBy("sensor_id").applyInPandas(
-        _chunk_inputs, "sensor_id string, _bucket timestamp, _chunk long, e_in double"
+    # With no usable reading before the hour, the hour's first reading seeds
+    # it; the first usable chunk of such an hour then enters with no value.
+    history = F.when(~F.isnan("e_in"), F.col("e_in"))
+    seeded = F.when(history.isNull() & (F.col("k_start") == 0), F.lit(None)).otherwise(
+        F.coalesce(history, F.col("hour_seed")) * F.pow(F.lit(decay), F.col("k_start")) + F.col("inner_in")
     )
-    joined = rows.join(entering, ["sensor_id", "_bucket", "_chunk"])
-    factor = F.pow(F.lit(decay), F.col("_k"))
-    # No usable temperature before the chunk: its first one seeds the value.
-    no_prior = F.col("e_in").isNull() | F.isnan("e_in")
-    start = F.when(no_prior, F.col("_first")).otherwise(F.col("e_in"))
-    value = factor * (start + F.coalesce("_s", F.lit(0.0)))
-    return joined.select(
-        "sensor_id", "timestamp", F.when(no_prior & (F.col("_k") == 0), F.lit(None)).otherwise(value).alias("ewma")
+    chunk_in = chunks.join(hours.select(*keys, F.col("seed").alias("hour_seed")), keys).join(entering, keys).select(
+        *keys, "_chunk", seeded.alias("chunk_in"),
     )
+    # Chunks without a usable reading take the value left by the chunks before.
+    joined = rows.join(chunk_in, [*keys, "_chunk"], "left")
+    carry = Window.partitionBy(*keys).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    joined = joined.withColumn("_prev_out", F.last(
+        F.when(F.col("_k") > 0, F.pow(F.lit(decay), F.col("_k")) * (F.coalesce("chunk_in", "_first") + F.col("_s"))),
+        ignorenulls=True).over(carry))
+    hour_in = entering.select(*keys, F.when(~F.isnan("e_in"), F.col("e_in")).alias("hour_in"))
+    joined = joined.join(hour_in, keys, "left")
+    start = F.coalesce(F.col("chunk_in"), F.col("_prev_out"), F.col("hour_in"))
+    value = F.when(
+        F.col("_k") > 0, F.pow(F.lit(decay), F.col("_k")) * (F.coalesce(start, F.col("_first")) + F.col("_s"))
+    ).otherwise(start)
+    return joined.select("sensor_id", "timestamp", value.alias("ewma"))
 
 
 def ewma_temperature(spark: SparkSession, base: str) -> DataFrame:

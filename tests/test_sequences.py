@@ -75,9 +75,30 @@ def test_sessions_brute_force(spark):
     assert got == sorted(want)
 
 
+def _dense(seed=8):
+    """Several readings a minute, NaN runs longer than a chunk, a late start."""
+    rng = random.Random(seed)
+    rows, t = [], T0
+    for i in range(900):
+        t += timedelta(seconds=rng.choice([1, 7, 20, 45]))
+        nan_run = 300 <= i < 330 or i < 12
+        temp = float("nan") if nan_run else rng.choice([None, 20.0, 21.5, -3.0, 18.25])
+        rows.append(("dense", t, temp, "active"))
+    return rows
+
+
 def test_ewma_brute_force(spark):
-    rows = _series(6)
-    got = {(r.sensor_id, r.timestamp): r.ewma for r in ewma(_df(spark, rows)).collect()}
+    _check_ewma(spark, _series(6), None)
+
+
+def test_ewma_many_chunks_per_hour(spark):
+    _check_ewma(spark, _dense() + _series(9), 7)
+
+
+def _check_ewma(spark, rows, chunk_rows):
+    out = ewma(_df(spark, rows)) if chunk_rows is None else ewma(_df(spark, rows), chunk_rows=chunk_rows)
+    got = {(r.sensor_id, r.timestamp): r.ewma for r in out.collect()}
+    assert len(got) == len(rows)
     for k in {r[0] for r in rows}:
         e = None
         for t, x in sorted((t, x) for kk, t, x, _ in rows if kk == k):
