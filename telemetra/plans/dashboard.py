@@ -259,3 +259,34 @@ SELECT day, count(*) AS windows,
        max(delay) / 1e6 AS max_delay_s
 FROM d GROUP BY day
 """
+
+
+def metrics_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor of the clean layer, how far its newest stored minute window
+    trails its newest reading, to alert when aggregation stalls.
+
+    Readings and windows stamped after the run that wrote them (sensor clock
+    faults) are left out. ``behind_s`` is the newest reading's time minus the
+    newest window's end in seconds, NULL when the sensor has no stored window.
+    """
+    use_utc(spark)
+    clean = read_table(spark, base, "sensor_clean").filter(F.col("timestamp") <= F.col("_processed_at"))
+    last_reading = clean.groupBy("sensor_id").agg(F.max("timestamp").alias("last_reading"))
+    windows = _metrics(spark, base).filter(F.col("window_start") <= F.col("_processed_at"))
+    last_window = windows.groupBy("sensor_id").agg(F.max("window_end").alias("last_window_end"))
+    joined = last_reading.join(last_window, "sensor_id", "left")
+    return joined.select(
+        "sensor_id", "last_reading", "last_window_end",
+        ((F.unix_micros("last_reading") - F.unix_micros("last_window_end")) / F.lit(1e6)).alias("behind_s"),
+    )
+
+
+METRICS_FRESHNESS_SQL = f"""
+WITH r AS (SELECT sensor_id, max({utc_sql('timestamp')}) AS last_reading FROM sensor_clean
+           WHERE "timestamp" <= _processed_at GROUP BY 1),
+w AS (SELECT sensor_id, max({utc_sql('window_end')}) AS last_window_end FROM sensor_metrics
+      WHERE window_start <= _processed_at GROUP BY 1)
+SELECT r.sensor_id, last_reading, last_window_end,
+       (epoch_us(last_reading) - epoch_us(last_window_end)) / 1e6 AS behind_s
+FROM r LEFT JOIN w ON r.sensor_id = w.sensor_id
+"""

@@ -304,3 +304,39 @@ FROM r FULL OUTER JOIN c ON r.day = c.day
 RAW_AS_OF_SQL = f"""
 SELECT {_RAW_COLS} FROM sensor_raw WHERE (_ingested_at AT TIME ZONE 'UTC') <= TIMESTAMP '2026-02-16 00:00:00'
 """
+
+
+def dead_letter_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC hour of arrival on the reject topic: letters, distinct values,
+    and repeats (letters whose exact value arrived before, at an earlier
+    (timestamp, partition, offset)).
+
+    Counted from two pre-aggregated summaries (per value and hour, per value)
+    instead of ordering the letters of a value, since one landing run can send
+    many identical letters (corrupt payloads carry only the run's stamp).
+    """
+    use_utc(spark)
+    letters = read_table(spark, base, "dead_letters").withColumn("hour", F.date_trunc("hour", "timestamp"))
+    per_hour = letters.groupBy("value", "hour").agg(F.count(F.lit(1)).alias("_n"))
+    first = letters.groupBy("value").agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("_first")
+    ).select("value", F.date_trunc("hour", F.col("_first.timestamp")).alias("_first_hour"))
+    marked = per_hour.join(first, "value").select(
+        "hour", "value", (F.col("_n") - (F.col("hour") == F.col("_first_hour")).cast("long")).alias("_repeats"), "_n"
+    )
+    return marked.groupBy("hour").agg(
+        F.sum("_n").alias("letters"),
+        F.count(F.lit(1)).alias("distinct_values"),
+        F.sum("_repeats").alias("repeats"),
+    )
+
+
+DEAD_LETTER_REPEATS_SQL = """
+WITH l AS (
+  SELECT value, date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour,
+         row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS nth
+  FROM dead_letters)
+SELECT hour, count(*) AS letters, count(DISTINCT value) AS distinct_values,
+       count(*) FILTER (WHERE nth > 1) AS repeats
+FROM l GROUP BY hour
+"""
