@@ -28,6 +28,13 @@ def since(df: DataFrame, column: str, as_of: datetime, lookback: timedelta, day_
     return out
 
 
+def as_of(df: DataFrame, stamp_column: str, at: datetime) -> DataFrame:
+    """Rows an append-only layer held at ``at``, read from its audit stamp
+    (``_ingested_at`` for raw rows, ``_processed_at`` for clean rows). Not
+    valid for the metrics layer, whose rows are replaced in place."""
+    return df.filter(F.col(stamp_column) <= F.lit(at).cast("timestamp"))
+
+
 def recent_metrics(metrics: DataFrame, as_of: datetime, lookback: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Every stored window of the lookback, newest first."""
     return (

@@ -105,7 +105,6 @@ def top_reporting_sensors(spark: SparkSession, base: str, top: int = 20) -> Data
     """
     m = _messages(spark, base).select(decode_reading("value").sensor_id.alias("sensor_id"))
     counts = m.filter(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("messages"))
-    counts = counts.persist()
     total = counts.agg(F.sum("messages")).first()[0] or 0
     best = counts.orderBy(F.col("messages").desc(), F.col("sensor_id").asc()).limit(top)
     w = Window.orderBy(F.col("messages").desc(), F.col("sensor_id").asc())

@@ -11,6 +11,7 @@ from telemetra.functions.codec import payload_text
 from telemetra.functions.numeric import percent
 from telemetra.functions.rules import failed_rules, passes
 from telemetra.operators.quality import with_failures
+from telemetra.operators.serving import as_of
 from telemetra.plans.sqltext import percent_sql, valid_sql
 from telemetra.session import use_utc
 from telemetra.sources.tables import read_table
@@ -171,7 +172,7 @@ def daily_fleet_kpis(spark: SparkSession, base: str) -> DataFrame:
 
 def raw_as_of(spark: SparkSession, base: str, at: datetime = datetime(2026, 2, 16)) -> DataFrame:
     """Rows the append-only raw layer held at ``at``."""
-    return _raw(spark, base).filter(F.col("_ingested_at") <= F.lit(at).cast("timestamp"))
+    return as_of(_raw(spark, base), "_ingested_at", at)
 
 
 # ------------------------------------------------------------- dead letters

@@ -126,3 +126,19 @@ def test_replay_clears_emptied_day(spark):
     days = {r.timestamp.date() for r in clean.read_data(spark).collect()}
     assert days == {date(2026, 2, 10)}
     assert {r.window_start.date() for r in metrics.read_data(spark).collect()} == {date(2026, 2, 10)}
+
+
+def test_required_columns_are_enforced(spark):
+    root = _folder()
+    clean = clean_layer(f"{root}/clean")
+    bad = spark.createDataFrame([raw_row(None, T0)], RAW)
+    with pytest.raises(Exception, match="required"):
+        clean.append(conform_clean(bad, F.lit(T0).cast("timestamp")))
+
+
+def test_register_views(spark, sf0001):
+    from telemetra.sources.tables import register_views
+
+    names = register_views(spark, sf0001)
+    assert "sensor_metrics" in names
+    assert spark.sql("SELECT count(*) FROM sensor_metrics").collect()[0][0] > 0

@@ -68,3 +68,14 @@ def test_ingest_lands_each_message_once(spark):
     first = raw.filter(F.col("_kafka_offset") == 0).collect()[0]
     assert first.timestamp == datetime(2026, 2, 10, 0, 0, 0, 1) and first.humidity == 1.0
     assert raw.filter(F.col("_payload").isNull()).count() == 1
+
+
+def test_json_raw_layer_keeps_microseconds(spark):
+    root = tempfile.mkdtemp(prefix="telemetra-json-")
+    env = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    value = b'{"sensor_id":"a","timestamp":"2026-02-10T00:00:00.000001Z","humidity":1}'
+    spark.createDataFrame([(b"a", value, "readings", 0, 0, T0)], env).write.parquet(f"{root}/topic/m0")
+    ingest_stream.ingest(ingest_stream.read_messages(spark, f"{root}/topic/m*"), f"{root}/raw", f"{root}/ckpt",
+                         fmt="json").awaitTermination()
+    row = ingest_stream.read_landed_batch(spark, f"{root}/raw", fmt="json").collect()[0]
+    assert row.timestamp == datetime(2026, 2, 10, 0, 0, 0, 1) and row._kafka_offset == 0
