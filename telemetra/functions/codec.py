@@ -25,7 +25,7 @@ CONTRACT_TYPES = {
     "location": "string",
     "status": "string",
 }
-# Inclusive ranges the contract declares for three measures.
+# Inclusive ranges the event contract declares for three measures.
 CONTRACT_RANGES = {"humidity": (0, 100), "pressure": (800, 1100), "ph": (0, 14)}
 # Allowed status values, compared exactly.
 CONTRACT_STATUS = ("active", "degraded", "offline")

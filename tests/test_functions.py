@@ -13,7 +13,8 @@ from telemetra.functions.codec import decode_reading, is_decodable, with_contrac
 from telemetra.functions.numeric import mean_parts, mean_result, percent
 from telemetra.functions.rules import failed_rules, passes
 
-# A well-formed reading; each case below changes one thing in it.
+# A well-formed reading, made up for the test; each case below changes one
+# thing in it, and the corrupt payloads are deliberately broken.
 GOOD = ('{"sensor_id":"s1","timestamp":"2024-01-01T00:00:00.123456+00:00","temperature":20.0,'
         '"humidity":40.0,"pressure":1000.0,"ph":7.0,"location":"site-0","status":"active"}')
 

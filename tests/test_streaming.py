@@ -56,6 +56,7 @@ def test_dedup_stream_matches_replay(spark):
 
 def test_ingest_lands_each_message_once(spark):
     root = tempfile.mkdtemp(prefix="telemetra-ingest-")
+    # Made-up payloads: one reading, one non-object and one tombstone.
     payloads = [b'{"sensor_id":"a","timestamp":"2026-02-10T00:00:00.000001Z","humidity":1}', b"[]", None]
     env = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     msgs = spark.createDataFrame([(b"a", p, "readings", 0, i, T0) for i, p in enumerate(payloads)], env)
