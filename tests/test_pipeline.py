@@ -142,3 +142,21 @@ def test_register_views(spark, sf0001):
     names = register_views(spark, sf0001)
     assert "sensor_metrics" in names
     assert spark.sql("SELECT count(*) FROM sensor_metrics").collect()[0][0] > 0
+
+
+def test_cleanse_stream_rerun_reads_only_new_files(spark):
+    from telemetra.streaming.cleanse import cleanse, read_landed
+
+    root = _folder()
+    clean = clean_layer(f"{root}/clean")
+    job = Cleanser(clean, f"{root}/letters")
+    spark.createDataFrame([raw_row("s1", T0), raw_row("s2", T0, hum=None)], RAW).write.parquet(f"{root}/raw/r0")
+
+    def run():
+        cleanse(read_landed(spark, f"{root}/raw/r*"), job, f"{root}/ckpt").awaitTermination()
+        return clean.read_data(spark).count(), read_dead_letters(spark, f"{root}/letters").count()
+
+    assert run() == (1, 1)
+    assert run() == (1, 1)
+    spark.createDataFrame([raw_row("s3", T0), raw_row("s1", T0, temp=5.0)], RAW).write.parquet(f"{root}/raw/r1")
+    assert run() == (2, 1)
