@@ -76,3 +76,19 @@ def test_fault_classifier_auc(spark, sf001):
     assert scores.filter((F.col("p_fault") < 0) | (F.col("p_fault") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_fault", labelCol="label").evaluate(labelled)
     assert auc >= 0.70
+
+
+def test_event_counts_sum_to_clean_rows(spark, sf001):
+    from telemetra.operators.metrics import window_metrics
+
+    clean = spark.read.parquet(os.path.join(sf001, "sensor_clean.parquet"))
+    total = window_metrics(clean).agg(F.sum("event_count")).collect()[0][0]
+    assert total == clean.count()
+
+
+def test_split_keeps_every_row(spark, odd):
+    from telemetra.operators.quality import split_valid
+
+    raw = spark.read.parquet(os.path.join(odd, "sensor_raw.parquet"))
+    valid, rejected = split_valid(raw)
+    assert valid.count() + rejected.count() == raw.count()
