@@ -91,7 +91,9 @@ def refresh_metric_days(clean: Layer, metrics: Layer, days: list, processed_at:
 
 # ------------------------------------------------------------ entry points
 
-def _adopt(spark: SparkSession, base: str, root: str, clean: bool = True, metrics: bool = False):
+def adopt_snapshots(spark: SparkSession, base: str, root: str, clean: bool = True, metrics: bool = False) -> list:
+    """Writable day-partitioned copies, below ``root``, of the stored clean
+    and/or metrics tables of ``base`` (the stored tables stay read-only)."""
     out = []
     if clean:
         layer = clean_layer(f"{root}/clean")
@@ -108,7 +110,7 @@ def aggregate_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Recompute minute metrics from the clean layer and upsert the stored table."""
     prepare(spark)
     root = work_dir(spark, "aggregate")
-    (metrics,) = _adopt(spark, base, root, clean=False, metrics=True)
+    (metrics,) = adopt_snapshots(spark, base, root, clean=False, metrics=True)
     aggregate(read_table(spark, base, "sensor_clean"), metrics)
     return metrics.read_data(spark)
 
@@ -116,7 +118,7 @@ def aggregate_metrics(spark: SparkSession, base: str) -> DataFrame:
 def upsert_metrics_coalesced(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
     root = work_dir(spark, "upsert-coalesced")
-    (metrics,) = _adopt(spark, base, root, clean=False, metrics=True)
+    (metrics,) = adopt_snapshots(spark, base, root, clean=False, metrics=True)
     aggregate_coalesced(read_table(spark, base, "sensor_clean"), metrics)
     return metrics.read_data(spark)
 
@@ -137,7 +139,7 @@ def cleanse_run(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     layer; returns (rows added to the clean layer, dead letters)."""
     prepare(spark)
     root = work_dir(spark, "cleanse")
-    (clean,) = _adopt(spark, base, root)
+    (clean,) = adopt_snapshots(spark, base, root)
     letters = _run_cleanse(spark, base, clean, root, pattern="sensor_raw.parquet")
     before = read_table(spark, base, "sensor_clean").select(*spec.IDENTITY)
     added = only_new(clean.read_data(spark), before, spec.IDENTITY)
@@ -177,7 +179,7 @@ def incremental_metrics_refresh(spark: SparkSession, base: str) -> DataFrame:
     metrics of exactly the days they touched."""
     prepare(spark)
     root = work_dir(spark, "incremental")
-    clean, metrics = _adopt(spark, base, root, clean=True, metrics=True)
+    clean, metrics = adopt_snapshots(spark, base, root, clean=True, metrics=True)
     raw = read_table(spark, base, "sensor_raw")
     new, days, survivors = cleanse_stream.new_clean_rows(raw, clean)
     if days:
@@ -207,7 +209,7 @@ def refresh(spark: SparkSession, messages_dir: str, root: str, clean: Layer, met
 def refresh_all_layers(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
     root = work_dir(spark, "refresh")
-    clean, metrics = _adopt(spark, base, root, clean=True, metrics=True)
+    clean, metrics = adopt_snapshots(spark, base, root, clean=True, metrics=True)
     refresh(spark, base, root, clean, metrics, pattern="sensor_messages.parquet")
     return metrics.read_data(spark)
 
@@ -259,7 +261,7 @@ def _days_between(start: datetime, end: datetime) -> list:
 def replay_raw_range(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
     root = work_dir(spark, "replay")
-    clean, metrics = _adopt(spark, base, root, clean=True, metrics=True)
+    clean, metrics = adopt_snapshots(spark, base, root, clean=True, metrics=True)
     replay(read_table(spark, base, "sensor_raw"), clean, metrics, REPLAY_START, REPLAY_END, REPLAY_RULES)
     lo, hi = F.lit(REPLAY_START).cast("timestamp"), F.lit(REPLAY_END).cast("timestamp")
     return (
@@ -303,7 +305,7 @@ def backfill(letters: DataFrame, clean: Layer, log_path: str, fix=calibration_fi
 def dead_letter_backfill(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
     root = work_dir(spark, "backfill")
-    (clean,) = _adopt(spark, base, root)
+    (clean,) = adopt_snapshots(spark, base, root)
     admitted = backfill(read_table(spark, base, "dead_letters"), clean, f"{root}/readmitted")
     return admitted.select(*spec.READING_COLUMNS, cleanse_stream.dedup_key().alias("_dedup_key"))
 
