@@ -79,3 +79,56 @@ def running_max(
     return joined.withColumn(name, F.greatest("_in_bucket", "_before")).drop(
         "_v", "_in_bucket", "_before", BUCKET
     )
+
+
+def segment_starts(
+    df: DataFrame,
+    keys,
+    order: str,
+    carry,
+    is_start,
+    bucket: Column,
+    name: str = "segment_start",
+) -> DataFrame:
+    """Adds ``name``: the ``order`` value of the first row of the segment each
+    row belongs to, where a segment starts at every row for which
+    ``is_start(prev, cur)`` holds. ``prev`` and ``cur`` map each ``carry``
+    column to the previous row's and this row's value (all NULL before the
+    key's first row).
+
+    One ordered pass per (key, bucket) marks the starts inside a bucket; a
+    one-row-per-bucket summary decides whether a bucket's first row starts a
+    segment and carries the latest start into later buckets.
+    """
+    keys, carry = list(keys), list(carry)
+    data = df.withColumn(BUCKET, bucket)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(order)
+    prev = {c: F.lag(c).over(w) for c in carry}
+    cur = {c: F.col(c) for c in carry}
+    data = data.withColumn("_pos", F.row_number().over(w))
+    inner = (F.col("_pos") > 1) & F.coalesce(is_start(prev, cur), F.lit(False))
+    data = data.withColumn("_inner_start", F.when(inner, F.col(order)))
+    data = data.withColumn("_in", F.max("_inner_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    packed = F.struct(*[F.col(c) for c in carry])
+    facts = data.groupBy(*keys, BUCKET).agg(
+        F.min_by(packed, F.col(order)).alias("_first"),
+        F.min(order).alias("_first_at"),
+        F.max_by(packed, F.col(order)).alias("_last"),
+        F.max("_inner_start").alias("_last_inner"),
+    )
+    wb = Window.partitionBy(*keys).orderBy(BUCKET)
+    facts = facts.withColumn("_prev_last", F.lag("_last").over(wb))
+    opens = is_start({c: F.col(f"_prev_last.{c}") for c in carry}, {c: F.col(f"_first.{c}") for c in carry})
+    facts = facts.withColumn("_first_opens", F.coalesce(opens, F.lit(False)))
+    facts = facts.withColumn(
+        "_fresh", F.coalesce(F.col("_last_inner"), F.when(F.col("_first_opens"), F.col("_first_at")))
+    ).withColumn(
+        "_carried", F.last("_fresh", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1))
+    ).select(*keys, BUCKET, "_first_opens", "_first_at", "_carried")
+    joined = data.join(facts, on=[*keys, BUCKET], how="left")
+    start = F.coalesce(
+        F.col("_in"), F.when(F.col("_first_opens"), F.col("_first_at")).otherwise(F.col("_carried"))
+    )
+    return joined.withColumn(name, start).drop(
+        BUCKET, "_pos", "_inner_start", "_in", "_first_opens", "_first_at", "_carried"
+    )

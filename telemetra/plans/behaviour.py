@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.numeric import finite
-from telemetra.operators.sequences import hour_bucket, running_max, with_previous
+from telemetra.operators.sequences import hour_bucket, segment_starts, with_previous
 from telemetra.session import use_utc
 from telemetra.sources.tables import read_table
 
@@ -72,11 +72,11 @@ def stuck_sensors(spark: SparkSession, base: str, min_run: int = 20) -> DataFram
     """Runs of at least ``min_run`` consecutive readings with one exact finite
     temperature; a NULL or NaN temperature ends a run and joins none."""
     rows = _clean(spark, base).select("sensor_id", "timestamp", finite("temperature").alias("t"))
-    rows = with_previous(rows, KEY, ORDER, ["timestamp", "t"], hour_bucket("timestamp"))
-    starts = F.col("t").isNotNull() & (
-        F.col("prev_timestamp").isNull() | F.col("prev_t").isNull() | (F.col("prev_t") != F.col("t"))
-    )
-    rows = running_max(rows, KEY, ORDER, F.when(starts, F.col("timestamp")), hour_bucket("timestamp"), "run_start")
+
+    def opens(prev, cur):
+        return cur["t"].isNotNull() & (prev["t"].isNull() | (prev["t"] != cur["t"]))
+
+    rows = segment_starts(rows, KEY, "timestamp", ["t"], opens, hour_bucket("timestamp"), "run_start")
     return (
         rows.filter(F.col("t").isNotNull())
         .groupBy("sensor_id", "run_start")
@@ -88,11 +88,14 @@ def stuck_sensors(spark: SparkSession, base: str, min_run: int = 20) -> DataFram
 def sessions(clean: DataFrame, gap_s: int = 300) -> DataFrame:
     """Activity sessions: a new one starts at the first reading and after any
     silence of ``gap_s`` seconds or more."""
-    rows = with_previous(clean.select("sensor_id", "timestamp", "status"), KEY, ORDER, ["timestamp"], hour_bucket("timestamp"))
-    starts = F.col("prev_timestamp").isNull() | (
-        _micros_between("prev_timestamp", "timestamp") >= F.lit(gap_s * 1_000_000)
-    )
-    rows = running_max(rows, KEY, ORDER, F.when(starts, F.col("timestamp")), hour_bucket("timestamp"), "session_start")
+    rows = clean.select("sensor_id", "timestamp", "status")
+
+    def opens(prev, cur):
+        return prev["timestamp"].isNull() | (
+            F.unix_micros(cur["timestamp"]) - F.unix_micros(prev["timestamp"]) >= F.lit(gap_s * 1_000_000)
+        )
+
+    rows = segment_starts(rows, KEY, "timestamp", ["timestamp"], opens, hour_bucket("timestamp"), "session_start")
     return rows.groupBy("sensor_id", "session_start").agg(
         F.max("timestamp").alias("last_reading"),
         F.count(F.lit(1)).alias("readings"),
