@@ -182,11 +182,13 @@ def incremental_metrics_refresh(spark: SparkSession, base: str) -> DataFrame:
     clean, metrics = adopt_snapshots(spark, base, root, clean=True, metrics=True)
     raw = read_table(spark, base, "sensor_raw")
     new, days, survivors = cleanse_stream.new_clean_rows(raw, clean)
-    if days:
-        clean.append(cleanse_stream.conform_clean(new, F.current_timestamp()))
+    # Staged once: the new rows depend on the stored keys, so they must not be
+    # recomputed after the append below.
+    new = stage(cleanse_stream.conform_clean(new, F.current_timestamp()), "new-clean")
     survivors.unpersist()
-    touched = [r[0] for r in only_new(clean.read_data(spark), read_table(spark, base, "sensor_clean"), spec.IDENTITY)
-               .select(F.to_date("timestamp")).distinct().collect()]
+    touched = [r[0] for r in new.select(F.to_date("timestamp")).distinct().collect()]
+    if touched:
+        clean.append(new)
     refresh_metric_days(clean, metrics, touched)
     return metrics.read_data(spark)
 
