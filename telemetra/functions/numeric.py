@@ -30,24 +30,38 @@ def finite(c) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+# Values at least this large take the decimal path; smaller ones are summed
+# exactly as 64-bit integers of micro-units (their product stays below 2^53).
+FAST_LIMIT = 1e9
+
+
 def mean_parts(value, name: str, weight=None) -> list[Column]:
     """Aggregates behind ``mean_result(name)``.
 
     Without ``weight`` this is the mean of the non-null values; with it, the
     mean weighted by ``weight`` over rows whose value is not null. A NaN value
     anywhere in the group makes the mean NaN.
+
+    Two exact sums are kept: 64-bit integer micro-units (fast, NULL on
+    overflow) and a decimal sum used only when the integer one cannot be.
     """
     v = _col(value)
-    x = finite(v).cast(f"decimal(38,{INPUT_SCALE})")
+    fin = finite(v)
+    x = fin.cast(f"decimal(38,{INPUT_SCALE})")
+    small = F.when(F.abs(fin) < F.lit(FAST_LIMIT), F.round(fin * F.lit(10.0 ** INPUT_SCALE)).cast("long"))
     if weight is None:
         num = F.sum(x)
+        fast = F.try_sum(small)
         den = F.count(x)
     else:
         w = _col(weight).cast("long")
         num = F.sum(x * w)
+        fast = F.try_sum(F.try_multiply(small, w))
         den = F.sum(F.when(v.isNotNull() & ~F.isnan(v), w))
     return [
         num.alias(f"__{name}_num"),
+        fast.alias(f"__{name}_fast"),
+        F.bool_or(F.abs(fin) >= F.lit(FAST_LIMIT)).alias(f"__{name}_big"),
         den.alias(f"__{name}_den"),
         F.bool_or(F.isnan(v)).alias(f"__{name}_nan"),
     ]
@@ -57,20 +71,27 @@ def mean_result(name: str, digits: int = 2) -> Column:
     """Exact mean from ``mean_parts``, rounded half away from zero."""
     unit = 10 ** (INPUT_SCALE - digits)
     num, den, nan = f"`__{name}_num`", f"`__{name}_den`", f"`__{name}_nan`"
+    fast, big = f"`__{name}_fast`", f"`__{name}_big`"
     units = f"cast({num} * {10 ** INPUT_SCALE} as decimal(38,0))"
-    rounded = (
+    exact = (
         f"cast(cast(signum({units}) as bigint) * ((abs({units}) * 2 + {den} * {unit}) div ({den} * {2 * unit}))"
         f" as double) / {10 ** digits}"
     )
+    twice = f"try_multiply(abs({fast}), 2)"
+    quick = (
+        f"cast(cast(signum({fast}) as bigint) * (try_add({twice}, {den} * {unit}) div ({den} * {2 * unit})) as double)"
+        f" / {10 ** digits}"
+    )
     return F.expr(
         f"CASE WHEN coalesce({nan}, false) THEN double('NaN') "
         f"WHEN {den} IS NULL OR {den} = 0 THEN CAST(NULL AS DOUBLE) "
-        f"ELSE {rounded} END"
+        f"WHEN NOT coalesce({big}, false) AND try_add({twice}, {den} * {unit}) IS NOT NULL THEN {quick} "
+        f"ELSE {exact} END"
     ).alias(name)
 
 
 def hidden_parts(names) -> list[str]:
-    return [f"__{n}_{p}" for n in names for p in ("num", "den", "nan")]
+    return [f"__{n}_{p}" for n in names for p in ("num", "fast", "big", "den", "nan")]
 
 
 def percent(part: str, whole: str, digits: int = 2) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.codec import decode_reading, is_decodable, with_contract_violations
 from telemetra.operators.sequences import hour_bucket, running_max, with_previous
-from telemetra.session import use_utc, work_dir
+from telemetra.session import spread, use_utc, work_dir
 from telemetra.sources.tables import read_table
 
 # Offsets per bucket when ordering a partition's offsets in parallel.
@@ -20,15 +20,21 @@ def _messages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "sensor_messages")
 
 
+def _parsed(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """The message columns a payload-parsing report needs, spread over the
+    cores when the log arrives in fewer partitions than there are cores."""
+    return spread(_messages(spark, base).select(*columns))
+
+
 def check_contract(spark: SparkSession, base: str) -> DataFrame:
     """Every message breaking the event contract with its sorted violation codes."""
-    checked = with_contract_violations(_messages(spark, base).select("partition", "offset", "value"))
+    checked = with_contract_violations(_parsed(spark, base, "partition", "offset", "value"))
     return checked.select("partition", "offset", "violations").filter(F.size("violations") > 0)
 
 
 def contract_violation_counts(spark: SparkSession, base: str) -> DataFrame:
     """Messages per arrival day and violation code (each code once per message)."""
-    checked = with_contract_violations(_messages(spark, base).select("timestamp", "value"))
+    checked = with_contract_violations(_parsed(spark, base, "timestamp", "value"))
     return (
         checked.select(F.to_date("timestamp").alias("day"), F.explode("violations").alias("code"))
         .groupBy("day", "code")

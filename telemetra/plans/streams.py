@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from telemetra import spec
 from telemetra.functions.codec import decode_reading
 from telemetra.functions.rules import passes
-from telemetra.session import use_utc
+from telemetra.session import spread, stage, use_utc
 from telemetra.sources.tables import read_table
 from telemetra.streaming.watermark import replay_dedup, replay_metrics
 
@@ -32,8 +32,10 @@ def stream_window_metrics(spark: SparkSession, base: str, delay_s: int = 300, tr
     in ``trigger_s`` triggers: valid readings only, repeats counted once, late
     rows dropped, open windows withheld."""
     use_utc(spark)
-    rows = decoded_messages(read_table(spark, base, "sensor_messages")).filter(passes())
+    rows = decoded_messages(spread(read_table(spark, base, "sensor_messages"))).filter(passes())
     rows = rows.withColumn("_trigger", F.floor(F.unix_micros("_arrival") / F.lit(trigger_s * 1_000_000)))
+    # Decoded once and staged: the replay reads the valid rows three times.
+    rows = stage(rows, "valid-messages")
     order = [F.col("_trigger"), F.col("_arrival"), F.col("_partition"), F.col("_offset")]
     return replay_metrics(rows, "_trigger", delay_s=delay_s, order=order)
 

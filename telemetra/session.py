@@ -50,6 +50,17 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robins an under-split input over the available cores before
+    CPU-heavy per-row work (JSON parsing). A large table read from many files
+    already has more partitions than cores and is returned unchanged, so no
+    shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def prepare(spark: SparkSession) -> None:
     """Settings every job relies on: UTC and adaptive execution."""
     use_utc(spark)

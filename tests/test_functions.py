@@ -141,3 +141,10 @@ def test_contract_codes(spark):
     assert got[13] == ["enum:status"]
     assert got[14] == ["type:ph"]
     assert got[15] == ["format:timestamp"]
+
+
+def test_exact_mean_large_values_take_the_decimal_path(spark):
+    df = spark.createDataFrame([(1, 4e12), (1, 1.0), (2, -0.001), (2, 0.0), (3, 9e8), (3, 9e8 + 0.01)], "g int, x double")
+    got = dict(df.groupBy("g").agg(*mean_parts("x", "m")).select("g", mean_result("m")).collect())
+    assert got[1] == 2000000000000.5 and got[3] == 900000000.01
+    assert got[2] == 0.0 and math.copysign(1.0, got[2]) == 1.0
