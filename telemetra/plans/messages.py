@@ -62,11 +62,12 @@ def quarantine(messages: DataFrame, path: str) -> DataFrame:
 
 
 def quarantine_undecodable(spark: SparkSession, base: str) -> DataFrame:
-    return quarantine(_messages(spark, base), work_dir(spark, "quarantine"))
+    return quarantine(_parsed(spark, base, "partition", "offset", "key", "timestamp", "value"),
+                      work_dir(spark, "quarantine"))
 
 
 def key_payload_mismatch(spark: SparkSession, base: str) -> DataFrame:
-    m = _messages(spark, base).select(
+    m = _parsed(spark, base, "partition", "offset", "key", "value").select(
         "partition", "offset", F.col("key").cast("string").alias("key_text"),
         decode_reading("value").sensor_id.alias("payload_sensor_id"),
     )
@@ -109,7 +110,7 @@ def top_reporting_sensors(spark: SparkSession, base: str, top: int = 20) -> Data
     The top-k is a per-task bounded heap merged on one task (at most ``top``
     rows per task reach it); the traffic total is one scalar.
     """
-    m = _messages(spark, base).select(decode_reading("value").sensor_id.alias("sensor_id"))
+    m = _parsed(spark, base, "value").select(decode_reading("value").sensor_id.alias("sensor_id"))
     counts = m.filter(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("messages"))
     total = counts.agg(F.sum("messages")).first()[0] or 0
     best = counts.orderBy(F.col("messages").desc(), F.col("sensor_id").asc()).limit(top)
@@ -136,7 +137,7 @@ def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 def out_of_order_arrivals(spark: SparkSession, base: str) -> DataFrame:
     """Messages that arrived after a later reading of the same sensor."""
-    m = _messages(spark, base)
+    m = _parsed(spark, base, "partition", "offset", "timestamp", "value")
     r = decode_reading("value")
     rows = m.select(
         "partition", "offset", F.col("timestamp").alias("arrival"),
@@ -154,7 +155,7 @@ def out_of_order_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_lag_per_minute(spark: SparkSession, base: str) -> DataFrame:
     """Per arrival minute: volume, readings without event time and lateness."""
-    m = _messages(spark, base)
+    m = _parsed(spark, base, "timestamp", "value")
     event = decode_reading("value").timestamp
     lag = F.unix_micros("timestamp") - F.unix_micros(event)
     return (
