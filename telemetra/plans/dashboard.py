@@ -290,3 +290,57 @@ SELECT r.sensor_id, last_reading, last_window_end,
        (epoch_us(last_reading) - epoch_us(last_window_end)) / 1e6 AS behind_s
 FROM r LEFT JOIN w ON r.sensor_id = w.sensor_id
 """
+
+METRICS_RECONCILIATION_SQL = f"""
+WITH c AS (
+  SELECT date_trunc('minute', {utc_sql('"timestamp"')}) AS window_start, sensor_id, location,
+         count(*) AS event_count,
+         count(*) FILTER (WHERE status = 'active') AS active_count,
+         count(*) FILTER (WHERE status = 'degraded') AS degraded_count,
+         count(*) FILTER (WHERE status = 'offline') AS offline_count
+  FROM sensor_clean GROUP BY 1, 2, 3),
+s AS (
+  SELECT {utc_sql('window_start')} AS window_start, sensor_id, location, count(*) AS copies,
+         max(event_count) AS event_count, max(active_count) AS active_count,
+         max(degraded_count) AS degraded_count, max(offline_count) AS offline_count
+  FROM sensor_metrics GROUP BY 1, 2, 3),
+j AS (
+  SELECT coalesce(s.window_start, c.window_start) AS window_start, coalesce(s.sensor_id, c.sensor_id) AS sensor_id,
+         CASE WHEN s.sensor_id IS NULL THEN c.location ELSE s.location END AS location,
+         CASE WHEN s.sensor_id IS NULL THEN 'missing'
+              WHEN c.sensor_id IS NULL THEN 'extra'
+              WHEN s.copies > 1 THEN 'repeated'
+              WHEN s.event_count IS DISTINCT FROM c.event_count OR s.active_count IS DISTINCT FROM c.active_count
+                OR s.degraded_count IS DISTINCT FROM c.degraded_count
+                OR s.offline_count IS DISTINCT FROM c.offline_count THEN 'differs' END AS state,
+         s.event_count AS stored_events, c.event_count AS computed_events
+  FROM s FULL OUTER JOIN c ON s.window_start = c.window_start AND s.sensor_id = c.sensor_id
+                           AND s.location IS NOT DISTINCT FROM c.location)
+SELECT * FROM j WHERE state IS NOT NULL
+"""
+
+METRICS_GAP_FILL_SQL = f"""
+WITH r AS (
+  SELECT sensor_id, location, {utc_sql('window_start')} AS window_start,
+         arg_max(avg_temperature, (event_count, _processed_at)) AS t,
+         arg_max(avg_humidity, (event_count, _processed_at)) AS h
+  FROM sensor_metrics WHERE location IS NOT NULL GROUP BY 1, 2, 3),
+p AS (
+  SELECT *, lag(window_start) OVER w AS a_at, lag(t) OVER w AS a_t, lag(h) OVER w AS a_h
+  FROM r WINDOW w AS (PARTITION BY sensor_id, location ORDER BY window_start)),
+g AS (
+  SELECT *, (epoch_us(window_start) - epoch_us(a_at)) // 60000000 AS d FROM p
+  WHERE a_at IS NOT NULL AND (epoch_us(window_start) - epoch_us(a_at)) % 60000000 = 0
+    AND (epoch_us(window_start) - epoch_us(a_at)) // 60000000 BETWEEN 2 AND 10),
+f AS (SELECT g.*, k FROM g, range(1, 10) AS s(k) WHERE k < d)
+SELECT sensor_id, location, a_at + to_minutes(k) AS window_start,
+  CASE WHEN a_t IS NULL OR t IS NULL OR isnan(a_t) OR isnan(t) THEN NULL ELSE
+    CAST(sign(CAST(round(a_t * 1000000) AS HUGEINT) * d + (CAST(round(t * 1000000) AS HUGEINT) - CAST(round(a_t * 1000000) AS HUGEINT)) * k)
+      * ((2 * abs(CAST(round(a_t * 1000000) AS HUGEINT) * d + (CAST(round(t * 1000000) AS HUGEINT) - CAST(round(a_t * 1000000) AS HUGEINT)) * k) + d * 10000)
+         // (2 * d * 10000)) AS DOUBLE) / 100 END AS avg_temperature,
+  CASE WHEN a_h IS NULL OR h IS NULL OR isnan(a_h) OR isnan(h) THEN NULL ELSE
+    CAST(sign(CAST(round(a_h * 1000000) AS HUGEINT) * d + (CAST(round(h * 1000000) AS HUGEINT) - CAST(round(a_h * 1000000) AS HUGEINT)) * k)
+      * ((2 * abs(CAST(round(a_h * 1000000) AS HUGEINT) * d + (CAST(round(h * 1000000) AS HUGEINT) - CAST(round(a_h * 1000000) AS HUGEINT)) * k) + d * 10000)
+         // (2 * d * 10000)) AS DOUBLE) / 100 END AS avg_humidity
+FROM f
+"""

@@ -341,3 +341,26 @@ SELECT hour, count(*) AS letters, count(DISTINCT value) AS distinct_values,
        count(*) FILTER (WHERE nth > 1) AS repeats
 FROM l GROUP BY hour
 """
+
+DEAD_LETTER_FAILURE_COUNTS_SQL = """
+WITH l AS (
+  SELECT json_extract_string(decode(value), '$.sensor_id') AS sensor_id,
+         json_extract_string(decode(value), '$.timestamp') AS ts,
+         TRY_CAST(json_extract_string(decode(value), '$.humidity') AS DOUBLE) AS humidity,
+         TRY_CAST(json_extract_string(decode(value), '$.pressure') AS DOUBLE) AS pressure,
+         TRY_CAST(json_extract_string(decode(value), '$.ph') AS DOUBLE) AS ph
+  FROM dead_letters),
+f AS (
+  SELECT sensor_id, unnest(list_filter([
+    CASE WHEN sensor_id IS NULL THEN 'sensor_id_null' END,
+    CASE WHEN ts IS NULL THEN 'timestamp_null' END,
+    CASE WHEN humidity IS NULL THEN 'humidity_null' END,
+    CASE WHEN humidity IS NOT NULL AND (isnan(humidity) OR humidity NOT BETWEEN 0 AND 100) THEN 'humidity_range' END,
+    CASE WHEN pressure IS NULL THEN 'pressure_null' END,
+    CASE WHEN pressure IS NOT NULL AND (isnan(pressure) OR pressure NOT BETWEEN 800 AND 1100) THEN 'pressure_range' END,
+    CASE WHEN ph IS NULL THEN 'ph_null' END,
+    CASE WHEN ph IS NOT NULL AND (isnan(ph) OR ph NOT BETWEEN 0 AND 14) THEN 'ph_range' END
+  ], lambda x: x IS NOT NULL)) AS rule
+  FROM l)
+SELECT sensor_id, rule, count(*) AS letters FROM f GROUP BY 1, 2
+"""

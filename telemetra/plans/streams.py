@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from telemetra import spec
 from telemetra.functions.codec import decode_reading
 from telemetra.functions.rules import passes
+from telemetra.operators.dedup import nulls_last
 from telemetra.session import spread, stage, use_utc
 from telemetra.sources.tables import read_table
 from telemetra.streaming.watermark import replay_dedup, replay_metrics
 
 # Messages are taken by arrival in triggers of this many seconds.
 TRIGGER_S = 300
+# Stable choice among copies of a reading that arrive in one landing run.
+TIE_BREAK = ("_kafka_partition", "_kafka_offset", "temperature", "humidity", "pressure", "ph", "location", "status",
+             "_kafka_topic")
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
@@ -48,4 +52,27 @@ def stream_dedup_watermark(spark: SparkSession, base: str, delay_s: int = 600, c
     raw = read_table(spark, base, "sensor_raw")
     slack = F.col("_ingested_at") + F.make_interval(secs=F.lit(clock_slack_s))
     rows = raw.filter(F.col("timestamp").isNotNull() & (F.col("timestamp") <= slack))
-    return replay_dedup(rows, "_ingested_at", spec.IDENTITY, delay_s=delay_s).select(*spec.RAW_COLUMNS)
+    # Within a landing run any copy of a repeated reading may be kept; the
+    # lowest partition and offset, then the values, make the choice stable.
+    order = [F.col("_ingested_at")] + nulls_last(*TIE_BREAK)
+    return replay_dedup(rows, "_ingested_at", spec.IDENTITY, delay_s=delay_s, order=order).select(*spec.RAW_COLUMNS)
+
+
+# Plain DuckDB restatement of the dedup replay: each landing run is a trigger,
+# its watermark the greatest event time of earlier runs minus 10 minutes.
+STREAM_DEDUP_WATERMARK_SQL = """
+WITH r AS (
+  SELECT * FROM sensor_raw
+  WHERE "timestamp" IS NOT NULL AND "timestamp" <= _ingested_at + INTERVAL 1 HOUR),
+t AS (SELECT _ingested_at, max("timestamp") AS m FROM r GROUP BY 1),
+w AS (SELECT _ingested_at, max(m) OVER (ORDER BY _ingested_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             - INTERVAL 10 MINUTE AS wm FROM t),
+k AS (SELECT r.* FROM r JOIN w USING (_ingested_at) WHERE wm IS NULL OR r."timestamp" >= wm),
+f AS (SELECT *, min(_ingested_at) OVER (PARTITION BY sensor_id, "timestamp") AS first_run FROM k)
+SELECT sensor_id, ("timestamp" AT TIME ZONE 'UTC') AS "timestamp", temperature, humidity, pressure, ph, location,
+       status, (_ingested_at AT TIME ZONE 'UTC') AS _ingested_at, _kafka_offset, _kafka_partition, _kafka_topic
+FROM f WHERE _ingested_at = first_run
+QUALIFY row_number() OVER (PARTITION BY sensor_id, "timestamp" ORDER BY _kafka_partition NULLS LAST,
+  _kafka_offset NULLS LAST, temperature NULLS LAST, humidity NULLS LAST, pressure NULLS LAST, ph NULLS LAST,
+  location NULLS LAST, status NULLS LAST, _kafka_topic NULLS LAST) = 1
+"""
