@@ -22,6 +22,7 @@ from telemetra.operators.metrics import window_metrics
 from telemetra.operators.quality import split_valid
 from telemetra.operators.upsert import upsert, upsert_coalesced
 from telemetra.plans.quality import decode_letters
+from telemetra.plans.sqltext import utc_sql, valid_sql
 from telemetra.session import prepare, stage, work_dir
 from telemetra.sources.layers import Layer, clean_layer, metrics_layer
 from telemetra.sources.tables import read_table
@@ -417,3 +418,54 @@ def widen_schema(spark: SparkSession, base: str) -> DataFrame:
     path = f"{work_dir(spark, 'widen')}/raw"
     read_table(spark, base, "sensor_raw").write.mode("overwrite").parquet(path)
     return widen(spark, path, read_table(spark, base, "sensor_messages"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB restatements over the stored tables (sensor_raw, sensor_clean,
+# dead_letters registered as views).
+
+_SURVIVOR_ORDER = (
+    "_kafka_partition NULLS LAST, _kafka_offset NULLS LAST, _ingested_at NULLS LAST, temperature NULLS LAST, "
+    "humidity NULLS LAST, pressure NULLS LAST, ph NULLS LAST, location NULLS LAST, status NULLS LAST, "
+    "_kafka_topic NULLS LAST"
+)
+
+REPLAY_RAW_RANGE_SQL = f"""
+WITH r AS (
+  SELECT * FROM sensor_raw
+  WHERE {utc_sql('"timestamp"')} >= TIMESTAMP '2026-02-13 00:00:00'
+    AND {utc_sql('"timestamp"')} < TIMESTAMP '2026-02-16 00:00:00'
+    AND {valid_sql((700, 1100), (0, 14))}
+  QUALIFY row_number() OVER (PARTITION BY sensor_id, "timestamp" ORDER BY {_SURVIVOR_ORDER}) = 1)
+SELECT sensor_id, {utc_sql('"timestamp"')} AS "timestamp", temperature, humidity, pressure, ph, location, status,
+       sensor_id || '|' || CAST({utc_sql('"timestamp"')} AS VARCHAR) AS _dedup_key
+FROM r
+"""
+
+DEAD_LETTER_BACKFILL_SQL = f"""
+WITH l AS (SELECT "partition", "offset", decode(value) AS j FROM dead_letters),
+p AS (
+  SELECT "partition", "offset", json_extract_string(j, '$.sensor_id') AS sensor_id,
+         TRY_CAST(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ) AS ts,
+         TRY_CAST(json_extract_string(j, '$.temperature') AS DOUBLE) AS temperature,
+         TRY_CAST(json_extract_string(j, '$.humidity') AS DOUBLE) AS h,
+         TRY_CAST(json_extract_string(j, '$.pressure') AS DOUBLE) AS p,
+         TRY_CAST(json_extract_string(j, '$.ph') AS DOUBLE) AS ph,
+         json_extract_string(j, '$.location') AS location, json_extract_string(j, '$.status') AS status
+  FROM l),
+f AS (
+  SELECT *, CASE WHEN h > 100 AND h <= 105 THEN 100.0 ELSE h END AS humidity,
+            CASE WHEN p < 800 AND p >= 780 THEN 800.0 ELSE p END AS pressure
+  FROM p),
+k AS (
+  SELECT * FROM f
+  WHERE sensor_id IS NOT NULL AND ts IS NOT NULL
+    AND humidity IS NOT NULL AND NOT isnan(humidity) AND humidity BETWEEN 0 AND 100
+    AND pressure IS NOT NULL AND NOT isnan(pressure) AND pressure BETWEEN 800 AND 1100
+    AND ph IS NOT NULL AND NOT isnan(ph) AND ph BETWEEN 0 AND 14
+  QUALIFY row_number() OVER (PARTITION BY sensor_id, ts ORDER BY "partition", "offset") = 1)
+SELECT sensor_id, {utc_sql('ts')} AS "timestamp", temperature, humidity, pressure, ph, location, status,
+       sensor_id || '|' || CAST({utc_sql('ts')} AS VARCHAR) AS _dedup_key
+FROM k
+WHERE NOT EXISTS (SELECT 1 FROM sensor_clean c WHERE c.sensor_id = k.sensor_id AND c."timestamp" = k.ts)
+"""
