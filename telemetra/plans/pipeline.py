@@ -469,3 +469,18 @@ SELECT sensor_id, {utc_sql('ts')} AS "timestamp", temperature, humidity, pressur
 FROM k
 WHERE NOT EXISTS (SELECT 1 FROM sensor_clean c WHERE c.sensor_id = k.sensor_id AND c."timestamp" = k.ts)
 """
+
+RAW_TO_COLUMNAR_SQL = f"""
+SELECT sensor_id, {utc_sql('"timestamp"')} AS "timestamp", temperature, humidity, pressure, ph, location, status,
+       {utc_sql('_ingested_at')} AS _ingested_at, _kafka_offset, _kafka_partition, _kafka_topic,
+       CAST({utc_sql('"timestamp"')} AS DATE) AS event_date
+FROM sensor_raw
+"""
+
+HOURLY_PARTITION_WRITE_SQL = f"""
+SELECT sensor_id, {utc_sql('"timestamp"')} AS "timestamp", temperature, humidity, pressure, ph, location, status,
+       {utc_sql('_processed_at')} AS _processed_at, _dedup_key,
+       CAST(year({utc_sql('"timestamp"')}) AS INTEGER) AS "year", CAST(month({utc_sql('"timestamp"')}) AS INTEGER) AS "month",
+       CAST(day({utc_sql('"timestamp"')}) AS INTEGER) AS "day", CAST(hour({utc_sql('"timestamp"')}) AS INTEGER) AS "hour"
+FROM sensor_clean
+"""
