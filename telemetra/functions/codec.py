@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.spec import MEASURES, READING_COLUMNS, READING_SCHEMA
+from telemetra.spec import READING_COLUMNS, READING_SCHEMA
 
 # Timestamps written to JSON: ISO 8601, microseconds, explicit UTC offset.
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
@@ -58,10 +58,6 @@ def decode_reading(value) -> Column:
     return F.from_json(payload_text(value), READING_SCHEMA)
 
 
-def decoded_columns(value, struct_name: str = "_r") -> list[Column]:
-    return [F.col(f"{struct_name}.{c}").alias(c) for c in READING_COLUMNS]
-
-
 def is_decodable(value) -> Column:
     """TRUE when the payload is valid UTF-8 text holding one JSON object.
 
@@ -144,8 +140,4 @@ def with_contract_violations(df: DataFrame, value: str = "value", name: str = "v
     # filter on it then stays above the check instead of being pushed down
     # with a second copy of the whole expression inlined into it.
     keep = [F.col(c) for c in df.columns]
-    return staged.select(*keep, F.inline(F.array(F.struct(verdict.alias(name)))))
-
-
-def measure_columns():
-    return list(MEASURES)
+    return staged.select(*keep, F.inline(F.array(F.struct(verdict.alias(name)))))
\ No newline at end of file

@@ -90,10 +90,6 @@ def mean_result(name: str, digits: int = 2) -> Column:
     ).alias(name)
 
 
-def hidden_parts(names) -> list[str]:
-    return [f"__{n}_{p}" for n in names for p in ("num", "fast", "big", "den", "nan")]
-
-
 def percent(part: str, whole: str, digits: int = 2) -> Column:
     """100 * part / whole for non-negative integer columns, rounded half up.
 

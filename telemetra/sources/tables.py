@@ -32,11 +32,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(LAYER_SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def read_layer(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Batch scan of a written layer folder (partition columns discovered)."""
-    return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
-
-
 def register_views(spark: SparkSession, base: str, names=tuple(LAYER_SCHEMAS)) -> list[str]:
     """Registers each stored table below ``base`` as a temporary view under
     its name, so dashboards and ad-hoc checks can use ``spark.sql``."""

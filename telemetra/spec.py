@@ -124,12 +124,5 @@ class Rules:
         merged.sort(key=lambda b: order.index(b.column) if b.column in order else len(order))
         return replace(self, bounds=tuple(merged))
 
-    def rule_names(self) -> tuple[str, ...]:
-        """Failure codes in report order: ``<col>_null`` then ``<col>_range``."""
-        names = [f"{c}_null" for c in self.required]
-        for b in self.bounds:
-            names += [f"{b.column}_null", f"{b.column}_range"]
-        return tuple(names)
-
 
 SENSOR_RULES = Rules()

@@ -27,10 +27,6 @@ from telemetra.operators.metrics import window_metrics
 METRICS_OUT = [c for c in spec.METRIC_COLUMNS if c != "_processed_at"]
 
 
-def _micros(duration_s: int) -> int:
-    return duration_s * 1_000_000
-
-
 def trigger_watermarks(rows: DataFrame, trigger: str, event: str, delay_s: int) -> DataFrame:
     """One row per trigger value with the watermark in force during it:
     the greatest event time of all earlier triggers minus the delay."""

@@ -7,7 +7,6 @@ import random
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import functions as F
 
 from telemetra.functions.codec import decode_reading, is_decodable, with_contract_violations
 from telemetra.functions.numeric import mean_parts, mean_result, percent

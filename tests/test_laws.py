@@ -19,14 +19,12 @@ def test_encode_decode_round_trip(spark, odd):
     clean = spark.read.parquet(os.path.join(odd, "sensor_clean.parquet")).select(*spec.READING_COLUMNS)
     back = pipeline.decode_messages(pipeline.encode(clean))
     assert back.count() == clean.count()
-    key = [F.col(c) for c in spec.READING_COLUMNS]
     assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
     nan = spark.createDataFrame([("s", datetime(2026, 2, 1, 0, 0, 0, 7), float("nan"), None, 1.0, 2.0, " ü ", "x")],
                                 spec.READING_SCHEMA)
     row = pipeline.decode_messages(pipeline.encode(nan)).collect()[0]
     assert math.isnan(row.temperature) and row.humidity is None and row.location == " ü "
     assert row.timestamp == datetime(2026, 2, 1, 0, 0, 0, 7)
-    assert key
 
 
 def test_dead_letter_json(spark):
