@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telemetra.functions.codec import decode_reading, is_decodable, with_contract_violations
+from telemetra.functions.codec import decode_reading, is_decodable, wide_fields, with_contract_violations
+from telemetra.functions.numeric import mean_parts, mean_result
+from telemetra.functions.rules import passes
 from telemetra.operators.sequences import hour_bucket, running_max, with_previous
 from telemetra.session import spread, use_utc, work_dir
 from telemetra.sources.tables import read_table
@@ -191,3 +193,40 @@ WITH o AS (SELECT "partition", "offset", lag("offset") OVER (PARTITION BY "parti
 SELECT "partition", prev AS after_offset, "offset" AS before_offset, "offset" - prev - 1 AS missing
 FROM o WHERE "offset" - prev > 1
 """
+
+
+def _extended(spark: SparkSession, base: str) -> DataFrame:
+    """Messages with their decoded reading, firmware and battery fields."""
+    m = _parsed(spark, base, "timestamp", "value")
+    return m.select(
+        F.to_date("timestamp").alias("day"),
+        decode_reading("value").alias("_r"),
+        *wide_fields("value"),
+    )
+
+
+def firmware_rollout(spark: SparkSession, base: str) -> DataFrame:
+    """Per firmware version and arrival day: reporting sensors, messages and
+    readings the cleanse rules would reject, to follow a firmware rollout."""
+    rows = _extended(spark, base).filter(F.col("fw").isNotNull()).select("day", "fw", "_r.*")
+    return rows.groupBy("fw", "day").agg(
+        F.count_distinct("sensor_id").alias("sensors"),
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(~passes()).alias("rejected"),
+    )
+
+
+def battery_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Per payload sensor id and arrival day, the battery voltage reported in
+    millivolts: readings carrying it, lowest, exact mean and highest."""
+    rows = _extended(spark, base).filter(F.col("battery_mv").isNotNull()).select("day", "battery_mv", "_r.sensor_id")
+    return (
+        rows.groupBy("sensor_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.min("battery_mv").alias("min_mv"),
+            *mean_parts(F.col("battery_mv").cast("double"), "avg_mv"),
+            F.max("battery_mv").alias("max_mv"),
+        )
+        .select("sensor_id", "day", "readings", "min_mv", mean_result("avg_mv"), "max_mv")
+    )

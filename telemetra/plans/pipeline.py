@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra import spec
-from telemetra.functions.codec import decode_reading, encode_value, payload_text
+from telemetra.functions.codec import decode_reading, encode_value, wide_fields
 from telemetra.operators.dedup import keep_first, keep_first_arrival, nulls_last, only_new
 from telemetra.operators.metrics import window_metrics
 from telemetra.operators.quality import split_valid
@@ -380,20 +380,6 @@ def raw_to_columnar(spark: SparkSession, base: str) -> DataFrame:
 WIDE_FIELDS = (("battery_mv", spec.T.LongType()), ("fw", spec.T.StringType()))
 
 
-def wide_fields(value) -> list:
-    """``battery_mv`` when the payload holds a JSON integer, ``fw`` when it
-    holds a JSON string; otherwise NULL."""
-    text = payload_text(value)
-    parsed = F.try_parse_json(text)
-    fw_type = F.schema_of_variant(F.variant_get(parsed, "$.fw", "variant"))
-    loose = F.from_json(text, "fw string")
-    fw = F.when(parsed.isNotNull(), F.when(fw_type == "STRING", F.variant_get(parsed, "$.fw", "string"))).otherwise(
-        F.when(text.rlike(r'"fw"\s*:\s*"'), loose.fw)
-    )
-    battery = F.from_json(text, "battery_mv bigint").battery_mv
-    return [battery.alias("battery_mv"), fw.alias("fw")]
-
-
 def widen(spark: SparkSession, raw_path: str, messages: DataFrame) -> DataFrame:
     """Appends decoded messages carrying the two new fields to a raw layer
     folder without rewriting old files; old rows read NULL for them."""
