@@ -202,13 +202,28 @@ def refresh(spark: SparkSession, messages_dir: str, root: str, clean: Layer, met
     ingest_stream.ingest(
         ingest_stream.read_messages(spark, messages_dir, pattern=pattern), raw_path, f"{root}/checkpoints/ingest"
     ).awaitTermination()
-    landed = cleanse_stream.read_landed(spark, raw_path, schema=ingest_stream.LANDED_SCHEMA)
+    landed = ingest_stream.read_landed_stream(spark, raw_path)
     cleanse_stream.cleanse(
         landed, cleanse_stream.Cleanser(clean, f"{root}/dead_letters"), f"{root}/checkpoints/cleanse"
     ).awaitTermination()
     aggregate(clean.read_data(spark), metrics)
 
 
+def start_continuous(spark: SparkSession, messages: DataFrame, root: str, clean: Layer,
+                     every: str = "1 minute") -> tuple:
+    """Always-on ingest and cleanse: two streaming queries on processing-time
+    triggers, the second reading the raw layer the first one lands. Returns
+    both query handles; aggregation then runs on its own schedule
+    (``aggregate`` or ``refresh_metric_days``)."""
+    raw_path = f"{root}/raw"
+    landing = ingest_stream.ingest(messages, raw_path, f"{root}/checkpoints/ingest", every=every)
+    landed = ingest_stream.read_landed_stream(spark, raw_path)
+    cleansing = cleanse_stream.cleanse(
+        landed, cleanse_stream.Cleanser(clean, f"{root}/dead_letters"), f"{root}/checkpoints/cleanse", every=every
+    )
+    return landing, cleansing
+
+
 def refresh_all_layers(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
     root = work_dir(spark, "refresh")

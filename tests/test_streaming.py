@@ -80,3 +80,27 @@ def test_json_raw_layer_keeps_microseconds(spark):
                          fmt="json").awaitTermination()
     row = ingest_stream.read_landed_batch(spark, f"{root}/raw", fmt="json").collect()[0]
     assert row.timestamp == datetime(2026, 2, 10, 0, 0, 0, 1) and row._kafka_offset == 0
+
+
+def test_always_on_ingest_and_cleanse(spark):
+    from telemetra.plans.pipeline import start_continuous
+    from telemetra.sources.layers import clean_layer
+
+    root = tempfile.mkdtemp(prefix="telemetra-continuous-")
+    env = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    # Made-up payloads: two readings of one sensor, one out of range.
+    good = b'{"sensor_id":"a","timestamp":"2026-02-10T00:00:00Z","humidity":10,"pressure":1000,"ph":7}'
+    bad = b'{"sensor_id":"a","timestamp":"2026-02-10T00:01:00Z","humidity":500,"pressure":1000,"ph":7}'
+    spark.createDataFrame([(b"a", good, "t", 0, 0, T0), (b"a", bad, "t", 0, 1, T0)], env).write.parquet(
+        f"{root}/topic/m0")
+    clean = clean_layer(f"{root}/clean")
+    landing, cleansing = start_continuous(spark, ingest_stream.read_messages(spark, f"{root}/topic/m*"), root, clean,
+                                          every="1 second")
+    try:
+        landing.processAllAvailable()
+        cleansing.processAllAvailable()
+    finally:
+        landing.stop()
+        cleansing.stop()
+    rows = clean.read_data(spark).collect()
+    assert [(r.sensor_id, r.humidity) for r in rows] == [("a", 10.0)]
