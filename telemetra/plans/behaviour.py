@@ -113,7 +113,9 @@ ALPHA = 0.2
 # Rows per chunk of one sensor-hour; keeps DECAY ** -k finite in doubles.
 CHUNK_ROWS = 1000
 # Earlier usable chunks composed into a chunk's entering value. Each holds at
-# least one usable reading, so older ones weigh below (1 - ALPHA) ** 200.
+# least one usable reading, so an older chunk weighs at most 0.8 ** 200
+# (about 4e-20) of its own offset: far below the last bit of a double, so the
+# value is the exact recurrence's to double precision.
 LOOKBACK_CHUNKS = 200
 
 

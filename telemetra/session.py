@@ -62,8 +62,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def prepare(spark: SparkSession) -> None:
-    """Settings every job relies on: UTC and adaptive execution."""
+    """Settings every job relies on: UTC days and keys, and adaptive
+    execution (runtime broadcast decisions, skew splitting, partition
+    coalescing). Partition overwrite stays a per-write option."""
     use_utc(spark)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
