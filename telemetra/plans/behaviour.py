@@ -226,7 +226,7 @@ def ewma_temperature(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL restatements
 # Plain DuckDB restatements with unpartitioned-by-time window functions.
 
 READING_GAPS_SQL = """

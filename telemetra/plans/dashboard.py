@@ -182,7 +182,7 @@ def metrics_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return reconcile(_metrics(spark, base), read_table(spark, base, "sensor_clean"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL restatements
 # Plain DuckDB restatements of the cards above, over the stored tables.
 
 RECENT_METRICS_SQL = f"""

@@ -173,7 +173,7 @@ def ingest_lag_per_minute(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL restatements
 
 PARTITION_LOAD_SQL = """
 WITH k AS (SELECT "partition", "key", count(*) AS n FROM sensor_messages WHERE "key" IS NOT NULL GROUP BY 1, 2),

@@ -421,7 +421,7 @@ def widen_schema(spark: SparkSession, base: str) -> DataFrame:
     return widen(spark, path, read_table(spark, base, "sensor_messages"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL restatements
 # DuckDB restatements over the stored tables (sensor_raw, sensor_clean,
 # dead_letters registered as views).
 

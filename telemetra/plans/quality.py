@@ -199,7 +199,7 @@ def dead_letter_failure_counts(spark: SparkSession, base: str, rules: Rules = SE
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL restatements
 # Plain DuckDB restatements of the reports above, over the stored tables.
 
 _RAW_COLS = (

@@ -1,6 +1,6 @@
 """Pieces of DuckDB SQL shared by the reference queries of the plans.
 
-The reference queries restate what a plan computes in plain SQL over the
+The restatements express what a plan computes in plain SQL over the
 stored tables registered as views under their names; tests run both and
 compare. Timestamps are taken as UTC wall-clock values (``AT TIME ZONE
 'UTC'``) so the answers do not depend on the SQL session's time zone.
