@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL shared by the reference queries of the plans.
+"""Pieces of DuckDB SQL shared by the SQL restatements of the plans.
 
 The restatements express what a plan computes in plain SQL over the
 stored tables registered as views under their names; tests run both and
