@@ -17,10 +17,37 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 
 
+# A (key, hour) with more rows than this is split into one-second buckets.
+HEAVY_ROWS = 2_000_000
+TIME_BUCKET = "_time_bucket"
+
+
 def hour_bucket(column: str) -> Column:
     return F.date_trunc("hour", F.col(column))
 
 
+def with_time_bucket(df: DataFrame, keys, column: str, heavy_rows: int = HEAVY_ROWS,
+                     name: str = TIME_BUCKET) -> DataFrame:
+    """Adds ``name``: the hour of ``column``, or its second when the key's
+    hour holds more than ``heavy_rows`` rows, so even a burst that puts a
+    large share of all rows into one sensor-hour is ordered on many tasks.
+
+    The heavy hours are found with a pre-aggregated count and broadcast: each
+    one stands for more than ``heavy_rows`` input rows, so there are at most
+    ``rows / heavy_rows`` of them.
+    """
+    keys = list(keys)
+    tagged = df.withColumn("_hour", hour_bucket(column))
+    heavy = (
+        tagged.groupBy(*keys, "_hour").count()
+        .filter(F.col("count") > heavy_rows)
+        .select(*keys, "_hour", F.lit(True).alias("_heavy"))
+    )
+    joined = tagged.join(F.broadcast(heavy), on=[*keys, "_hour"], how="left")
+    bucket = F.when(F.col("_heavy"), F.date_trunc("second", F.col(column))).otherwise(F.col("_hour"))
+    return joined.withColumn(name, bucket).drop("_hour", "_heavy")
+
+
 def with_previous(
     df: DataFrame,
     keys,

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.numeric import finite
-from telemetra.operators.sequences import hour_bucket, segment_starts, with_previous
+from telemetra.operators.sequences import (
+    HEAVY_ROWS, TIME_BUCKET, hour_bucket, segment_starts, with_previous, with_time_bucket,
+)
 from telemetra.session import use_utc
 from telemetra.sources.tables import read_table
 
@@ -37,9 +39,14 @@ def _micros_between(a: str, b: str):
     return F.unix_micros(F.col(b)) - F.unix_micros(F.col(a))
 
 
-def reading_gaps(spark: SparkSession, base: str, min_gap_s: int = 15 * 60) -> DataFrame:
+def _bucketed(df: DataFrame, heavy_rows: int) -> DataFrame:
+    return with_time_bucket(df, KEY, "timestamp", heavy_rows)
+
+
+def reading_gaps(spark: SparkSession, base: str, min_gap_s: int = 15 * 60, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Every pair of consecutive readings of a sensor more than ``min_gap_s`` apart."""
-    rows = with_previous(_clean(spark, base).select("sensor_id", "timestamp"), KEY, ORDER, ["timestamp"], hour_bucket("timestamp"))
+    rows = with_previous(_bucketed(_clean(spark, base).select("sensor_id", "timestamp"), heavy_rows), KEY, ORDER,
+                         ["timestamp"], F.col(TIME_BUCKET))
     gap = _micros_between("prev_timestamp", "timestamp")
     return rows.filter(gap > F.lit(min_gap_s * 1_000_000)).select(
         "sensor_id",
@@ -49,10 +56,11 @@ def reading_gaps(spark: SparkSession, base: str, min_gap_s: int = 15 * 60) -> Da
     )
 
 
-def status_transitions(spark: SparkSession, base: str) -> DataFrame:
+def status_transitions(spark: SparkSession, base: str, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Status changes between consecutive readings; NULL equals only NULL."""
     rows = with_previous(
-        _clean(spark, base).select("sensor_id", "timestamp", "status"), KEY, ORDER, ["timestamp", "status"], hour_bucket("timestamp")
+        _bucketed(_clean(spark, base).select("sensor_id", "timestamp", "status"), heavy_rows), KEY, ORDER,
+        ["timestamp", "status"], F.col(TIME_BUCKET),
     )
     has_prev = F.col("prev_timestamp").isNotNull()
     changed = has_prev & ~F.col("status").eqNullSafe(F.col("prev_status"))
@@ -68,15 +76,15 @@ def status_transitions(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def stuck_sensors(spark: SparkSession, base: str, min_run: int = 20) -> DataFrame:
+def stuck_sensors(spark: SparkSession, base: str, min_run: int = 20, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Runs of at least ``min_run`` consecutive readings with one exact finite
     temperature; a NULL or NaN temperature ends a run and joins none."""
-    rows = _clean(spark, base).select("sensor_id", "timestamp", finite("temperature").alias("t"))
+    rows = _bucketed(_clean(spark, base).select("sensor_id", "timestamp", finite("temperature").alias("t")), heavy_rows)
 
     def opens(prev, cur):
         return cur["t"].isNotNull() & (prev["t"].isNull() | (prev["t"] != cur["t"]))
 
-    rows = segment_starts(rows, KEY, "timestamp", ["t"], opens, hour_bucket("timestamp"), "run_start")
+    rows = segment_starts(rows, KEY, "timestamp", ["t"], opens, F.col(TIME_BUCKET), "run_start")
     return (
         rows.filter(F.col("t").isNotNull())
         .groupBy("sensor_id", "run_start")
@@ -85,17 +93,17 @@ def stuck_sensors(spark: SparkSession, base: str, min_run: int = 20) -> DataFram
     )
 
 
-def sessions(clean: DataFrame, gap_s: int = 300) -> DataFrame:
+def sessions(clean: DataFrame, gap_s: int = 300, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Activity sessions: a new one starts at the first reading and after any
     silence of ``gap_s`` seconds or more."""
-    rows = clean.select("sensor_id", "timestamp", "status")
+    rows = _bucketed(clean.select("sensor_id", "timestamp", "status"), heavy_rows)
 
     def opens(prev, cur):
         return prev["timestamp"].isNull() | (
             F.unix_micros(cur["timestamp"]) - F.unix_micros(prev["timestamp"]) >= F.lit(gap_s * 1_000_000)
         )
 
-    rows = segment_starts(rows, KEY, "timestamp", ["timestamp"], opens, hour_bucket("timestamp"), "session_start")
+    rows = segment_starts(rows, KEY, "timestamp", ["timestamp"], opens, F.col(TIME_BUCKET), "session_start")
     return rows.groupBy("sensor_id", "session_start").agg(
         F.max("timestamp").alias("last_reading"),
         F.count(F.lit(1)).alias("readings"),

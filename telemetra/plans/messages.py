@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from telemetra.functions.codec import decode_reading, is_decodable, wide_fields, with_contract_violations
 from telemetra.functions.numeric import mean_parts, mean_result
 from telemetra.functions.rules import passes
-from telemetra.operators.sequences import hour_bucket, running_max, with_previous
+from telemetra.operators.sequences import HEAVY_ROWS, TIME_BUCKET, running_max, with_previous, with_time_bucket
 from telemetra.session import spread, use_utc, work_dir
 from telemetra.sources.tables import read_table
 
@@ -137,7 +137,7 @@ def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def out_of_order_arrivals(spark: SparkSession, base: str) -> DataFrame:
+def out_of_order_arrivals(spark: SparkSession, base: str, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Messages that arrived after a later reading of the same sensor."""
     m = _parsed(spark, base, "partition", "offset", "timestamp", "value")
     r = decode_reading("value")
@@ -145,10 +145,11 @@ def out_of_order_arrivals(spark: SparkSession, base: str) -> DataFrame:
         "partition", "offset", F.col("timestamp").alias("arrival"),
         r.sensor_id.alias("sensor_id"), r.timestamp.alias("event_time"),
     ).filter(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
+    rows = with_time_bucket(rows, ["sensor_id"], "arrival", heavy_rows)
     rows = running_max(
         rows, ["sensor_id"], ["arrival", "partition", "offset"], F.col("event_time"),
-        hour_bucket("arrival"), "max_prior_event_time", inclusive=False,
-    )
+        F.col(TIME_BUCKET), "max_prior_event_time", inclusive=False,
+    ).drop(TIME_BUCKET)
     return rows.filter(F.col("max_prior_event_time") > F.col("event_time")).select(
         "partition", "offset", "sensor_id", "event_time", "max_prior_event_time",
         (F.unix_micros("max_prior_event_time") - F.unix_micros("event_time")).alias("behind_us"),

@@ -12,7 +12,9 @@ from datetime import datetime, timedelta
 import pandas as pd
 from pyspark.sql import functions as F
 
-from telemetra.operators.sequences import hour_bucket, running_max, with_previous
+import pytest
+
+from telemetra.operators.sequences import TIME_BUCKET, hour_bucket, running_max, with_previous, with_time_bucket
 from telemetra.plans.behaviour import ewma, sessions
 
 T0 = datetime(2026, 2, 1)
@@ -34,9 +36,15 @@ def _df(spark, rows):
     return spark.createDataFrame(rows, "sensor_id string, timestamp timestamp, temperature double, status string")
 
 
-def test_with_previous(spark):
+@pytest.mark.parametrize("heavy_rows", [None, 3])
+def test_with_previous(spark, heavy_rows):
     rows = _series()
-    got = with_previous(_df(spark, rows), ["sensor_id"], ["timestamp"], ["timestamp", "status"], hour_bucket("timestamp"))
+    df = _df(spark, rows)
+    if heavy_rows is None:
+        bucket = hour_bucket("timestamp")
+    else:
+        df, bucket = with_time_bucket(df, ["sensor_id"], "timestamp", heavy_rows), F.col(TIME_BUCKET)
+    got = with_previous(df, ["sensor_id"], ["timestamp"], ["timestamp", "status"], bucket)
     got = {(r.sensor_id, r.timestamp): (r.prev_timestamp, r.prev_status) for r in got.collect()}
     pdf = pd.DataFrame(rows, columns=["k", "t", "x", "s"]).sort_values(["k", "t"])
     for k, g in pdf.groupby("k"):
@@ -59,9 +67,11 @@ def test_running_max_exclusive(spark):
             best = v if best is None else max(best, v)
 
 
-def test_sessions_brute_force(spark):
-    rows = _series(5)
-    got = sorted((r.sensor_id, r.session_start, r.readings) for r in sessions(_df(spark, rows)).collect())
+@pytest.mark.parametrize("heavy_rows", [2_000_000, 3])
+def test_sessions_brute_force(spark, heavy_rows):
+    rows = _series(5) + [("hot", T0 + timedelta(seconds=i // 3, milliseconds=i), None, "active") for i in range(60)]
+    got = sorted((r.sensor_id, r.session_start, r.readings)
+                 for r in sessions(_df(spark, rows), heavy_rows=heavy_rows).collect())
     want = []
     for k in sorted({r[0] for r in rows}):
         ts = sorted(t for kk, t, _, _ in rows if kk == k)
