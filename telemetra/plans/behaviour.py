@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.numeric import finite
 from telemetra.operators.sequences import (
-    HEAVY_ROWS, TIME_BUCKET, hour_bucket, segment_starts, with_previous, with_time_bucket,
+    HEAVY_ROWS, TIME_BUCKET, segment_starts, with_previous, with_time_bucket,
 )
 from telemetra.session import use_utc
 from telemetra.sources.tables import read_table
@@ -140,11 +140,12 @@ def _hour_inputs(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"sensor_id": pdf["sensor_id"], "_bucket": pdf["_bucket"], "e_in": entering})
 
 
-def ewma(clean: DataFrame, alpha: float = ALPHA, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def ewma(clean: DataFrame, alpha: float = ALPHA, chunk_rows: int = CHUNK_ROWS, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Exponentially weighted temperature per sensor in time order.
 
     The recurrence e = alpha * t + (1 - alpha) * e is affine, so work splits
-    by sensor-hour and never gathers a sensor on one task:
+    by sensor-hour (one-second buckets inside a heavy hour) and never gathers
+    a sensor on one task:
 
     1. rows of a sensor-hour are cut into chunks of ``chunk_rows``; window sums
        smooth each chunk from zero;
@@ -160,9 +161,9 @@ def ewma(clean: DataFrame, alpha: float = ALPHA, chunk_rows: int = CHUNK_ROWS) -
     """
     decay = 1.0 - alpha
     keys = ["sensor_id", "_bucket"]
-    rows = clean.select("sensor_id", "timestamp", finite("temperature").alias("t")).withColumn(
-        "_bucket", hour_bucket("timestamp")
-    )
+    rows = with_time_bucket(
+        clean.select("sensor_id", "timestamp", finite("temperature").alias("t")), KEY, "timestamp", heavy_rows
+    ).withColumnRenamed(TIME_BUCKET, "_bucket")
     by_hour = Window.partitionBy(*keys).orderBy("timestamp")
     rows = rows.withColumn("_chunk", F.floor((F.row_number().over(by_hour) - 1) / chunk_rows))
     upto = Window.partitionBy(*keys, "_chunk").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
@@ -222,10 +223,14 @@ def ewma(clean: DataFrame, alpha: float = ALPHA, chunk_rows: int = CHUNK_ROWS) -
         ignorenulls=True).over(carry))
     hour_in = entering.select(*keys, F.when(~F.isnan("e_in"), F.col("e_in")).alias("hour_in"))
     joined = joined.join(hour_in, keys, "left")
-    start = F.coalesce(F.col("chunk_in"), F.col("_prev_out"), F.col("hour_in"))
+    # From the chunk's first usable reading on, the value follows from the
+    # chunk's entering value (or, with no history, its first reading); before
+    # it, the value is whatever entered: the chunk's, the preceding rows' in
+    # this bucket (chunks without usable readings) or the bucket's.
     value = F.when(
-        F.col("_k") > 0, F.pow(F.lit(decay), F.col("_k")) * (F.coalesce(start, F.col("_first")) + F.col("_s"))
-    ).otherwise(start)
+        F.col("_k") > 0,
+        F.pow(F.lit(decay), F.col("_k")) * (F.coalesce(F.col("chunk_in"), F.col("_first")) + F.col("_s")),
+    ).otherwise(F.coalesce(F.col("chunk_in"), F.col("_prev_out"), F.col("hour_in")))
     return joined.select("sensor_id", "timestamp", value.alias("ewma"))
 
 

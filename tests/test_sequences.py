@@ -97,16 +97,22 @@ def _dense(seed=8):
     return rows
 
 
-def test_ewma_brute_force(spark):
-    _check_ewma(spark, _series(6), None)
+@pytest.mark.parametrize("seed", [6, 10, 11])
+def test_ewma_brute_force(spark, seed):
+    _check_ewma(spark, _series(seed), None)
 
 
 def test_ewma_many_chunks_per_hour(spark):
     _check_ewma(spark, _dense() + _series(9), 7)
 
 
-def _check_ewma(spark, rows, chunk_rows):
-    out = ewma(_df(spark, rows)) if chunk_rows is None else ewma(_df(spark, rows), chunk_rows=chunk_rows)
+def test_ewma_heavy_hours(spark):
+    _check_ewma(spark, _dense() + _series(10), 5, heavy_rows=50)
+
+
+def _check_ewma(spark, rows, chunk_rows, heavy_rows=None):
+    options = {k: v for k, v in (("chunk_rows", chunk_rows), ("heavy_rows", heavy_rows)) if v is not None}
+    out = ewma(_df(spark, rows), **options)
     got = {(r.sensor_id, r.timestamp): r.ewma for r in out.collect()}
     assert len(got) == len(rows)
     for k in {r[0] for r in rows}:
