@@ -90,3 +90,23 @@ def test_split_keeps_every_row(spark, odd):
     raw = spark.read.parquet(os.path.join(odd, "sensor_raw.parquet"))
     valid, rejected = split_valid(raw)
     assert valid.count() + rejected.count() == raw.count()
+
+
+def test_ewma_on_stored_readings(spark, sf0001):
+    import pyarrow.parquet as pq
+
+    from telemetra.plans.behaviour import ewma_temperature
+
+    got = {(r.sensor_id, r.timestamp): r.ewma for r in ewma_temperature(spark, sf0001).collect()}
+    rows = pq.read_table(os.path.join(sf0001, "sensor_clean.parquet")).to_pylist()
+    assert len(got) == len(rows)
+    state = {}
+    for r in sorted(rows, key=lambda r: (r["sensor_id"], r["timestamp"])):
+        x, key = r["temperature"], r["sensor_id"]
+        if x is not None and not math.isnan(x):
+            state[key] = x if key not in state else 0.2 * x + 0.8 * state[key]
+        g = got[(key, r["timestamp"].replace(tzinfo=None))]
+        if key not in state:
+            assert g is None
+        else:
+            assert abs(g - state[key]) <= 1e-9 * max(1.0, abs(state[key]))
