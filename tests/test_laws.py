@@ -110,3 +110,22 @@ def test_ewma_on_stored_readings(spark, sf0001):
             assert g is None
         else:
             assert abs(g - state[key]) <= 1e-9 * max(1.0, abs(state[key]))
+
+
+def test_out_of_order_brute_force(spark, sf001):
+    from telemetra.functions.codec import decode_reading
+    from telemetra.plans import messages
+
+    decoded = spark.read.parquet(os.path.join(sf001, "sensor_messages.parquet")).select(
+        "partition", "offset", "timestamp", decode_reading("value").alias("r")
+    ).select("partition", "offset", "timestamp", "r.sensor_id", F.col("r.timestamp").alias("event"))
+    rows = [r for r in decoded.collect() if r.sensor_id is not None and r.event is not None]
+    best, want = {}, {}
+    for r in sorted(rows, key=lambda r: (r.timestamp, r.partition, r.offset)):
+        prior = best.get(r.sensor_id)
+        if prior is not None and prior > r.event:
+            want[(r.partition, r.offset)] = prior
+        best[r.sensor_id] = r.event if prior is None else max(prior, r.event)
+    got = {(r.partition, r.offset): r.max_prior_event_time
+           for r in messages.out_of_order_arrivals(spark, sf001, heavy_rows=20).collect()}
+    assert got == want
