@@ -13,6 +13,7 @@ from telemetra.spec import SENSOR_RULES, Rules
 
 
 def in_bounds(column: str, low: float, high: float) -> Column:
+    """TRUE when the column is present, not NaN and inside [low, high]."""
     c = F.col(column)
     return F.coalesce(c.isNotNull() & ~F.isnan(c) & c.between(low, high), F.lit(False))
 

@@ -23,6 +23,7 @@ TIME_BUCKET = "_time_bucket"
 
 
 def hour_bucket(column: str) -> Column:
+    """Start of the UTC hour of ``column``."""
     return F.date_trunc("hour", F.col(column))
 
 

@@ -112,6 +112,7 @@ def sessions(clean: DataFrame, gap_s: int = 300, heavy_rows: int = HEAVY_ROWS) -
 
 
 def session_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Activity sessions of every sensor in the clean layer."""
     return sessions(_clean(spark, base))
 
 
@@ -235,6 +236,7 @@ def ewma(clean: DataFrame, alpha: float = ALPHA, chunk_rows: int = CHUNK_ROWS, h
 
 
 def ewma_temperature(spark: SparkSession, base: str) -> DataFrame:
+    """Smoothed temperature after every clean reading, per sensor."""
     return ewma(_clean(spark, base))
 
 

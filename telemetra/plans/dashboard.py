@@ -24,18 +24,22 @@ def _metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recent_metrics(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Card: every stored window of the last five minutes, newest first."""
     return serving.recent_metrics(_metrics(spark, base), as_of, timedelta(minutes=5))
 
 
 def sensor_health(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Card: status totals and active share per sensor and location over the last hour."""
     return serving.sensor_health(_metrics(spark, base), as_of, timedelta(hours=1))
 
 
 def location_trends(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Card: per minute and location over the last day, the mean of stored sensor means."""
     return serving.location_trends(_metrics(spark, base), as_of, timedelta(hours=24))
 
 
 def location_trends_5min(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Card: the location trend in 5-minute buckets."""
     return serving.location_trends(_metrics(spark, base), as_of, timedelta(hours=24), bucket="5 minutes")
 
 
@@ -178,6 +182,7 @@ def reconcile(stored: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def metrics_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Stored windows that are missing, extra, repeated or different from a recount."""
     use_utc(spark)
     return reconcile(_metrics(spark, base), read_table(spark, base, "sensor_clean"))
 

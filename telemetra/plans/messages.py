@@ -64,11 +64,13 @@ def quarantine(messages: DataFrame, path: str) -> DataFrame:
 
 
 def quarantine_undecodable(spark: SparkSession, base: str) -> DataFrame:
+    """Undecodable messages, written to their own output and read back."""
     return quarantine(_parsed(spark, base, "partition", "offset", "key", "timestamp", "value"),
                       work_dir(spark, "quarantine"))
 
 
 def key_payload_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    """Messages whose key names another sensor than their payload."""
     m = _parsed(spark, base, "partition", "offset", "key", "value").select(
         "partition", "offset", F.col("key").cast("string").alias("key_text"),
         decode_reading("value").sensor_id.alias("payload_sensor_id"),

@@ -10,7 +10,7 @@ are read-only), run the job, and return what it wrote, read back.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +117,7 @@ def aggregate_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_metrics_coalesced(spark: SparkSession, base: str) -> DataFrame:
+    """Recompute minute metrics and upsert them with NULL locations matching empty ones."""
     prepare(spark)
     root = work_dir(spark, "upsert-coalesced")
     (metrics,) = adopt_snapshots(spark, base, root, clean=False, metrics=True)
@@ -155,10 +156,12 @@ def _letters_or_empty(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cleanse_raw(spark: SparkSession, base: str) -> DataFrame:
+    """Rows the cleanse job adds to the clean layer from the stored raw rows."""
     return cleanse_run(spark, base)[0]
 
 
 def dead_letter_output(spark: SparkSession, base: str) -> DataFrame:
+    """Dead letters the cleanse job writes for the stored raw rows."""
     return cleanse_run(spark, base)[1]
 
 
@@ -225,6 +228,7 @@ def start_continuous(spark: SparkSession, messages: DataFrame, root: str, clean:
 
 
 def refresh_all_layers(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest, cleanse and aggregate in one session; the resulting metrics table."""
     prepare(spark)
     root = work_dir(spark, "refresh")
     clean, metrics = adopt_snapshots(spark, base, root, clean=True, metrics=True)
@@ -269,14 +273,13 @@ def replay(raw: DataFrame, clean: Layer, metrics: Layer | None, start: datetime,
 
 
 def _days_between(start: datetime, end: datetime) -> list:
-    from datetime import timedelta
-
     first = start.date()
     last = (end - timedelta(microseconds=1)).date()
     return [first + timedelta(days=i) for i in range((last - first).days + 1)]
 
 
 def replay_raw_range(spark: SparkSession, base: str) -> DataFrame:
+    """Clean rows of the replay range after rebuilding it under the widened pressure rule."""
     prepare(spark)
     root = work_dir(spark, "replay")
     clean, metrics = adopt_snapshots(spark, base, root, clean=True, metrics=True)
@@ -321,6 +324,7 @@ def backfill(letters: DataFrame, clean: Layer, log_path: str, fix=calibration_fi
 
 
 def dead_letter_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Readings readmitted from the dead letters after the calibration fix."""
     prepare(spark)
     root = work_dir(spark, "backfill")
     (clean,) = adopt_snapshots(spark, base, root)
@@ -371,6 +375,7 @@ def write_hourly(df: DataFrame, path: str) -> DataFrame:
 
 
 def hourly_partition_write(spark: SparkSession, base: str) -> DataFrame:
+    """The clean layer rewritten by event hour, read back."""
     prepare(spark)
     return write_hourly(read_table(spark, base, "sensor_clean"), f"{work_dir(spark, 'hourly')}/clean")
 
@@ -415,6 +420,7 @@ def widen(spark: SparkSession, raw_path: str, messages: DataFrame) -> DataFrame:
 
 
 def widen_schema(spark: SparkSession, base: str) -> DataFrame:
+    """The raw layer with battery and firmware fields added by appending new rows."""
     prepare(spark)
     path = f"{work_dir(spark, 'widen')}/raw"
     read_table(spark, base, "sensor_raw").write.mode("overwrite").parquet(path)

@@ -34,6 +34,7 @@ def rule_failures(spark: SparkSession, base: str, rules: Rules = SENSOR_RULES) -
 
 
 def rejection_rate_by_sensor(spark: SparkSession, base: str, rules: Rules = SENSOR_RULES) -> DataFrame:
+    """Share of each sensor's raw rows that fail validation."""
     return (
         _raw(spark, base)
         .groupBy("sensor_id")
@@ -69,6 +70,7 @@ def _undecodable():
 
 
 def reject_trend_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Per landing hour: raw rows, rejects, undecodable rows and rows with provenance."""
     return (
         _raw(spark, base)
         .groupBy(F.date_trunc("hour", "_ingested_at").alias("hour"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 
 def utc_sql(col: str) -> str:
+    """A timestamp-with-zone column as its UTC wall-clock value."""
     return f"({col} AT TIME ZONE 'UTC')"
 
 

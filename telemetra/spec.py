@@ -76,6 +76,7 @@ METRIC_KEY = ("window_start", "sensor_id", "location")
 
 
 def struct(fields) -> T.StructType:
+    """A Spark schema of nullable fields from (name, type) pairs."""
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 

@@ -39,6 +39,7 @@ def trigger_watermarks(rows: DataFrame, trigger: str, event: str, delay_s: int)
 
 
 def not_late(rows: DataFrame, trigger: str, event: str, delay_s: int) -> DataFrame:
+    """Rows at or above the watermark of their trigger."""
     marks = trigger_watermarks(rows, trigger, event, delay_s)
     joined = rows.join(marks, trigger)
     return joined.filter(F.col("_watermark").isNull() | (F.col(event) >= F.col("_watermark"))).drop("_watermark")
