@@ -85,3 +85,29 @@ def append_to(df: DataFrame, path: str, checkpoint: str, trigger_once: bool = Tr
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start(path)
+
+
+def stream_sessions(readings: DataFrame, gap_s: int = 300, delay: str = "10 minutes") -> DataFrame:
+    """Streaming activity sessions per sensor: a reading joins the open
+    session when it comes less than ``gap_s`` seconds after the previous one.
+    Sessions are emitted once the watermark passes their end (append mode),
+    with the same columns as the batch ``sessions`` report.
+
+    Spark merges session windows that touch, so the window is one
+    microsecond shorter than the gap: readings exactly ``gap_s`` apart then
+    fall into separate sessions, as in the batch report."""
+    window = f"{gap_s * 1_000_000 - 1} microseconds"
+    return (
+        readings.withWatermark("timestamp", delay)
+        .groupBy(F.session_window("timestamp", window).alias("_s"), "sensor_id")
+        .agg(
+            F.min("timestamp").alias("session_start"),
+            F.max("timestamp").alias("last_reading"),
+            F.count(F.lit(1)).alias("readings"),
+            F.count_if(F.col("status") == "active").alias("_active"),
+        )
+        .select(
+            "sensor_id", "session_start", "last_reading", "readings",
+            (F.col("_active") / F.col("readings")).cast("double").alias("active_share"),
+        )
+    )

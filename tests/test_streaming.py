@@ -104,3 +104,24 @@ def test_always_on_ingest_and_cleanse(spark):
         cleansing.stop()
     rows = clean.read_data(spark).collect()
     assert [(r.sensor_id, r.humidity) for r in rows] == [("a", 10.0)]
+
+
+def test_stream_sessions_match_batch(spark):
+    from telemetra.plans.behaviour import sessions
+    from telemetra.streaming.watermark import stream_sessions
+
+    root = tempfile.mkdtemp(prefix="telemetra-sessions-")
+    offsets = [0, 60, 299, 599, 600, 1200, 1201, 1900]
+    rows = [("s", T0 + timedelta(seconds=o), 20.0, 50.0, 1000.0, 7.0, "x", "active" if o % 2 else "offline")
+            for o in offsets]
+    rows += [("t", T0 + timedelta(seconds=o), 20.0, 50.0, 1000.0, 7.0, "x", "active") for o in (10, 400)]
+    # A far later reading closes every session above.
+    rows.append(("u", T0 + timedelta(hours=5), 20.0, 50.0, 1000.0, 7.0, "x", "active"))
+    spark.createDataFrame(rows, spec.READING_SCHEMA).coalesce(1).write.parquet(f"{root}/in/r0")
+    stream = read_landed(spark, f"{root}/in/r*", schema=spec.READING_SCHEMA)
+    for _ in range(2):
+        append_to(stream_sessions(stream, 300, "10 minutes"), f"{root}/out", f"{root}/ckpt").awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").collect())
+    want = sorted(tuple(r) for r in sessions(spark.createDataFrame(rows, spec.READING_SCHEMA)).collect()
+                  if r.sensor_id != "u")
+    assert got == want
