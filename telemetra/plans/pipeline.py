@@ -107,6 +107,14 @@ def adopt_snapshots(spark: SparkSession, base: str, root: str, clean: bool = Tru
     return out
 
 
+def extend_clean(spark: SparkSession, base: str, root: str) -> Layer:
+    """A clean layer below ``root`` that reads the stored clean table of
+    ``base`` as its existing rows and appends new ones to its own folder."""
+    layer = clean_layer(f"{root}/clean").extending(read_table(spark, base, "sensor_clean"))
+    layer.ensure(spark)
+    return layer
+
+
 def aggregate_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Recompute minute metrics from the clean layer and upsert the stored table."""
     prepare(spark)
@@ -141,10 +149,9 @@ def cleanse_run(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     layer; returns (rows added to the clean layer, dead letters)."""
     prepare(spark)
     root = work_dir(spark, "cleanse")
-    (clean,) = adopt_snapshots(spark, base, root)
+    clean = extend_clean(spark, base, root)
     letters = _run_cleanse(spark, base, clean, root, pattern="sensor_raw.parquet")
-    before = read_table(spark, base, "sensor_clean").select(*spec.IDENTITY)
-    added = only_new(clean.read_data(spark), before, spec.IDENTITY)
+    added = clean.read_written(spark).select(*spec.CLEAN_COLUMNS)
     return added, _letters_or_empty(spark, letters)
 
 
@@ -183,7 +190,8 @@ def incremental_metrics_refresh(spark: SparkSession, base: str) -> DataFrame:
     metrics of exactly the days they touched."""
     prepare(spark)
     root = work_dir(spark, "incremental")
-    clean, metrics = adopt_snapshots(spark, base, root, clean=True, metrics=True)
+    clean = extend_clean(spark, base, root)
+    (metrics,) = adopt_snapshots(spark, base, root, clean=False, metrics=True)
     raw = read_table(spark, base, "sensor_raw")
     new, days, survivors = cleanse_stream.new_clean_rows(raw, clean)
     # Staged once: the new rows depend on the stored keys, so they must not be
@@ -231,7 +239,8 @@ def refresh_all_layers(spark: SparkSession, base: str) -> DataFrame:
     """Ingest, cleanse and aggregate in one session; the resulting metrics table."""
     prepare(spark)
     root = work_dir(spark, "refresh")
-    clean, metrics = adopt_snapshots(spark, base, root, clean=True, metrics=True)
+    clean = extend_clean(spark, base, root)
+    (metrics,) = adopt_snapshots(spark, base, root, clean=False, metrics=True)
     refresh(spark, base, root, clean, metrics, pattern="sensor_messages.parquet")
     return metrics.read_data(spark)
 
@@ -327,7 +336,7 @@ def dead_letter_backfill(spark: SparkSession, base: str) -> DataFrame:
     """Readings readmitted from the dead letters after the calibration fix."""
     prepare(spark)
     root = work_dir(spark, "backfill")
-    (clean,) = adopt_snapshots(spark, base, root)
+    clean = extend_clean(spark, base, root)
     admitted = backfill(read_table(spark, base, "dead_letters"), clean, f"{root}/readmitted")
     return admitted.select(*spec.READING_COLUMNS, cleanse_stream.dedup_key().alias("_dedup_key"))
 
