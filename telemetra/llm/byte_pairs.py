@@ -171,19 +171,24 @@ class BytePairs:
         return spelled.tobytes().decode("utf-8", "replace")
 
 
-def encode_documents(docs: DataFrame, vocabulary: BytePairs) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: BytePairs, check: bool = False) -> DataFrame:
     """One row per row of ``docs``: doc_id long and ids array<int> of its whole text
     (null or empty: no ids). Other columns are ignored. Any number of rows may share
-    a doc_id; each is encoded by itself."""
+    a doc_id; each is encoded by itself. With ``check``, a column ``exact`` tells
+    whether the ids decode to the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop, _, _ in text_chunks(batch.column("text"), CHUNK_BYTES):
-                ids = vocabulary.encode([x or "" for x in batch.column("text")[start:stop].to_pylist()])
+                texts = [x or "" for x in batch.column("text")[start:stop].to_pylist()]
+                ids = vocabulary.encode(texts)
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")[start:stop], "ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))})
+                out = {"doc_id": batch.column("doc_id")[start:stop], "ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))}
+                if check:
+                    out["exact"] = [vocabulary.decode(x) == text for x, text in zip(ids, texts, strict=True)]
+                yield pa.RecordBatch.from_pydict(out)
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>" + ", exact boolean" * check)
 
 
 def digest_tokens(encoded: DataFrame, vocabulary: BytePairs) -> DataFrame:

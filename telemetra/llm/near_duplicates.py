@@ -211,6 +211,18 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
 
 
+def keep_representatives(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """``docs`` (doc_id, text and any others) with one document of each group of near
+    copies. Of rows that share a doc_id, the one whose text has the smallest hash
+    stays. Rows without a doc_id all stay."""
+    kept = stage(group_near_duplicates(docs, percent).where("kept and doc_id is not null").select("doc_id").distinct(), "kept")
+    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi")
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    named = named.select(row.alias("row"), place.alias("place")).where("place = 1").select("row.*")
+    return named.union(docs.where("doc_id is null"))
+
+
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of near copies among all documents stored below ``base``."""
     return group_near_duplicates(spark.read.parquet(table_path(base, "documents")))
