@@ -14,10 +14,7 @@ BITS, SEGMENTS, SEGMENT_BITS = 64, 4, 16
 NEIGHBOURS = 10
 QUERY_EVERY = 20
 # Rows and queries that one task holds at a time.
-ROW_BLOCK, QUERY_BLOCK = 1 << 14, 1 << 12
-
-_VALUES = np.arange(1 << SEGMENT_BITS, dtype=np.int64)
-_BY_BITS = [_VALUES[np.bitwise_count(_VALUES) == k] for k in range(SEGMENT_BITS + 1)]
+ROW_BLOCK, QUERY_BLOCK = 1 << 14, 1 << 10
 
 
 def sign_code(vector: Column) -> Column:
@@ -28,18 +25,19 @@ def sign_code(vector: Column) -> Column:
 
 
 class SegmentIndex:
-    """Codes of one block, found by each of their four 16-bit segments."""
+    """Codes of one block, found by each of their four 16-bit segments: for each
+    segment its distinct values, and the rows that have them."""
 
     def __init__(self, codes: np.ndarray, ids: np.ndarray) -> None:
         self.codes, self.ids = codes, ids
-        self.order, self.first = [], []
+        self.directory = []
         for segment in self._segments(codes).T:
-            self.order.append(np.argsort(segment, kind="stable"))
-            self.first.append(np.concatenate([[0], np.cumsum(np.bincount(segment, minlength=1 << SEGMENT_BITS))]))
+            values, first, sizes = np.unique(np.sort(segment), return_index=True, return_counts=True)
+            self.directory.append((values, first, sizes, np.argsort(segment, kind="stable")))
 
     @staticmethod
     def _segments(codes: np.ndarray) -> np.ndarray:
-        return np.ascontiguousarray(codes).view(np.uint16).reshape(-1, SEGMENTS).astype(np.int64)
+        return np.ascontiguousarray(codes).view(np.uint16).reshape(-1, SEGMENTS)
 
     def nearest(self, code: np.uint64, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Distances and ids of the ``k`` nearest codes, ties by id, without ``own``.
@@ -50,14 +48,14 @@ class SegmentIndex:
         verified distance is covered.
         """
         parts = self._segments(np.array([code]))[0]
+        apart = [np.bitwise_count(values ^ part) for (values, *_), part in zip(self.directory, parts, strict=True)]
         seen = self.ids == own
         met, counts = [], np.zeros(BITS + 1, np.int64)
         for radius in range(SEGMENT_BITS + 1):
-            for s in range(SEGMENTS):
-                values = parts[s] ^ _BY_BITS[radius]
-                start, sizes = self.first[s][values], self.first[s][values + 1] - self.first[s][values]
-                start, sizes = start[sizes > 0], sizes[sizes > 0]
-                at = self.order[s][np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)]
+            for s, (_, first, sizes, order) in enumerate(self.directory):
+                near = np.flatnonzero(apart[s] == radius)
+                start, sizes = first[near], sizes[near]
+                at = order[np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)]
                 at = at[~seen[at]]
                 seen[at] = True
                 met.append(at)
@@ -98,7 +96,8 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
         join = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
         return pd.DataFrame({"query_id": np.repeat([x[0] for x in found], sizes).astype(np.int64), "id": join(x[2] for x in found), "distance": join(x[1] for x in found).astype(np.int32)})
 
-    both = ["row_block", "query_block"]
+    both, tasks = ["row_block", "query_block"], 2 * row_blocks * query_blocks
+    rows, queries = (x.repartition(tasks, *both) for x in (rows, queries))
     found = rows.groupBy(*both).cogroup(queries.groupBy(*both)).applyInPandas(search, "query_id long, id long, distance int")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "distance")

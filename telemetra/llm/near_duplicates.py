@@ -4,6 +4,8 @@ full shingle sets and union-find grouping."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from telemetra.sources.tables import table_path
 SHINGLE_WORDS = 5
 BANDS, ROWS = 21, 6
 REGISTERS = 128
+PARITY_WORDS = 4
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -107,11 +110,29 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
+def _parities(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """256 bits per set, dealt out to the shingles by hash: is the number of its own
+    shingles odd? Each bit that two sets differ in takes a shingle that only one has."""
+    out = np.zeros((len(offsets) - 1, PARITY_WORDS), np.uint64)
+    filled = np.diff(offsets) > 0
+    place = mix(values ^ np.uint64(0x3333333333333333))
+    bit = np.uint64(1) << (place & np.uint64(63))
+    for k in range(PARITY_WORDS if filled.any() else 0):
+        own = np.where((place >> np.uint64(6)) % np.uint64(PARITY_WORDS) == k, bit, np.uint64(0))
+        out[filled, k] = np.bitwise_xor.reduceat(own, offsets[:-1][filled])
+    return out
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, data, offsets in text_chunks(batch.column("text")):
             values, bounds = shingles(data, offsets)
-            yield pa.RecordBatch.from_pydict({"set_a": _sums(mix(values), bounds).view(np.int64), "shingles": _lists(values, bounds)})
+            parity = _parities(values, bounds)
+            yield pa.RecordBatch.from_pydict({
+                "set_a": _sums(mix(values), bounds).view(np.int64),
+                "parity": _lists(parity.ravel(), np.arange(len(parity) + 1) * PARITY_WORDS),
+                "shingles": _lists(values, bounds),
+            })
 
 
 DESCRIBED = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
@@ -135,19 +156,22 @@ def _rare_meetings(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
     rarest ``n - k + 1`` of one and the rarest ``m - k + 1`` of the other, ranked by
     how many members have them. Near copies with many changes of their own have nothing else there, so
     they meet nobody. Of each shingle's owners, those under the most common root
-    are not compared with each other.
+    are not compared with each other, and neither are sets whose parity bits already
+    differ in more places than such a pair has shingles apart.
     """
-    owned = sets.join(members.withColumnRenamed("id", "set_a"), "set_a").select(F.col("set_a").alias("id"), "n", "root", F.explode("shingles").alias("shingle"))
+    owned = sets.join(members.withColumnRenamed("id", "set_a"), "set_a").select(F.col("set_a").alias("id"), "n", "root", "parity", F.explode("shingles").alias("shingle"))
     owners = owned.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1")
     met = owned.join(owners, "shingle")
     own = F.col("n") - F.count("*").over(Window.partitionBy("id"))
     rank = own + F.row_number().over(Window.partitionBy("id").orderBy("owners", "shingle"))
     reach = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    met = stage(met.withColumn("rank", rank).where(F.col("rank") <= reach).select("shingle", "id", "n", "root", "rank"), "rarest")
+    met = stage(met.withColumn("rank", rank).where(F.col("rank") <= reach).select("shingle", "id", "n", "root", "rank", *(F.get("parity", k).alias(f"parity{k}") for k in range(PARITY_WORDS))), "rarest")
     common = met.groupBy("shingle", "root").agg(F.count("*").alias("size")).groupBy("shingle").agg(F.max_by("root", F.struct("size", "root")).alias("common"), F.count("*").alias("roots")).where("roots > 1")
-    few, many = (x.select("shingle", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "root", "rank"))) for side, x in (("a", met.join(common, "shingle").where("root <> common")), ("b", met)))
+    few, many = (x.select("shingle", *(F.col(c).alias(f"{side}_{c}") for c in met.columns if c != "shingle")) for side, x in (("a", met.join(common, "shingle").where("root <> common")), ("b", met)))
     least = F.ceil(percent * (F.col("a_n") + F.col("b_n")) / (100 + percent))
     fits = (F.col("a_root") != F.col("b_root")) & (F.col("a_rank") <= F.col("a_n") - least + 1) & (F.col("b_rank") <= F.col("b_n") - least + 1)
+    apart = reduce(add, (F.bit_count(F.col(f"a_parity{k}").bitwiseXOR(F.col(f"b_parity{k}"))) for k in range(PARITY_WORDS)))
+    fits &= apart <= F.col("a_n") + F.col("b_n") - 2 * least
     return few.join(many, (few.shingle == many.shingle) & fits).select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
 
 
@@ -181,7 +205,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     member = stage(member.join(shared, ["band", "bucket"]), "buckets")
     wanted = member.select(F.col("id").alias("set_a")).distinct().join(classes.select("set_a", "first_id"), "set_a")
     texts = docs.join(wanted.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = stage(texts.select("text").mapInArrow(_sets, "set_a long, shingles array<long>").dropDuplicates(["set_a"]), "sets")
+    sets = stage(texts.select("text").mapInArrow(_sets, "set_a long, parity array<long>, shingles array<long>").dropDuplicates(["set_a"]), "sets")
 
     links, ids = None, member.select("id", "n").distinct()
     roots = ids.withColumn("root", F.col("id"))
