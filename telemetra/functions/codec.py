@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.spec import READING_COLUMNS, READING_SCHEMA
+from telemetra.spec import READING_COLUMNS
 
 # Timestamps written to JSON: ISO 8601, microseconds, explicit UTC offset.
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
@@ -33,7 +33,7 @@ CONTRACT_STATUS = ("active", "degraded", "offline")
 # RFC 3339 date-time: full-date "T" full-time, fraction optional, Z or +hh:mm.
 RFC3339 = (
     r"^([0-9]{4})-(0[1-9]|1[0-2])-([0-2][0-9]|3[01])[Tt]([01][0-9]|2[0-3])"
-    r":([0-5][0-9]):([0-5][0-9]|60)(\.[0-9]+)?([Zz]|[+-]([01][0-9]|2[0-3]):[0-5][0-9])$"
+    r":([0-5][0-9]):([0-5][0-9]|60)(\.[0-9]+)?([Zz]|[+-]([01][0-9]|2[0-3]):[0-5][0-9])\z"
 )
 
 
@@ -46,28 +46,68 @@ def payload_text(value) -> Column:
     return _col(value).cast("string")
 
 
+# Types of JSON numbers read as variants.
+NUMBER = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+
+
+def _objects(value, fields: str) -> Column:
+    """An array of the payload's one JSON object, read as a struct of ``fields``;
+    empty when the payload is anything else.
+
+    The text is read as the content of a JSON array, so that anything after the
+    object, or a second one, shows. Lambdas over the result read it again without
+    another parse.
+    """
+    listed = F.concat(F.lit("["), payload_text(value), F.lit("]"))
+    found = F.from_json(listed, f"array<struct<{fields}>>", {"allowSingleQuotes": "false"})
+    return F.transform(F.filter(F.array(found), lambda x: (F.size(x) == 1) & F.get(x, 0).isNotNull()), lambda x: F.get(x, 0))
+
+
+def _string(field: Column, numbers: bool = False) -> Column:
+    """A variant's text if it is a JSON string or, with ``numbers``, a number."""
+    kind = F.schema_of_variant(field)
+    return F.when((kind == "STRING") | (F.lit(numbers) & kind.rlike(NUMBER)), F.try_variant_get(field, "$", "string"))
+
+
+def _instant(field: Column) -> Column:
+    """ISO 8601 text with a date, or a number of epoch seconds, to the microsecond."""
+    text = _string(field)
+    seconds = F.when(F.schema_of_variant(field).rlike(NUMBER), F.try_variant_get(field, "$", "decimal(18,6)"))
+    return F.coalesce(F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}"), text.try_cast("timestamp")), seconds.cast("timestamp"))
+
+
 def decode_reading(value) -> Column:
     """Struct of the eight reading fields decoded from a JSON payload.
 
-    Permissive: a field of the wrong type or with unparseable text is NULL and
-    the other fields are kept; a payload that is not one JSON object gives all
-    NULLs. A JSON number as sensor id becomes its text, ISO timestamps are
-    converted to UTC with microseconds, epoch-second numbers are accepted and
-    ``NaN`` (bare or quoted) reads as NaN.
+    A field of another type or with unparseable text is NULL and the other fields are
+    kept; a payload that is not one JSON object gives NULL, and so NULL fields. A JSON
+    number as sensor id becomes its text, ISO timestamps are converted to UTC with
+    microseconds, epoch-second numbers are accepted and ``NaN`` (bare or quoted) reads
+    as NaN. Infinity is no number.
     """
-    return F.from_json(payload_text(value), READING_SCHEMA)
+    measures = ("temperature", "humidity", "pressure", "ph")
+
+    def fields(r: Column) -> Column:
+        found = {
+            "sensor_id": _string(r["sensor_id"], numbers=True),
+            "timestamp": _instant(r["timestamp"]),
+            **{m: F.when(F.abs(r[m]) != float("inf"), r[m]) for m in measures},
+            "location": _string(r["location"]),
+            "status": _string(r["status"]),
+        }
+        return F.struct(*(found[c].alias(c) for c in READING_COLUMNS))
+
+    schema = ", ".join(f"{c} {'double' if c in measures else 'variant'}" for c in READING_COLUMNS)
+    return F.get(F.transform(_objects(value, schema), fields), 0)
 
 
 def is_decodable(value) -> Column:
-    """TRUE when the payload is valid UTF-8 text holding one JSON object.
+    """TRUE when the payload is valid UTF-8 text holding one JSON object and nothing
+    else.
 
     Bare NaN inside an object is accepted (the decoder reads it).
     """
-    text = payload_text(value)
-    probe = F.from_json(text, "_corrupt string", {"columnNameOfCorruptRecord": "_corrupt"})
-    return F.coalesce(
-        F.is_valid_utf8(text) & probe.isNotNull() & probe["_corrupt"].isNull(), F.lit(False)
-    )
+    return F.coalesce(F.is_valid_utf8(payload_text(value)) & (F.size(_objects(value, "sensor_id variant")) == 1), F.lit(False))
 
 
 def encode_value(columns=READING_COLUMNS) -> Column:
@@ -96,9 +136,11 @@ def with_contract_violations(df: DataFrame, value: str = "value", name: str = "v
     columns instead of re-parsing the text.
     """
     text = payload_text(value)
-    staged = df.withColumn("_cv_text", text).withColumn("_cv_parsed", F.try_parse_json("_cv_text")).withColumn(
-        "_cv_keys", F.json_object_keys("_cv_text")
-    )
+    # Read as the content of an array, text after the object or a second one shows.
+    listed = F.try_parse_json(F.concat(F.lit("["), "_cv_text", F.lit("]")))
+    staged = df.withColumn("_cv_text", text).withColumn("_cv_listed", listed).withColumn(
+        "_cv_parsed", F.when(F.variant_get("_cv_listed", "$[1]", "variant").isNull(), F.variant_get("_cv_listed", "$[0]", "variant"))
+    ).withColumn("_cv_keys", F.json_object_keys("_cv_text"))
     staged = staged.withColumn(
         "_cv_types",
         F.struct(*[F.schema_of_variant(F.variant_get("_cv_parsed", f"$.{f}", "variant")).alias(f) for f in CONTRACT_TYPES]),
@@ -115,7 +157,7 @@ def with_contract_violations(df: DataFrame, value: str = "value", name: str = "v
         if kind == "string":
             ok_type = vtype == "STRING"
         else:
-            ok_type = vtype.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
+            ok_type = vtype.rlike(NUMBER)
         codes.append(F.when(~present, F.lit(f"required:{field}")))
         codes.append(F.when(present & ~ok_type, F.lit(f"type:{field}")))
         if field == "timestamp":
@@ -146,12 +188,5 @@ def with_contract_violations(df: DataFrame, value: str = "value", name: str = "v
 def wide_fields(value) -> list:
     """``battery_mv`` when the payload holds a JSON integer, ``fw`` when it
     holds a JSON string; otherwise NULL."""
-    text = payload_text(value)
-    parsed = F.try_parse_json(text)
-    fw_type = F.schema_of_variant(F.variant_get(parsed, "$.fw", "variant"))
-    loose = F.from_json(text, "fw string")
-    fw = F.when(parsed.isNotNull(), F.when(fw_type == "STRING", F.variant_get(parsed, "$.fw", "string"))).otherwise(
-        F.when(text.rlike(r'"fw"\s*:\s*"'), loose.fw)
-    )
-    battery = F.from_json(text, "battery_mv bigint").battery_mv
-    return [battery.alias("battery_mv"), fw.alias("fw")]
+    read = F.transform(_objects(value, "battery_mv bigint, fw variant"), lambda r: F.struct(r["battery_mv"].alias("battery_mv"), _string(r["fw"]).alias("fw")))
+    return [F.get(read, 0)["battery_mv"].alias("battery_mv"), F.get(read, 0)["fw"].alias("fw")]

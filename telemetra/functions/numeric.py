@@ -33,6 +33,8 @@ def finite(c) -> Column:
 # Values at least this large take the decimal path; smaller ones are summed
 # exactly as 64-bit integers of micro-units (their product stays below 2^53).
 FAST_LIMIT = 1e9
+# Values and sums from here on, infinite ones too, are averaged as doubles.
+EXACT_LIMIT = 10 ** 24
 
 
 def mean_parts(value, name: str, weight=None) -> list[Column]:
@@ -43,25 +45,28 @@ def mean_parts(value, name: str, weight=None) -> list[Column]:
     anywhere in the group makes the mean NaN.
 
     Two exact sums are kept: 64-bit integer micro-units (fast, NULL on
-    overflow) and a decimal sum used only when the integer one cannot be.
+    overflow) and a decimal sum used only when the integer one cannot be. A mean
+    that no decimal can hold, such as that of infinity, is taken as a double.
     """
     v = _col(value)
     fin = finite(v)
-    x = fin.cast(f"decimal(38,{INPUT_SCALE})")
+    x = F.when(F.abs(fin) < F.lit(float(EXACT_LIMIT)), fin).try_cast(f"decimal(38,{INPUT_SCALE})")
     small = F.when(F.abs(fin) < F.lit(FAST_LIMIT), F.round(fin * F.lit(10.0 ** INPUT_SCALE)).cast("long"))
     if weight is None:
-        num = F.sum(x)
+        num, plain = F.try_sum(x), F.avg(fin)
         fast = F.try_sum(small)
-        den = F.count(x)
+        den = F.count(fin)
     else:
         w = _col(weight).cast("long")
-        num = F.sum(x * w)
+        num, plain = F.try_sum(F.try_multiply(x, w)), F.sum(fin * w) / F.nullif(F.sum(F.when(fin.isNotNull(), w)), F.lit(0))
         fast = F.try_sum(F.try_multiply(small, w))
         den = F.sum(F.when(v.isNotNull() & ~F.isnan(v), w))
     return [
         num.alias(f"__{name}_num"),
         fast.alias(f"__{name}_fast"),
         F.bool_or(F.abs(fin) >= F.lit(FAST_LIMIT)).alias(f"__{name}_big"),
+        F.bool_or(F.abs(fin) >= F.lit(float(EXACT_LIMIT))).alias(f"__{name}_wide"),
+        plain.alias(f"__{name}_plain"),
         den.alias(f"__{name}_den"),
         F.bool_or(F.isnan(v)).alias(f"__{name}_nan"),
     ]
@@ -72,6 +77,7 @@ def mean_result(name: str, digits: int = 2) -> Column:
     unit = 10 ** (INPUT_SCALE - digits)
     num, den, nan = f"`__{name}_num`", f"`__{name}_den`", f"`__{name}_nan`"
     fast, big = f"`__{name}_fast`", f"`__{name}_big`"
+    wide, plain = f"`__{name}_wide`", f"`__{name}_plain`"
     units = f"cast({num} * {10 ** INPUT_SCALE} as decimal(38,0))"
     exact = (
         f"cast(cast(signum({units}) as bigint) * ((abs({units}) * 2 + {den} * {unit}) div ({den} * {2 * unit}))"
@@ -86,6 +92,7 @@ def mean_result(name: str, digits: int = 2) -> Column:
         f"CASE WHEN coalesce({nan}, false) THEN double('NaN') "
         f"WHEN {den} IS NULL OR {den} = 0 THEN CAST(NULL AS DOUBLE) "
         f"WHEN NOT coalesce({big}, false) AND try_add({twice}, {den} * {unit}) IS NOT NULL THEN {quick} "
+        f"WHEN coalesce({wide}, false) OR {num} IS NULL OR abs({num}) >= {EXACT_LIMIT} THEN round({plain}, {digits}) "
         f"ELSE {exact} END"
     ).alias(name)
 

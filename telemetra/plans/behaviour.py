@@ -7,6 +7,7 @@ operators, so the work of one sensor is spread over its hours of data.
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
@@ -119,13 +120,10 @@ def session_activity(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- smoothing
 
 ALPHA = 0.2
-# Rows per chunk of one sensor-hour; keeps DECAY ** -k finite in doubles.
+# Rows per chunk of one sensor-hour, fewer if decay ** -rows would leave the doubles.
 CHUNK_ROWS = 1000
-# Earlier usable chunks composed into a chunk's entering value. Each holds at
-# least one usable reading, so an older chunk weighs at most 0.8 ** 200
-# (about 4e-20) of its own offset: far below the last bit of a double, so the
-# value is the exact recurrence's to double precision.
-LOOKBACK_CHUNKS = 200
+# A part of the value that has decayed to this share is below the last bit of a double.
+NEGLIGIBLE = 1e-20
 
 
 def _hour_inputs(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -142,7 +140,8 @@ def _hour_inputs(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def ewma(clean: DataFrame, alpha: float = ALPHA, chunk_rows: int = CHUNK_ROWS, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
-    """Exponentially weighted temperature per sensor in time order.
+    """Exponentially weighted temperature per sensor in time order, for an ``alpha``
+    between 0 and 1, both excluded.
 
     The recurrence e = alpha * t + (1 - alpha) * e is affine, so work splits
     by sensor-hour (one-second buckets inside a heavy hour) and never gathers
@@ -151,8 +150,8 @@ def ewma(clean: DataFrame, alpha: float = ALPHA, chunk_rows: int = CHUNK_ROWS, h
     1. rows of a sensor-hour are cut into chunks of ``chunk_rows``; window sums
        smooth each chunk from zero;
     2. the chunk maps of an hour are composed in the JVM: the hour's map from
-       suffix counts, and each chunk's entering value from its preceding
-       usable chunks (``LOOKBACK_CHUNKS``);
+       suffix counts, and each chunk's entering value from the preceding
+       usable chunks whose part has not yet decayed to nothing;
     3. only the hour maps, one row per sensor-hour, are folded in order per
        sensor in pandas;
     4. every row is then valued from its chunk's entering value.
@@ -161,6 +160,9 @@ def ewma(clean: DataFrame, alpha: float = ALPHA, chunk_rows: int = CHUNK_ROWS, h
     sensor's first usable temperature.
     """
     decay = 1.0 - alpha
+    chunk_rows = max(1, min(chunk_rows, int(-600 / math.log(decay))))
+    # Every usable chunk has one usable reading or more.
+    lookback = math.ceil(math.log(NEGLIGIBLE) / math.log(decay))
     keys = ["sensor_id", "_bucket"]
     rows = with_time_bucket(
         clean.select("sensor_id", "timestamp", finite("temperature").alias("t")), KEY, "timestamp", heavy_rows
@@ -188,7 +190,7 @@ def ewma(clean: DataFrame, alpha: float = ALPHA, chunk_rows: int = CHUNK_ROWS, h
     chunks = chunks.withColumn("k_end", F.sum("n").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
     chunks = chunks.withColumn("k_start", F.col("k_end") - F.col("n"))
     chunks = chunks.withColumn(
-        "_before", F.collect_list(F.struct("b", "k_end")).over(in_hour.rowsBetween(-LOOKBACK_CHUNKS, -1))
+        "_before", F.collect_list(F.struct("b", "k_end")).over(in_hour.rowsBetween(-lookback, -1))
     ).withColumn(
         "inner_in",
         F.aggregate("_before", F.lit(0.0),

@@ -25,7 +25,7 @@ from telemetra.plans.quality import decode_letters
 from telemetra.plans.sqltext import utc_sql, valid_sql
 from telemetra.session import prepare, stage, work_dir
 from telemetra.sources.layers import Layer, clean_layer, metrics_layer
-from telemetra.sources.tables import read_table
+from telemetra.sources.tables import read_table, table_path
 from telemetra.streaming import cleanse as cleanse_stream
 from telemetra.streaming import ingest as ingest_stream
 
@@ -371,7 +371,7 @@ def write_hourly(df: DataFrame, path: str) -> DataFrame:
         F.dayofmonth("timestamp").alias("day"), F.hour("timestamp").alias("hour"),
     )
     (
-        parts.sortWithinPartitions("year", "month", "day", "hour")
+        parts.hint("rebalance", *map(F.col, ("year", "month", "day", "hour"))).sortWithinPartitions("year", "month", "day", "hour")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month", "day", "hour").parquet(path)
     )
@@ -395,7 +395,7 @@ def raw_to_columnar(spark: SparkSession, base: str) -> DataFrame:
     path = f"{work_dir(spark, 'columnar')}/raw"
     raw = read_table(spark, base, "sensor_raw").withColumn("event_date", F.to_date("timestamp"))
     (
-        raw.sortWithinPartitions("event_date").write.mode("overwrite")
+        raw.hint("rebalance", F.col("event_date")).sortWithinPartitions("event_date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
         .partitionBy("event_date").parquet(path)
     )
@@ -409,9 +409,10 @@ def raw_to_columnar(spark: SparkSession, base: str) -> DataFrame:
 WIDE_FIELDS = (("battery_mv", spec.T.LongType()), ("fw", spec.T.StringType()))
 
 
-def widen(spark: SparkSession, raw_path: str, messages: DataFrame) -> DataFrame:
-    """Appends decoded messages carrying the two new fields to a raw layer
-    folder without rewriting old files; old rows read NULL for them."""
+def widen(spark: SparkSession, raw_path: str, new_path: str, messages: DataFrame) -> DataFrame:
+    """Writes decoded messages carrying the two new fields to a folder of their own and
+    reads it with the raw layer's files, which stay as they are; old rows read NULL for
+    the new fields."""
     extra = messages.select(
         decode_reading("value").alias("_r"),
         F.current_timestamp().alias("_ingested_at"),
@@ -423,17 +424,16 @@ def widen(spark: SparkSession, raw_path: str, messages: DataFrame) -> DataFrame:
         *[F.col(f"_r.{c}").alias(c) for c in spec.READING_COLUMNS],
         "_ingested_at", "_kafka_offset", "_kafka_partition", "_kafka_topic", "battery_mv", "fw",
     )
-    extra.write.mode("append").parquet(raw_path)
+    extra.write.mode("append").parquet(new_path)
     wide = spec.struct(spec.READING_FIELDS + spec.RAW_AUDIT + WIDE_FIELDS)
-    return spark.read.schema(wide).parquet(raw_path)
+    return spark.read.schema(wide).parquet(raw_path, new_path)
 
 
 def widen_schema(spark: SparkSession, base: str) -> DataFrame:
     """The raw layer with battery and firmware fields added by appending new rows."""
     prepare(spark)
-    path = f"{work_dir(spark, 'widen')}/raw"
-    read_table(spark, base, "sensor_raw").write.mode("overwrite").parquet(path)
-    return widen(spark, path, read_table(spark, base, "sensor_messages"))
+    new = f"{work_dir(spark, 'widen')}/raw"
+    return widen(spark, table_path(base, "sensor_raw"), new, read_table(spark, base, "sensor_messages"))
 
 
 # ------------------------------------------------------------ SQL restatements

@@ -147,3 +147,38 @@ def test_exact_mean_large_values_take_the_decimal_path(spark):
     got = dict(df.groupBy("g").agg(*mean_parts("x", "m")).select("g", mean_result("m")).collect())
     assert got[1] == 2000000000000.5 and got[3] == 900000000.01
     assert got[2] == 0.0 and math.copysign(1.0, got[2]) == 1.0
+
+
+def test_decode_refuses_other_types(spark):
+    """Made-up payloads with fields of the wrong type or more than one object."""
+    rows = _decode(spark, [
+        GOOD.replace('"site-0"', "5").replace('"active"', "true").replace('"s1"', "false"),
+        GOOD.replace('"site-0"', '{"a":1}'),
+        GOOD.replace("2024-01-01T00:00:00.123456+00:00", "10:00"),
+        GOOD.replace('"2024-01-01T00:00:00.123456+00:00"', "1704067200.25"),
+        GOOD.replace("20.0", '"Infinity"'),
+        GOOD + " xyz", GOOD + GOOD, f"{GOOD},{GOOD}", GOOD.replace('"', "'"), f"[{GOOD}]",
+    ])
+    assert [rows[0][c] for c in ("location", "status", "sensor_id", "ph")] == [None, None, None, 7.0]
+    assert rows[1]["location"] is None and rows[1]["sensor_id"] == "s1"
+    assert rows[2]["timestamp"] is None
+    assert rows[3]["timestamp"] == datetime(2024, 1, 1, 0, 0, 0, 250000)
+    assert rows[4]["temperature"] is None
+    assert all(v is None for r in rows[5:] for v in r.values())
+
+
+def test_trailing_content_is_no_valid_payload(spark):
+    payloads = [GOOD, GOOD + " xyz", GOOD + GOOD, f"{GOOD},{GOOD}", GOOD.replace("+00:00", "+00:00\\n")]
+    df = spark.createDataFrame([(k, p.encode()) for k, p in enumerate(payloads)], "k int, value binary")
+    ok = df.select("k", is_decodable("value").alias("ok")).orderBy("k").collect()
+    assert [r.ok for r in ok] == [True, False, False, False, True]
+    found = with_contract_violations(df).orderBy("k").collect()
+    assert [r.violations for r in found] == [[], ["invalid_json"], ["invalid_json"], ["invalid_json"], ["format:timestamp"]]
+
+
+def test_means_of_any_size(spark):
+    inf = float("inf")
+    groups = [([1e31, 2.0], 5e30), ([1e40], 1e40), ([inf, 1.0], inf), ([9e23, 9e23], 9e23), ([2e9, None], 2e9), ([20.505, 20.505], 20.51), ([None], None)]
+    df = spark.createDataFrame([(k, v, 3) for k, (values, _) in enumerate(groups) for v in values], "k int, v double, w int")
+    got = df.groupBy("k").agg(*mean_parts("v", "m"), *mean_parts("v", "weighted", weight="w")).select("k", mean_result("m"), mean_result("weighted")).orderBy("k").collect()
+    assert [r.m for r in got] == [r.weighted for r in got] == [mean for _, mean in groups]

@@ -124,3 +124,15 @@ def _check_ewma(spark, rows, chunk_rows, heavy_rows=None):
                 assert got[(k, t)] is None
             else:
                 assert abs(got[(k, t)] - e) <= 1e-9 * max(1.0, abs(e))
+
+
+@pytest.mark.parametrize("alpha", [0.001, 0.6, 0.95])
+def test_ewma_of_other_weights(spark, alpha):
+    start = datetime(2026, 2, 3)
+    rows = [("s", start + timedelta(seconds=k), 20.0 + (k * 7 % 13)) for k in range(1500)]
+    out = ewma(spark.createDataFrame(rows, "sensor_id string, timestamp timestamp, temperature double"), alpha=alpha, chunk_rows=5 if alpha < 0.1 else 1000)
+    got = {r.timestamp: r.ewma for r in out.collect()}
+    value = None
+    for _, at, t in rows:
+        value = t if value is None else alpha * t + (1 - alpha) * value
+        assert got[at] == pytest.approx(value, rel=1e-9)
