@@ -21,8 +21,7 @@ RULES = (
     ("block", "com", "/de/"),
 )
 
-# The labelled addresses to mine are bounded; support is a share of them.
-TRAINING_ROWS = 50_000
+# Support is a share of the labelled addresses.
 MIN_SUPPORT, MIN_CONFIDENCE = 0.003, 0.6
 BAD = "label:bad"
 TOKEN = r"[a-z]{2,}"
@@ -57,16 +56,16 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(tagged("host", host, r"[^.]+"), tagged("path", path, TOKEN), tagged("query", query, TOKEN)))
 
 
-def mine_rules(labelled: DataFrame, rows: int = TRAINING_ROWS, support: float = MIN_SUPPORT, confidence: float = MIN_CONFIDENCE) -> list[list[str]]:
-    """Token combinations that mark bad addresses, from at most ``rows`` of ``labelled``
-    (tokens array<string>, bad boolean), picked by a hash.
+def mine_rules(labelled: DataFrame, support: float = MIN_SUPPORT, confidence: float = MIN_CONFIDENCE) -> list[list[str]]:
+    """Token combinations that mark bad addresses, from all rows of ``labelled`` (tokens
+    array<string>, bad boolean).
 
     Spark's FP-growth finds the combinations that at least ``support`` of the addresses
     have together with a bad label; those stay whose addresses are bad in at least
     ``confidence`` of the cases. A combination that contains another one adds nothing and
     goes. The support bounds their number, whatever the size of the table.
     """
-    known = labelled.where("tokens is not null and bad is not null").orderBy(F.xxhash64("tokens", "bad")).limit(rows)
+    known = labelled.where("tokens is not null and bad is not null")
     items = F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens"))
     known = stage(known.select(items.alias("items")), "addresses")
     if known.where(F.array_contains("items", BAD)).isEmpty():

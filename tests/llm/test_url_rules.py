@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from telemetra.llm.url_rules import judge_urls, labelled_urls, mine_rules
 
 CASES = [
@@ -43,3 +45,10 @@ def test_mining_finds_the_planted_combination(spark):
     assert mine_rules(labelled_urls(pages, labels)) == [["host:bb", "path:win"]]
     assert mine_rules(labelled_urls(pages, labels.where("quality = 1"))) == []
     assert mine_rules(labelled_urls(pages, labels.limit(0))) == []
+
+
+def test_mining_keeps_the_label_shares_of_a_large_table(spark):
+    """Repeated made-up addresses: a quarter is bad under each host, and all under one."""
+    rows = spark.range(200_000).select(F.concat(F.lit("host:h"), F.col("id") % 20).alias("host"), (F.col("id") / 20).cast("long").alias("k"))
+    labelled = rows.select(F.array("host").alias("tokens"), ((F.col("k") % 4 == 0) | (F.col("host") == "host:h7")).alias("bad"))
+    assert mine_rules(labelled) == [["host:h7"]]
