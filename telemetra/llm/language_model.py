@@ -8,147 +8,168 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm.words import slice_hashes, text_chunks, word_bounds
+from telemetra.llm.words import mix, slice_hashes, text_chunks, word_bounds
 from telemetra.session import stage
 from telemetra.sources.tables import table_path
 
-# A word is in the vocabulary if it makes more than one in WORDS of all words, and a
-# pair has its own probability from one in PAIRS on. So there are never more of them.
-WORDS, PAIRS = 50_000, 400_000
-START, RARE = 0, 1
+# What is counted: words, words as the context of the next one, and pairs of both. The
+# last two bits of a key tell which.
+WORD, CONTEXT, PAIR = (np.uint64(k) for k in range(3))
+KIND = np.uint64(3)
 # Weight of the single-word model beside the words seen after a context.
 PRIOR = 200.0
+# Text that one task counts or scores at a time, and keys in a stored row.
+BLOCK_BYTES = 8 << 20
+ROW_KEYS = 1 << 13
 
 
-def _words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Hashes of the words, A-Z as a-z, of runs of texts, with their row offsets."""
-    for start, stop, data, offsets in text_chunks(column):
-        begin, end, first = word_bounds(data, offsets)
-        yield start, stop, slice_hashes(data, begin, end, fold_case=True), first
+def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of words of each text, and for every word, A-Z as a-z, the keys of itself,
+    its context and the pair. The context of a first word is 0."""
+    begin, end, first = word_bounds(data, offsets)
+    words, counts = slice_hashes(data, begin, end, fold_case=True), np.diff(first)
+    before = np.zeros_like(words)
+    before[1:] = words[:-1]
+    before[first[:-1][counts > 0]] = 0
+    return counts, np.stack([words & ~KIND | WORD, before & ~KIND | CONTEXT, mix(mix(before) + words) & ~KIND | PAIR])
 
 
-@dataclass
-class Vocabulary:
-    """The frequent words, as sorted hashes. Numbers follow START and RARE."""
-
-    hashes: np.ndarray
-
-    @property
-    def size(self) -> int:
-        return len(self.hashes) + 2
-
-    def pairs(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Each word with the one before it, as previous * size + current."""
-        at = np.searchsorted(self.hashes, words)
-        found = np.append(self.hashes, np.uint64(0))[at] == words if len(self.hashes) else np.zeros(len(words), bool)
-        current = np.where(found, at + 2, RARE)
-        previous = np.empty_like(current)
-        previous[1:] = current[:-1]
-        previous[first[:-1][np.diff(first) > 0]] = START
-        return previous * self.size + current
-
-
-def _tally(frames: Iterator[pa.RecordBatch], read, good: bool) -> Iterator[pa.RecordBatch]:
-    """Distinct values of each batch with their counts, in all texts and in good ones."""
-    for batch in frames:
-        values, weights = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-        flags = np.asarray(batch.column("target")) if good else None
-        for start, stop, words, first in _words(batch.column("text")):
-            values.append(read(words, first))
-            weights.append(np.repeat(flags[start:stop], np.diff(first)) if good else np.zeros(len(words), bool))
-        kinds, place, counts = np.unique(np.concatenate(values), return_inverse=True, return_counts=True)
-        hits = np.bincount(place, np.concatenate(weights), len(kinds)).astype(np.int64)
-        yield pa.RecordBatch.from_pydict({"value": kinds, "background": counts.astype(np.int64), "target": hits})
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys with their counts."""
+    keys = np.sort(keys, axis=None)
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    at = np.flatnonzero(new)
+    return keys[at], np.diff(np.append(at, len(keys)))
 
 
-COUNTED = "value long, background long, target long"
+def _parts(keys: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
+    """Sorted keys by range, of which there are ``parts``."""
+    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    found, counts = _distinct(part)
+    for k, stop, n in zip(found.tolist(), np.cumsum(counts).tolist(), counts.tolist(), strict=True):
+        yield k, slice(stop - n, stop)
 
 
-def learn_vocabulary(docs: DataFrame, words: int = WORDS) -> Vocabulary:
-    """The words that make more than one in ``words`` of all words in ``docs`` (text)."""
-    read = lambda found, _: found.view(np.int64)
-    counts = docs.select("text").mapInArrow(lambda x: _tally(x, read, False), COUNTED).groupBy("value").agg(F.sum("background").alias("n"))
-    counts = stage(counts, "words")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return Vocabulary(np.sort(np.array([r.value for r in counts.where(F.col("n") * words > total).collect()], np.int64).view(np.uint64)))
+def _joined(column: pa.ChunkedArray, order: np.ndarray, kind: type) -> np.ndarray:
+    values = column.to_pylist()
+    return np.frombuffer(b"".join(values[k] for k in order), kind)
 
 
 @dataclass
 class ModelPair:
-    """Losses (negative log probabilities) of both models, target first."""
+    """Counts of all words, contexts and pairs in the target and in the background, as a
+    table of key ranges, with the numbers of words in both and of different words."""
 
-    vocabulary: Vocabulary
-    keys: np.ndarray  # sorted pairs with a probability of their own
-    of_pair: np.ndarray
-    of_context: np.ndarray  # of a pair without one: the context's part and the word's
-    of_word: np.ndarray
+    counts: DataFrame
+    parts: int
+    totals: tuple[int, int]
+    words: int
 
-    def losses(self, pairs: np.ndarray) -> np.ndarray:
-        context, word = np.divmod(pairs, self.vocabulary.size)
-        out = self.of_context[:, context] + self.of_word[:, word]
-        if len(self.keys):
-            at = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
-            out = np.where(self.keys[at] == pairs, self.of_pair[:, at], out)
-        return out
 
+def _blocks(docs: DataFrame) -> int:
+    """How many blocks the texts make."""
+    return 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
 
-def learn_models(docs: DataFrame, target: DataFrame, pairs: int = PAIRS) -> ModelPair:
+
+def learn_models(docs: DataFrame, target: DataFrame) -> ModelPair:
     """Two models of word pairs, one of the documents whose doc_id is in ``target``, one
     of all ``docs`` (doc_id, text).
 
-    Both share vocabulary, smoothing and the choice of pairs. Background counts are
-    brought to the target's total, so that the prior weighs the same in both. All
-    documents are counted; what is left out of the pairs is predicted from its words.
+    Every word and pair counts, however rare. Their table grows with the texts and stays
+    distributed by key range. Each block of texts adds one count per key, so that a
+    common word is no heavier than others.
     """
-    vocabulary = learn_vocabulary(docs)
+    parts = _blocks(docs)
     flagged = docs.select("doc_id", "text").join(target.select("doc_id", F.lit(True).alias("target")).distinct(), "doc_id", "left")
     flagged = flagged.select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    counts = flagged.mapInArrow(lambda x: _tally(x, vocabulary.pairs, True), COUNTED).groupBy("value").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
-    counts, size = stage(counts, "pairs"), vocabulary.size
-    total = counts.agg(F.sum("target"), F.sum("background")).first()
-    totals = np.array([max(x or 0, 1) for x in total], float)
-    frequent = F.col("background") * pairs > float(totals[1])
-
-    def table(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        got = rows.toPandas().sort_values("value")
-        return got["value"].to_numpy(np.int64), got[["target", "background"]].to_numpy(float).T * (totals[0] / totals)[:, None]
-
-    def by(value: str, rows: DataFrame = counts) -> np.ndarray:
-        out = np.zeros((2, size))
-        at, sums = table(rows.groupBy(F.expr(value).cast("long").alias("value")).agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
-        out[:, at] = sums
-        return out
-
-    of_word = (by(f"value % {size}") + 1) / (totals[0] + size)
-    contexts = by(f"value div {size}")
-    rest = contexts - by(f"value div {size}", counts.where(frequent))
-    keys, seen = table(counts.where(frequent).select("value", "target", "background"))
-    context, word = np.divmod(keys, size)
-    of_pair = (seen + PRIOR * of_word[:, word]) / (contexts[:, context] + PRIOR)
-    return ModelPair(vocabulary, keys, -np.log(of_pair), -np.log((rest + PRIOR) / (contexts + PRIOR)), -np.log(of_word))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flags = np.asarray(batch.column("target"))
+            for start, stop, data, offsets in text_chunks(batch.column("text"), BLOCK_BYTES):
+                counts, grams = _grams(data, offsets)
+                keys, background = _distinct(grams)
+                some, hits = _distinct(grams[:, np.repeat(flags[start:stop], counts)])
+                both = np.zeros((len(keys), 2), np.int64)
+                both[np.searchsorted(keys, some), 0], both[:, 1] = hits, background
+                rows = [(k, keys[at].tobytes(), both[at].tobytes()) for k, at in _parts(keys, parts)]
+                if rows:
+                    yield pa.RecordBatch.from_pydict(dict(zip(("part", "keys", "counts"), map(list, zip(*rows)), strict=True)))
+
+    def merge(rows: pa.Table) -> pa.Table:
+        every = np.arange(len(rows))
+        keys, both = _joined(rows["keys"], every, np.uint64), _joined(rows["counts"], every, np.int64).reshape(-1, 2)
+        order = np.argsort(keys)
+        keys, counts = _distinct(keys)
+        both = np.add.reduceat(both[order], np.cumsum(counts) - counts)
+        found = []
+        for k in range(0, len(keys), ROW_KEYS):
+            own, sums = keys[k : k + ROW_KEYS], both[k : k + ROW_KEYS]
+            words = own & KIND == WORD
+            found.append((rows["part"][0].as_py(), k, own.tobytes(), sums.tobytes(), int(words.sum()), *sums[words].sum(axis=0).tolist()))
+        return pa.table(dict(zip(("part", "place", "keys", "counts", "words", "target", "background"), map(list, zip(*found)), strict=True)))
+
+    tallies = flagged.mapInArrow(tally, "part long, keys binary, counts binary")
+    counts = stage(tallies.groupBy("part").applyInArrow(merge, "part long, place long, keys binary, counts binary, words long, target long, background long"), "counts")
+    words, *totals = (x or 0 for x in counts.agg(F.sum("words"), F.sum("target"), F.sum("background")).first())
+    return ModelPair(counts.select("part", "place", "keys", "counts"), parts, tuple(totals), words)
 
 
 def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text; others are ignored): n_words, the mean
-    loss of each model per word, and ``score``, background less target loss. Higher
-    scores are more like the target. Texts without words, null ones too, have 0
-    everywhere. Repeated rows get equal scores."""
+    loss (negative log probability) of each model per word, and ``score``, background
+    less target loss. Higher scores are more like the target. Texts without words, null
+    ones too, have 0 everywhere. Repeated rows get equal scores.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop, words, first in _words(batch.column("text")):
-                losses, counts = models.losses(models.vocabulary.pairs(words, first)), np.diff(first)
-                rows = np.repeat(np.arange(len(counts)), counts)
-                target, background = (np.bincount(rows, x, len(counts)) / np.maximum(counts, 1) for x in losses)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id")[start:stop], "n_words": counts.astype(np.int64),
-                    "target_loss": target, "background_loss": background, "score": background - target,
-                })
-
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, n_words long, target_loss double, background_loss double, score double")
+    Background counts are brought to the target's total, so that the prior weighs the
+    same in both models. Each block of documents asks once for each of its keys, and
+    the counts come back to it in the order of the keys.
+    """
+    parts = models.parts
+    totals = np.maximum(np.array(models.totals, float), 1)
+    scale, size = totals[0] / totals, models.words + 2  # with the start and an unseen word
+    block: Column = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_blocks(docs)))
+    docs = docs.selectExpr("cast(doc_id as long) doc_id", "text").withColumn("block", block)
+
+    def read(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        found = [_grams(data, offsets) for _, _, data, offsets in text_chunks(rows["text"], BLOCK_BYTES)]
+        return np.concatenate([np.zeros(0, np.int64), *(x[0] for x in found)]), np.concatenate([np.zeros((3, 0), np.uint64), *(x[1] for x in found)], axis=1)
+
+    def ask(rows: pa.Table) -> pa.Table:
+        keys = _distinct(read(rows)[1])[0]
+        found = [(k, keys[at].tobytes()) for k, at in _parts(keys, parts)]
+        return pa.table({
+            "block": pa.array([rows["block"][0].as_py()] * len(found), pa.int64()),
+            "part": pa.array([x[0] for x in found], pa.int64()), "keys": pa.array([x[1] for x in found], pa.binary()),
+        })
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        order = np.argsort(known["place"].to_numpy())
+        keys = np.append(_joined(known["keys"], order, np.uint64), np.uint64(0xFFFFFFFFFFFFFFFF))
+        both = np.append(_joined(known["counts"], order, np.int64).reshape(-1, 2), [[0, 0]], axis=0)
+        found = []
+        for row in asked["keys"]:
+            wanted = np.frombuffer(row.as_py(), np.uint64)
+            at = np.searchsorted(keys, wanted)
+            found.append(np.where((keys[at] == wanted)[:, None], both[at], 0).tobytes())
+        return pa.table({"block": asked["block"], "part": asked["part"], "counts": pa.array(found, pa.binary())})
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        counts, grams = read(rows)
+        both = _joined(answers["counts"], np.argsort(answers["part"].to_numpy()), np.int64).reshape(-1, 2) * scale
+        word, context, pair = (both[np.searchsorted(_distinct(grams)[0], x)] for x in grams)
+        losses = np.log(context + PRIOR) - np.log(pair + PRIOR * (word + 1) / (totals[0] + size))
+        owner = np.repeat(np.arange(len(counts)), counts)
+        target, background = (np.bincount(owner, x, len(counts)) / np.maximum(counts, 1) for x in losses.T)
+        return pa.table({"doc_id": rows["doc_id"], "n_words": counts.astype(np.int64), "target_loss": target, "background_loss": background, "score": background - target})
+
+    asked = docs.groupBy("block").applyInArrow(ask, "block long, part long, keys binary")
+    answers = asked.groupBy("part").cogroup(models.counts.groupBy("part")).applyInArrow(answer, "block long, part long, counts binary")
+    return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, "doc_id long, n_words long, target_loss double, background_loss double, score double")
 
 
 def quality_by_language_model(spark: SparkSession, base: str) -> DataFrame:

@@ -45,6 +45,16 @@ def test_losses_equal_plain_counting(spark):
     assert min(got[i].score for i in range(40)) > max(got[i].score for i in range(100, 140))
 
 
+def test_rare_words_and_pairs_count(spark):
+    """Beside a large made-up source of one word, a small one is scored on its own pairs."""
+    good, bad = ["red fox runs home"] * 3, ["home runs fox red"] * 3 + ["the " * 150_000] * 3
+    docs = spark.createDataFrame([*enumerate(good), *enumerate(bad, 100)], "doc_id long, text string")
+    got = {r.doc_id: r for r in score_documents(docs, learn_models(docs, docs.where("doc_id < 100"))).collect()}
+    for i, text in ((0, good[0]), (100, bad[0])):
+        assert [got[i].target_loss, got[i].background_loss] == pytest.approx(plain_losses(good + bad, good, text))
+    assert got[0].score > got[100].score
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, " \n"), (None, "a b"), (4, "a b"), (4, "a b"), (5, "é " * 30000)], "doc_id long, text string")
     got = score_documents(docs, learn_models(docs, docs.where("doc_id = 4"))).collect()
