@@ -15,9 +15,19 @@ MIN_ASSIGNED = 6
 
 WINDOW = 20
 # Strings worth measuring, with the bits per character that a secret's best window reaches.
-HEX_CLASS, HEX_BITS = r"^[0-9A-Fa-f]+$", 3.0
+# All but one in thirty or fewer random strings of 20 characters of a class reach its limit.
+CLASS_BITS = (
+    (r"^[0-9A-Fa-f]+$", 3.0),
+    (r"^([a-z]+|[A-Z]+)$", 3.28),
+    (r"^([a-z0-9]+|[A-Z0-9]+)$", 3.4),
+    (r"^[A-Za-z]+$", 3.62),
+    (r"^[A-Za-z0-9]+$", 3.68),
+)
+# With signs, which paths and addresses have too.
 OTHER_BITS = 3.9
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
+# Long words reach the limits of letters, but have more vowels than random letters.
+LETTERS, VOWELS, VOWEL_PERCENT = r"^[A-Za-z]+$", r"[AEIOUaeiou]", 30
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
 # Harmless strings that look random: UUIDs, paths and names in several parts, placeholders.
 ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[a-z]*([/_=-]+[a-z]*|[/_=-]+[0-9]+)+$|example|placeholder|x{6}"
 
@@ -85,7 +95,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     ``known`` holds matches of the formats assign, access and hex, which may overlap.
     ``entropy`` adds strings of letters, digits and signs whose best window is random
-    enough for its characters, unless they touch a known one or are on the allow-list.
+    enough for its characters, unless they touch a known one, are on the allow-list or
+    have as many vowels as words.
     A null text is empty. Rows are independent, so repeated ones get equal results.
     """
     text = F.coalesce("text", F.lit(""))
@@ -93,8 +104,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     known = F.concat(_tagged(assign, 0, "assign"), _tagged(_found(text, ACCESS), 1, "access"), _tagged(_found(text, HEX), 2, "hex"))
     rows = docs.select(*(F.col(f"`{c}`") for c in docs.columns), F.struct(known.alias("known"), _found(text, CANDIDATE).alias("entropy")).alias("secrets"))
     apart = lambda s: ~F.exists(F.col("secrets.known"), lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    bits = lambda s: F.when(F.regexp_like(s["value"], F.lit(HEX_CLASS)), F.lit(HEX_BITS)).otherwise(F.lit(OTHER_BITS))
-    random = F.filter("secrets.entropy", lambda s: apart(s) & ~F.regexp_like(s["value"], F.lit(ALLOWED)) & (best_window_entropy(s["value"]) >= bits(s)))
+    bits = lambda s: F.coalesce(*(F.when(F.regexp_like(s["value"], F.lit(x)), F.lit(least)) for x, least in CLASS_BITS), F.lit(OTHER_BITS))
+    word = lambda s: F.regexp_like(s["value"], F.lit(LETTERS)) & (100 * F.regexp_count(s["value"], F.lit(VOWELS)) > VOWEL_PERCENT * F.length(s["value"]))
+    random = F.filter("secrets.entropy", lambda s: apart(s) & ~F.regexp_like(s["value"], F.lit(ALLOWED)) & ~word(s) & (best_window_entropy(s["value"]) >= bits(s)))
     secrets = F.struct(F.col("secrets.known").alias("known"), _tagged(random, 3, "entropy").alias("entropy"))
     return rows.select(*(F.col(f"`{c}`") for c in docs.columns), secrets.alias("secrets"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import string
 from collections import Counter
 
 from telemetra.llm.secrets import best_window_entropy, find_secrets
@@ -53,3 +54,15 @@ def test_window_entropy(spark):
 
     for value, got in spark.createDataFrame([(v,) for v in values], "v string").select("v", best_window_entropy("v")).collect():
         assert math.isclose(got, max([0, *(entropy(value[i : i + 20]) for i in range(len(value) - 19))]), abs_tol=1e-9)
+
+
+def test_random_keys_of_each_class_are_found(spark):
+    """Random made-up keys without a telling name before them, and long words."""
+    rng = random.Random(4)
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    classes = {"hex": "0123456789abcdef", "lower": lower + digits, "upper": upper + digits, "base32": upper + "234567", "letters": lower, "mixed letters": lower + upper, "mixed": lower + upper + digits}
+    rows = [(name, "use " + "".join(rng.choices(chars, k=size)) + " here") for name, chars in classes.items() for size in (20, 32) for _ in range(300)]
+    rows += [("words", x) for x in ("internationalization of counterrevolutionaries", "Geschwindigkeitsbegrenzungen", "getElementsByAttributeName")]
+    found = Counter(r.name for r in find_secrets(spark.createDataFrame(rows, "name string, text string")).collect() if r.secrets.known or r.secrets.entropy)
+    assert {name: found[name] >= 0.9 * 600 for name in classes} == dict.fromkeys(classes, True), found
+    assert not found["words"]
