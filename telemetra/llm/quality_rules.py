@@ -19,13 +19,17 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-GROUP = ["lang", "source"]
+# Texts are judged among those of their language and source (level 0), else of their
+# language (1, source is null), else among all (2, both are null).
+OWN, GROUP = ["lang", "source"], ["level", "lang", "source"]
 FEATURES = ("word_length", "symbols", "repeats")
 # Spread that any group is granted per feature, so that one constant value is no rule.
 LEAST_SPREAD = (0.06, 0.08, 0.08)
 # Quantiles of the chi-squared distribution with three degrees of freedom.
 CHI2_HALF, CHI2_CUT = 2.366, 25.9
 MIN_GROUP = 30
+# Half of fewer texts doesn't span the features.
+MIN_TEXTS = 8
 MAX_STEPS = 8
 
 
@@ -86,8 +90,24 @@ def _distance(center: list[Column], cov: dict[tuple[int, int], Column]) -> Colum
     return reduce(add, (x * x for x in solved))
 
 
-def _same_group(a: str, b: str) -> Column:
-    return reduce(lambda x, y: x & y, (F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in GROUP))
+def _same_group(a: str, b: str, columns: list[str] = GROUP) -> Column:
+    return reduce(lambda x, y: x & y, (F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in columns))
+
+
+def _at_level(level: Column) -> Column:
+    return F.struct(level.alias("level"), F.when(level < 2, F.col("lang")).alias("lang"), F.when(level < 1, F.col("source")).alias("source"))
+
+
+def _groups(usable: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each language and source (lang, source) the ``group`` that its texts are judged
+    in, the narrowest of at least 30 texts, and all such groups that they are part of."""
+    sizes = stage(usable.groupBy(*OWN).agg(F.count("*").alias("n")), "sizes")
+    wider = sizes.groupBy("lang").agg(F.sum("n").alias("of_lang"))
+    level = F.when(F.col("n") >= MIN_GROUP, 0).when(F.col("of_lang") >= MIN_GROUP, 1).otherwise(2)
+    judged = sizes.alias("r").join(wider.alias("e"), _same_group("r", "e", ["lang"])).select("r.*", level.alias("level"))
+    judged = stage(judged.select(*OWN, _at_level(F.col("level")).alias("group")), "groups")
+    parts = judged.select(*OWN, F.explode(F.array(*(_at_level(F.lit(k)) for k in range(3)))).alias("group"))
+    return judged, stage(parts.join(judged.select("group").distinct(), "group", "left_semi"), "parts")
 
 
 def _measured(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -102,9 +122,9 @@ def _half_way(measured: DataFrame) -> DataFrame:
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimate of each language and source.
+    """Minimum-covariance-determinant estimate of each group.
 
-    ``rows`` has lang, source and the features. From the medians and the spread of
+    ``rows`` has level, lang, source and the features. From the medians and the spread of
     the middle half on, each step takes the mean and covariance of the half of the
     rows that lie closest to the last estimate, which never raises the determinant.
     It ends when the summed log determinants stand still. The result also has each
@@ -135,20 +155,23 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     Texts of under ten words and those with over 20 % of their words in repeated runs
     fail. Of the rest, those far from their language and source in word length,
-    symbols and repetition are not kept either. Groups of under 30 texts are too small
-    to tell outliers and keep theirs. Null languages and sources are groups too.
-    The table is read three times.
+    symbols and repetition are not kept either. Where these are under 30 texts, they are
+    judged among all texts of their language, or among all texts if that has under 30
+    too. Null languages and sources are groups too. The table is read four times.
     """
     failed = (F.col("stats.n_words") < MIN_WORDS) | (100 * F.col("stats.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("stats.n_words"))
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), failed.alias("failed"), *GROUP, "stats")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), failed.alias("failed"), *OWN, "stats")
+    judged, parts = _groups(rows.where(~F.col("failed")))
+    place = lambda rows, groups, how: rows.alias("r").join(groups.alias("e"), _same_group("r", "e", OWN), how).select(*(f"r.{c}" for c in rows.columns if c not in OWN), "e.group.*")
+    known = place(rows.where(~F.col("failed")).select(*OWN, "stats"), parts, "inner")
     length = F.percentile_approx(F.col("stats.word_chars") / F.col("stats.n_words"), 0.5, F.lit(1000))
-    usual = stage(rows.where(~F.col("failed")).groupBy(*GROUP).agg(length.alias("usual")), "lengths")
-    rows = rows.alias("r").join(usual.alias("e"), _same_group("r", "e"), "left").select("r.*", "usual").select("row", "failed", *GROUP, *_vector())
-    estimates = robust_estimates(stage(rows.where(~F.col("failed")).drop("row", "failed"), "vectors"))
+    usual = stage(known.groupBy(*GROUP).agg(length.alias("usual")), "lengths")
+    vectors = lambda rows: rows.alias("r").join(usual.alias("e"), _same_group("r", "e"), "left").select("r.*", "usual").select(*(c for c in rows.columns if c != "stats"), *_vector())
+    estimates = robust_estimates(stage(vectors(known), "vectors"))
     scale = estimates.select(*GROUP, "half", "rows")
-    measured = _measured(rows, estimates).alias("r").join(scale.alias("e"), _same_group("r", "e"), "left")
+    measured = _measured(vectors(place(rows, judged, "left")), estimates).alias("r").join(scale.alias("e"), _same_group("r", "e"), "left")
     cut = CHI2_CUT * F.greatest(F.col("half") / CHI2_HALF, F.lit(1.0))
-    usual = F.coalesce((F.col("e.rows") < MIN_GROUP) | (F.col("distance") <= cut), F.lit(True))
+    usual = F.coalesce((F.col("e.rows") < MIN_TEXTS) | (F.col("distance") <= cut), F.lit(True))
     quality = F.struct(F.col("r.failed").alias("base_failed"), (~F.col("r.failed") & usual).alias("kept"))
     return measured.select(*(F.col(f"r.row.`{c}`") for c in docs.columns), quality.alias("quality"))
 

@@ -41,3 +41,18 @@ def test_outliers(spark):
     assert not any(kept[k] for k in kept if k >= 1000)
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert judge_quality(text_statistics(empty)).collect() == []
+
+
+def test_small_sources_and_languages_are_judged_too(spark):
+    """Made-up texts: 400 of one source, and junk in small ones and in a small language."""
+    rng = random.Random(9)
+    usual = lambda: " ".join("abcdefghij"[: rng.randint(2, 9)] + str(rng.randint(0, 10**4)) for _ in range(rng.randint(12, 300)))
+    junk = lambda: " ".join(w + "###" for w in usual().split())
+    rows = [(k, usual(), "en", "big") for k in range(400)]
+    rows += [(1000 + k, usual(), lang, f"small{k % 3}") for k, lang in enumerate(["en", "xx", None] * 6)]
+    rows += [(2000 + k, junk(), lang, f"small{k % 3}") for k, lang in enumerate(["en", "xx", None])]
+    got = judge_quality(text_statistics(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))).collect()
+    kept = {r.doc_id: r.quality.kept for r in got}
+    assert len(got) == len(rows)
+    assert sum(kept[k] for k in kept if k < 2000) >= 416
+    assert not any(kept[k] for k in kept if k >= 2000)
