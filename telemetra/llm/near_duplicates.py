@@ -18,8 +18,9 @@ from telemetra.session import stage
 from telemetra.sources.tables import table_path
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 21, 6
 REGISTERS = 128
+# The chance with which the bands may miss a pair that is just similar enough.
+MISSED = 1e-4
 PARITY_WORDS = 4
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -92,21 +93,28 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, 128-bit fingerprint and band keys of each document's shingle set."""
+def banding(percent: int) -> tuple[int, int]:
+    """Bands and rows a band: as many rows as miss few enough pairs at ``percent`` %."""
+    fits = [r for r in range(1, REGISTERS + 1) if (1 - (percent / 100) ** r) ** (REGISTERS // r) <= MISSED]
+    rows = max(fits, default=1)
+    return REGISTERS // rows, rows
+
+
+def _describe(batches: Iterator[pa.RecordBatch], count: int, rows: int) -> Iterator[pa.RecordBatch]:
+    """Size, 128-bit fingerprint and ``count`` band keys of each document's shingle set."""
     for batch in batches:
         for start, stop, data, offsets in text_chunks(batch.column("text")):
             values, bounds = shingles(data, offsets)
             ranks = super_minhash(values, bounds)
-            bands = np.zeros((len(ranks), BANDS), np.uint64)
-            for k in range(ROWS):
-                bands = mix(bands + ranks[:, k : BANDS * ROWS : ROWS])
+            bands = np.zeros((len(ranks), count), np.uint64)
+            for k in range(rows):
+                bands = mix(bands + ranks[:, k : count * rows : rows])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id")[start:stop],
                 "n_shingles": np.diff(bounds),
                 "set_a": _sums(mix(values), bounds).view(np.int64),
                 "set_b": _sums(mix(values ^ np.uint64(0x5555555555555555)), bounds).view(np.int64),
-                "bands": _lists(bands.ravel(), np.arange(len(bands) + 1) * BANDS),
+                "bands": _lists(bands.ravel(), np.arange(len(bands) + 1) * count),
             })
 
 
@@ -188,14 +196,15 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     compared with one pivot, chosen anew in each round, and then only with those
     that the links found so far do not already reach, so a large group of near
     copies costs about one comparison per member. Every link is confirmed on the
-    full sets. The bands miss a pair at exactly 85 % with a chance of 5 in 100,000.
+    full sets. The bands miss a pair at exactly 80 or 85 % with a chance of 5 in 100,000.
 
     Null and empty texts have no shingles and link with nothing. Rows that share a
     doc_id are one document with several texts. Rows without a doc_id are kept,
     link with nothing and have no component.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    found = stage(docs.mapInArrow(_describe, DESCRIBED), "signatures")
+    bands, rows = banding(percent)
+    found = stage(docs.mapInArrow(lambda x: _describe(x, bands, rows), DESCRIBED), "signatures")
     usable = found.where("doc_id is not null and n_shingles > 0")
     key = ["set_a", "set_b"]
     classes = stage(usable.groupBy(*key).agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"), F.first("bands").alias("bands")), "classes")
