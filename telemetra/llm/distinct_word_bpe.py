@@ -1,9 +1,9 @@
 """Byte-level BPE that encodes every distinct word of a corpus once.
 
-Texts are split into pre-tokens and kept as blocks: the block's distinct words, and
-for each position in its texts the number of the word there. The words of all blocks
-are shuffled by hash, so that equal words meet and are encoded once. Their ids go back
-to the blocks that asked, where the positions turn them into texts again.
+Texts are split into pre-tokens and make up blocks: the block's distinct words, and for
+each position in its texts the number of the word there. The words of all blocks are
+shuffled by hash, so that equal words meet and are encoded once. Their ids go back to
+the blocks that asked, where the positions turn them into texts again.
 
 Only a block's distinct words travel there and back. A word is asked for once a block,
 however often it occurs, so no word makes a task large.
@@ -17,6 +17,7 @@ import os
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -139,134 +140,154 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return out
 
 
-def pack(**columns: pa.Array) -> bytes:
-    """Columns of equal length as one compressed value."""
-    batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
+def pack(**arrays: np.ndarray) -> bytes:
+    """Arrays of any lengths as one compressed value."""
+    batch = pa.record_batch({k: pa.array([x]) for k, x in arrays.items()})
+    sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
-def unpack(value: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(value).read_next_batch()
+def unpack(value: bytes) -> dict[str, np.ndarray]:
+    batch = pa.ipc.open_stream(value).read_next_batch()
+    return {k: x.values.to_numpy() for k, x in zip(batch.schema.names, batch.columns, strict=True)}
 
 
-def _block(doc_ids: pa.Array, data: np.ndarray, texts: np.ndarray) -> dict:
-    """The distinct words of some texts, the most frequent first, and where they stand."""
-    cuts, starts, k = [0], [], 0
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def _slices(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    """Byte strings that lie one after the other in ``data``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
+
+
+def _gather(values: np.ndarray, offsets: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slices of ``values`` with the numbers ``at``, joined, and the offset of each."""
+    counts = offsets[at + 1] - offsets[at]
+    total = _offsets(counts)
+    return values[np.arange(total[-1]) + np.repeat(offsets[at] - total[:-1], counts)], total
+
+
+def _numbered_words(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Starts of the words in some texts, the distinct words, the most frequent first,
+    and the number of the word at each start."""
+    starts, k = [], 0
     while k < len(texts) - 1:  # by pieces, for the memory of the arrays behind the split
         stop = max(k + 1, int(np.searchsorted(texts, texts[k] + PIECE_BYTES, "right")) - 1)
         starts.append(texts[k] + split_points(data[texts[k] : texts[stop]], texts[k : stop + 1] - texts[k]))
         k = stop
     starts = np.concatenate([*starts, texts[-1:]])
-    found = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
+    found = _slices(starts, data).dictionary_encode()
     at = found.indices.to_numpy()
     order = np.argsort(-np.bincount(at, minlength=len(found.dictionary)), kind="stable")
-    place = np.empty(len(order), np.uint32)
-    place[order] = np.arange(len(order))
-    at = place[at]
-    return {
-        "texts": pack(doc_id=doc_ids, n_words=pa.array(np.diff(np.searchsorted(starts, texts)))),
-        # Low and high parts of the numbers apart, as they compress better.
-        "positions": pack(low=pa.array(at.astype(np.uint8)), high=pa.array(at >> 8)),
-        "words": pack(word=found.dictionary.take(pa.array(order))),
-        "n_words": len(order),
-    }
-
-
-def split_into_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of ``docs`` (doc_id, text), written once so that all later steps see the
-    same ones: block, texts, positions, words, n_words."""
+    number = np.empty(len(order), np.uint32)
+    number[order] = np.arange(len(order))
+    return starts, found.dictionary.take(pa.array(order)), number[at]
+
+
+def split_into_blocks(docs: DataFrame, positions: bool) -> DataFrame:
+    """Blocks of the texts of ``docs``, named after their content: their distinct words
+    (block, n_words, words), or with ``positions`` their texts as numbers of these words
+    (block, doc_id, positions)."""
+
+    def block(ids: list[pa.Array], texts: list[pa.Array], number: int) -> pa.RecordBatch:
+        _, offsets, data = pa.concat_arrays(texts).buffers()
+        data, offsets = np.frombuffer(data or b"", np.uint8), np.frombuffer(offsets, np.int64)[: 1 + sum(map(len, texts))]
+        place = b"%d %d" % (TaskContext.get().partitionId(), number)
+        name = int.from_bytes(hashlib.blake2b(data, digest_size=8, key=place).digest(), "little", signed=True)
+        starts, words, at = _numbered_words(data, offsets)
+        if positions:
+            # Low and high parts of the numbers apart, as they compress better.
+            packed = pack(low=at.astype(np.uint8), high=at >> 8, n_words=np.diff(np.searchsorted(starts, offsets)))
+            doc_ids = pa.array([pa.concat_arrays(ids).to_pylist()], pa.list_(pa.int64()))
+            return pa.record_batch({"block": [name], "doc_id": doc_ids, "positions": pa.array([packed], pa.binary())})
+        ends = np.frombuffer(words.buffers()[1], np.int64)[: len(words) + 1]
+        packed = pack(size=np.diff(ends).astype(np.uint32), data=np.frombuffer(words.buffers()[2] or b"", np.uint8))
+        return pa.record_batch({"block": [name], "n_words": [len(words)], "words": pa.array([packed], pa.binary())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
-
-        def block() -> pa.RecordBatch:
-            column = pa.concat_arrays(texts)
-            _, offsets, data = column.buffers()
-            row = _block(pa.concat_arrays(ids), np.frombuffer(data or b"", np.uint8), np.frombuffer(offsets, np.int64)[: len(column) + 1])
-            return pa.RecordBatch.from_pylist([{"block": number} | row], schema)
-
+        number, ids, texts, size = 0, [], [], 0
         for batch in batches:
             for start, stop, data, _ in text_chunks(batch.column("text"), BLOCK_BYTES):
                 if size and size + len(data) > BLOCK_BYTES:
-                    yield block()
+                    yield block(ids, texts, number)
                     number, ids, texts, size = number + 1, [], [], 0
                 ids.append(batch.column("doc_id")[start:stop])
                 texts.append(batch.column("text")[start:stop].cast(pa.large_string()).fill_null(""))
                 size += len(data)
         if ids:
-            yield block()
+            yield block(ids, texts, number)
 
-    schema = pa.schema({"block": pa.int64(), "texts": pa.binary(), "positions": pa.binary(), "words": pa.binary(), "n_words": pa.int64()})
-    return stage(docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "block long, texts binary, positions binary, words binary, n_words long"), "word-blocks")
+    columns = "block long, doc_id array<long>, positions binary" if positions else "block long, n_words long, words binary"
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, columns)
 
 
 def encode_words(blocks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Ids of each block's words: block, and packed word numbers with their ids. Every
-    word is encoded in the one task that its hash names."""
+    """Ids of each block's words (block, ids), in several rows. Every word is encoded in
+    the one task that its hash names."""
+    blocks = stage(blocks, "block-words")
     tasks = 1 + (blocks.agg(F.sum("n_words")).first()[0] or 0) // WORDS_PER_TASK
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, words in zip(batch.column("block").to_pylist(), batch.column("words").to_pylist(), strict=True):
-                words = unpack(words).column("word")
-                _, offsets, data = words.buffers()
-                offsets = np.frombuffer(offsets, np.int64)[: len(words) + 1]
-                to = slice_hashes(np.frombuffer(data or b"", np.uint8), offsets[:-1], offsets[1:], fold_case=False) % np.uint64(tasks)
+                words = unpack(words)
+                ends = _offsets(words["size"])
+                to = slice_hashes(words["data"], ends[:-1], ends[1:], fold_case=False) % np.uint64(tasks)
                 order = np.argsort(to, kind="stable")
                 for numbers in np.split(order, 1 + np.flatnonzero(np.diff(to[order]))) if len(order) else []:
-                    part = pack(number=pa.array(numbers.astype(np.uint32)), word=words.take(pa.array(numbers)))
-                    yield pa.RecordBatch.from_pydict({"task": [int(to[numbers[0]])], "block": [block], "words": pa.array([part], pa.binary())})
+                    part = pack(step=np.diff(numbers, prepend=0).astype(np.uint32), size=words["size"][numbers], data=_gather(words["data"], ends, numbers)[0])
+                    yield pa.record_batch({"task": [int(to[numbers[0]])], "block": [block], "words": pa.array([part], pa.binary())})
 
     def encode(table: pa.Table) -> pa.Table:
         asked = [unpack(x) for x in table.column("words").to_pylist()]
-        found = pa.concat_arrays([x.column("word") for x in asked]).dictionary_encode()
-        ids = pa.array([encode_word(x, ranks) for x in found.dictionary.to_pylist()], pa.list_(pa.int32()))
-        sizes, out = np.cumsum([0, *map(len, asked)]), []
+        found = pa.concat_arrays([_slices(_offsets(x["size"]), x["data"]) for x in asked]).dictionary_encode()
+        ids = [encode_word(x, ranks) for x in found.dictionary.to_pylist()]
+        values, ends = np.fromiter(chain.from_iterable(ids), np.int32), _offsets([*map(len, ids)])
+        at, sizes, out = found.indices.to_numpy(), _offsets([len(x["size"]) for x in asked]), []
         for x, start, stop in zip(asked, sizes[:-1], sizes[1:], strict=True):
-            out.append(pack(number=x.column("number"), ids=ids.take(found.indices[start:stop])))
+            own, total = _gather(values, ends, at[start:stop])
+            out.append(pack(step=x["step"], size=np.diff(total).astype(np.uint32), low=own.astype(np.uint8), high=own >> 8))
         return pa.table({"block": table.column("block"), "ids": pa.array(out, pa.binary())})
 
     asked = blocks.select("block", "words").mapInArrow(ask, "task long, block long, words binary")
     return asked.groupBy("task").applyInArrow(encode, "block long, ids binary")
 
 
-def _gather(values: np.ndarray, offsets: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slices of ``values`` with the numbers ``at``, joined, and the offset of each."""
-    counts = offsets[at + 1] - offsets[at]
-    total = np.concatenate([[0], np.cumsum(counts)])
-    return values[np.arange(total[-1]) + np.repeat(offsets[at] - total[:-1], counts)], total
-
-
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """One row per row of ``docs``: doc_id long and ids array<int> of its whole text.
 
     A null or empty text has no ids. Rows may share a doc_id, which may be null; each is
     encoded by itself. Other columns are ignored, and an empty table gives an empty one.
+    The texts are read twice. If the second reading doesn't give the blocks of the first,
+    as may happen with random rows or files that change, the job fails.
     """
 
     def place(block: pa.Table, words: pa.Table) -> pa.Table:
-        texts = unpack(block.column("texts")[0].as_py())
+        if not len(block):
+            raise RuntimeError("The texts changed between two readings: store them first")
         where = unpack(block.column("positions")[0].as_py())
         parts = [unpack(x) for x in words.column("ids").to_pylist()]
-        numbers = np.concatenate([x.column("number").to_numpy() for x in parts] or [np.zeros(0, np.uint32)])
-        ids = pa.concat_arrays([x.column("ids") for x in parts]).take(pa.array(np.argsort(numbers))) if parts else pa.array([], pa.list_(pa.int32()))
-        at = where.column("high").to_numpy().astype(np.int64) << 8 | where.column("low").to_numpy()
-        ends = np.concatenate([[0], np.cumsum(texts.column("n_words").to_numpy())])
-        values, offsets, out = ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64), []
-        first = 0
-        while first < len(texts):  # by pieces, for the memory of the arrays behind them
+        at = where["high"].astype(np.int64) << 8 | where["low"]
+        if len(at) and not parts:
+            raise RuntimeError("The texts changed between two readings: store them first")
+        join = lambda arrays, kind: np.concatenate([np.zeros(0, kind), *arrays])
+        numbers = join([np.cumsum(x["step"], dtype=np.int64) for x in parts], np.int64)
+        values = join([x["high"] << 8 | x["low"] for x in parts], np.int32)
+        values, offsets = _gather(values, _offsets(join([x["size"] for x in parts], np.int64)), np.argsort(numbers))
+        ends, doc_ids, out, first = _offsets(where["n_words"]), block.column("doc_id").combine_chunks().flatten(), [], 0
+        while first < len(doc_ids):  # by pieces, for the memory of the arrays behind them
             stop = max(first + 1, int(np.searchsorted(ends, ends[first] + PIECE_BYTES, "right")) - 1)
             flat, total = _gather(values, offsets, at[ends[first] : ends[stop]])
             lists = pa.ListArray.from_arrays(pa.array(total[ends[first : stop + 1] - ends[first]].astype(np.int32)), pa.array(flat))
-            out.append(pa.table({"doc_id": texts.column("doc_id")[first:stop], "ids": lists}))
+            out.append(pa.table({"doc_id": doc_ids[first:stop], "ids": lists}))
             first = stop
         return pa.concat_tables(out)
 
-    blocks = split_into_blocks(docs)
-    words = encode_words(blocks, ranks)
-    return blocks.select("block", "texts", "positions").groupBy("block").cogroup(words.groupBy("block")).applyInArrow(place, "doc_id long, ids array<int>")
+    words = encode_words(split_into_blocks(docs, positions=False), ranks)
+    return split_into_blocks(docs, positions=True).groupBy("block").cogroup(words.groupBy("block")).applyInArrow(place, "doc_id long, ids array<int>")
 
 
 # ------------------------------------------------------------------- decoding
