@@ -31,10 +31,10 @@ from telemetra.session import stage
 from telemetra.sources.tables import table_path
 
 # Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 # Words that blocks ask for in one task.
-WORDS_PER_TASK = 400_000
-PIECE_BYTES = 2 << 20
+WORDS_PER_TASK = 200_000
+PIECE_BYTES = 1 << 20
 OTHER, LETTER, NUMBER, SPACE = range(4)
 BLANK, APOSTROPHE = 0x20, 0x27
 # Endings that an apostrophe splits off, as the vocabulary's split pattern lists them.
@@ -53,11 +53,12 @@ def load_ranks(path: str) -> dict[bytes, int]:
 def _classes() -> np.ndarray:
     """Letter, number, white space or other, for each code point."""
     kinds = np.zeros(0x110000, np.uint8)
-    points = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for kind, name in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
-        for found in regex.finditer(name, points):
-            gap = 0x800 * (found.start() >= 0xD800)
-            kinds[found.start() + gap : found.end() + gap] = kind
+    for first in range(0, 0x110000, 0x1000):
+        if not 0xD800 <= first < 0xE000:  # surrogates are no characters
+            points = "".join(map(chr, range(first, first + 0x1000)))
+            for kind, name in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
+                for found in regex.finditer(name, points):
+                    kinds[first + found.start() : first + found.end()] = kind
     return kinds
 
 
@@ -154,6 +155,11 @@ def unpack(value: bytes) -> dict[str, np.ndarray]:
     return {k: x.values.to_numpy() for k, x in zip(batch.schema.names, batch.columns, strict=True)}
 
 
+def free_memory() -> None:
+    """Returns what earlier blocks took to the system: several workers share a machine."""
+    pa.default_memory_pool().release_unused()
+
+
 def _offsets(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
@@ -193,6 +199,7 @@ def split_into_blocks(docs: DataFrame, positions: bool) -> DataFrame:
     (block, doc_id, positions)."""
 
     def block(ids: list[pa.Array], texts: list[pa.Array], number: int) -> pa.RecordBatch:
+        free_memory()
         _, offsets, data = pa.concat_arrays(texts).buffers()
         data, offsets = np.frombuffer(data or b"", np.uint8), np.frombuffer(offsets, np.int64)[: 1 + sum(map(len, texts))]
         place = b"%d %d" % (TaskContext.get().partitionId(), number)
@@ -242,6 +249,7 @@ def encode_words(blocks: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                     yield pa.record_batch({"task": [int(to[numbers[0]])], "block": [block], "words": pa.array([part], pa.binary())})
 
     def encode(table: pa.Table) -> pa.Table:
+        free_memory()
         asked = [unpack(x) for x in table.column("words").to_pylist()]
         found = pa.concat_arrays([_slices(_offsets(x["size"]), x["data"]) for x in asked]).dictionary_encode()
         ids = [encode_word(x, ranks) for x in found.dictionary.to_pylist()]
@@ -266,6 +274,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
 
     def place(block: pa.Table, words: pa.Table) -> pa.Table:
+        free_memory()
         if not len(block):
             raise RuntimeError("The texts changed between two readings: store them first")
         where = unpack(block.column("positions")[0].as_py())
@@ -304,10 +313,14 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for ids in batch.column("ids"):
-                out.append(_gather(data, offsets, ids.values.to_numpy().astype(np.int64))[0].tobytes() if ids.is_valid else None)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*batch.schema.names, "decoded"])
+            ends, first = _offsets(batch.column("ids").value_lengths().fill_null(0).to_numpy()), 0
+            while first < len(batch):  # by pieces, as bytes take more room than ids
+                stop = max(first + 1, int(np.searchsorted(ends, ends[first] + PIECE_BYTES, "right")) - 1)
+                part = batch.slice(first, stop - first)
+                out = [_gather(data, offsets, x.values.to_numpy().astype(np.int64))[0].tobytes() if x.is_valid else None for x in part.column("ids")]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(out, pa.binary())], [*batch.schema.names, "decoded"])
+                first = stop
+            free_memory()
 
     fields = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in encoded.schema)
     return encoded.mapInArrow(run, f"{fields}, decoded binary")
@@ -319,15 +332,8 @@ def corpus_tokens(spark: SparkSession, base: str, ranks_path: str | None = None)
     ranks = load_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     decoded = decode_documents(encode_documents(spark.read.parquet(table_path(base, "documents")), ranks), ranks)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.arange(max(ranks.values()) + 1).astype(str).astype(object)
-        for batch in batches:
-            ids = batch.column("ids")
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"),
-                "n_tokens": ids.value_lengths().cast(pa.int64()),
-                "ids_sha256": [hashlib.sha256(" ".join(names[x.values.to_numpy()]).encode()).hexdigest() for x in ids],
-                "decoded_sha256": [hashlib.sha256(x.as_buffer()).hexdigest() for x in batch.column("decoded")],
-            })
-
-    return decoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
