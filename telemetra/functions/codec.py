@@ -50,17 +50,23 @@ def payload_text(value) -> Column:
 NUMBER = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
+def _guarded(text: Column) -> tuple[Column, Column]:
+    """Text as the first item of a JSON array, and the number that follows it there.
+
+    Anything after a payload's one JSON value, even the end of the array, keeps that
+    number, which is a hash of the payload, from being the second and last item."""
+    mark = F.xxhash64(text)
+    return F.concat(F.lit("["), text, F.lit(',{"_mark":'), mark.cast("string"), F.lit("}]")), mark
+
+
 def _objects(value, fields: str) -> Column:
     """An array of the payload's one JSON object, read as a struct of ``fields``;
-    empty when the payload is anything else.
-
-    The text is read as the content of a JSON array, so that anything after the
-    object, or a second one, shows. Lambdas over the result read it again without
-    another parse.
-    """
-    listed = F.concat(F.lit("["), payload_text(value), F.lit("]"))
-    found = F.from_json(listed, f"array<struct<{fields}>>", {"allowSingleQuotes": "false"})
-    return F.transform(F.filter(F.array(found), lambda x: (F.size(x) == 1) & F.get(x, 0).isNotNull()), lambda x: F.get(x, 0))
+    empty when the payload is anything else. Lambdas over the result read it again
+    without another parse."""
+    listed, mark = _guarded(payload_text(value))
+    found = F.from_json(listed, f"array<struct<{fields}, _mark: bigint>>", {"allowSingleQuotes": "false"})
+    whole = lambda x: (F.size(x) == 2) & (F.get(x, 1)["_mark"] == mark) & F.get(x, 0).isNotNull()
+    return F.transform(F.filter(F.array(found), whole), lambda x: F.get(x, 0))
 
 
 def _string(field: Column, numbers: bool = False) -> Column:
@@ -76,8 +82,9 @@ def _instant(field: Column) -> Column:
     return F.coalesce(F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}"), text.try_cast("timestamp")), seconds.cast("timestamp"))
 
 
-def decode_reading(value) -> Column:
-    """Struct of the eight reading fields decoded from a JSON payload.
+def decode_reading(value, columns=READING_COLUMNS) -> Column:
+    """Struct of the reading fields decoded from a JSON payload: all eight, or only the
+    ``columns`` that a report needs.
 
     A field of another type or with unparseable text is NULL and the other fields are
     kept; a payload that is not one JSON object gives NULL, and so NULL fields. A JSON
@@ -87,17 +94,13 @@ def decode_reading(value) -> Column:
     """
     measures = ("temperature", "humidity", "pressure", "ph")
 
-    def fields(r: Column) -> Column:
-        found = {
-            "sensor_id": _string(r["sensor_id"], numbers=True),
-            "timestamp": _instant(r["timestamp"]),
-            **{m: F.when(F.abs(r[m]) != float("inf"), r[m]) for m in measures},
-            "location": _string(r["location"]),
-            "status": _string(r["status"]),
-        }
-        return F.struct(*(found[c].alias(c) for c in READING_COLUMNS))
-
-    schema = ", ".join(f"{c} {'double' if c in measures else 'variant'}" for c in READING_COLUMNS)
+    def field(r: Column, c: str) -> Column:
+        if c in measures:
+            return F.when(F.abs(r[c]) != float("inf"), r[c])
+        return _instant(r[c]) if c == "timestamp" else _string(r[c], numbers=c == "sensor_id")
+
+    schema = ", ".join(f"{c}: {'double' if c in measures else 'variant'}" for c in columns)
+    fields = lambda r: F.struct(*(field(r, c).alias(c) for c in columns))
     return F.get(F.transform(_objects(value, schema), fields), 0)
 
 
@@ -107,7 +110,7 @@ def is_decodable(value) -> Column:
 
     Bare NaN inside an object is accepted (the decoder reads it).
     """
-    return F.coalesce(F.is_valid_utf8(payload_text(value)) & (F.size(_objects(value, "sensor_id variant")) == 1), F.lit(False))
+    return F.coalesce(F.is_valid_utf8(payload_text(value)) & (F.size(_objects(value, "sensor_id: variant")) == 1), F.lit(False))
 
 
 def encode_value(columns=READING_COLUMNS) -> Column:
@@ -136,10 +139,10 @@ def with_contract_violations(df: DataFrame, value: str = "value", name: str = "v
     columns instead of re-parsing the text.
     """
     text = payload_text(value)
-    # Read as the content of an array, text after the object or a second one shows.
-    listed = F.try_parse_json(F.concat(F.lit("["), "_cv_text", F.lit("]")))
-    staged = df.withColumn("_cv_text", text).withColumn("_cv_listed", listed).withColumn(
-        "_cv_parsed", F.when(F.variant_get("_cv_listed", "$[1]", "variant").isNull(), F.variant_get("_cv_listed", "$[0]", "variant"))
+    listed, mark = _guarded(F.col("_cv_text"))
+    alone = (F.try_variant_get("_cv_listed", "$[1]._mark", "bigint") == mark) & F.variant_get("_cv_listed", "$[2]", "variant").isNull()
+    staged = df.withColumn("_cv_text", text).withColumn("_cv_listed", F.try_parse_json(listed)).withColumn(
+        "_cv_parsed", F.when(alone, F.variant_get("_cv_listed", "$[0]", "variant"))
     ).withColumn("_cv_keys", F.json_object_keys("_cv_text"))
     staged = staged.withColumn(
         "_cv_types",
@@ -188,5 +191,5 @@ def with_contract_violations(df: DataFrame, value: str = "value", name: str = "v
 def wide_fields(value) -> list:
     """``battery_mv`` when the payload holds a JSON integer, ``fw`` when it
     holds a JSON string; otherwise NULL."""
-    read = F.transform(_objects(value, "battery_mv bigint, fw variant"), lambda r: F.struct(r["battery_mv"].alias("battery_mv"), _string(r["fw"]).alias("fw")))
+    read = F.transform(_objects(value, "battery_mv: bigint, fw: variant"), lambda r: F.struct(r["battery_mv"].alias("battery_mv"), _string(r["fw"]).alias("fw")))
     return [F.get(read, 0)["battery_mv"].alias("battery_mv"), F.get(read, 0)["fw"].alias("fw")]

@@ -73,7 +73,7 @@ def key_payload_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Messages whose key names another sensor than their payload."""
     m = _parsed(spark, base, "partition", "offset", "key", "value").select(
         "partition", "offset", F.col("key").cast("string").alias("key_text"),
-        decode_reading("value").sensor_id.alias("payload_sensor_id"),
+        decode_reading("value", ["sensor_id"]).sensor_id.alias("payload_sensor_id"),
     )
     return m.filter(
         F.col("key_text").isNotNull() & F.col("payload_sensor_id").isNotNull()
@@ -114,7 +114,7 @@ def top_reporting_sensors(spark: SparkSession, base: str, top: int = 20) -> Data
     The top-k is a per-task bounded heap merged on one task (at most ``top``
     rows per task reach it); the traffic total is one scalar.
     """
-    m = _parsed(spark, base, "value").select(decode_reading("value").sensor_id.alias("sensor_id"))
+    m = _parsed(spark, base, "value").select(decode_reading("value", ["sensor_id"]).sensor_id.alias("sensor_id"))
     counts = m.filter(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("messages"))
     total = counts.agg(F.sum("messages")).first()[0] or 0
     best = counts.orderBy(F.col("messages").desc(), F.col("sensor_id").asc()).limit(top)
@@ -142,7 +142,7 @@ def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
 def out_of_order_arrivals(spark: SparkSession, base: str, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Messages that arrived after a later reading of the same sensor."""
     m = _parsed(spark, base, "partition", "offset", "timestamp", "value")
-    r = decode_reading("value")
+    r = decode_reading("value", ["sensor_id", "timestamp"])
     rows = m.select(
         "partition", "offset", F.col("timestamp").alias("arrival"),
         r.sensor_id.alias("sensor_id"), r.timestamp.alias("event_time"),
@@ -161,7 +161,7 @@ def out_of_order_arrivals(spark: SparkSession, base: str, heavy_rows: int = HEAV
 def ingest_lag_per_minute(spark: SparkSession, base: str) -> DataFrame:
     """Per arrival minute: volume, readings without event time and lateness."""
     m = _parsed(spark, base, "timestamp", "value")
-    event = decode_reading("value").timestamp
+    event = decode_reading("value", ["timestamp"]).timestamp
     lag = F.unix_micros("timestamp") - F.unix_micros(event)
     return (
         m.select(F.date_trunc("minute", "timestamp").alias("minute"), event.alias("_event"), lag.alias("_lag"))

@@ -2,10 +2,10 @@
 the maintenance jobs that replay, backfill and rewrite layers.
 
 Job functions take layers and streams; the ``(spark, base)`` entry points run
-a job against the stored tables below ``base``. Those entry points first
-adopt the stored clean and metrics snapshots as writable day-partitioned
-layers in a fresh folder below ``spark.checkpoint.dir`` (the stored tables
-are read-only), run the job, and return what it wrote, read back.
+a job against the stored tables below ``base``. The stored tables are read-only:
+jobs write to layers in a fresh folder below ``spark.checkpoint.dir`` that hold a
+stored table as their content. Appended rows join it, and a day that a job
+rewrites takes the place of the stored one. Nothing else is copied.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from telemetra.plans.quality import decode_letters
 from telemetra.plans.sqltext import utc_sql, valid_sql
 from telemetra.session import prepare, stage, work_dir
 from telemetra.sources.layers import Layer, clean_layer, metrics_layer
-from telemetra.sources.tables import read_table, table_path
+from telemetra.sources.tables import read_table, stream_path, table_path
 from telemetra.streaming import cleanse as cleanse_stream
 from telemetra.streaming import ingest as ingest_stream
 
@@ -92,19 +92,20 @@ def refresh_metric_days(clean: Layer, metrics: Layer, days: list, processed_at:
 
 # ------------------------------------------------------------ entry points
 
-def adopt_snapshots(spark: SparkSession, base: str, root: str, clean: bool = True, metrics: bool = False) -> list:
-    """Writable day-partitioned copies, below ``root``, of the stored clean
-    and/or metrics tables of ``base`` (the stored tables stay read-only)."""
-    out = []
-    if clean:
-        layer = clean_layer(f"{root}/clean")
-        layer.adopt(read_table(spark, base, "sensor_clean"))
-        out.append(layer)
-    if metrics:
-        layer = metrics_layer(f"{root}/metrics")
-        layer.adopt(read_table(spark, base, "sensor_metrics"))
-        out.append(layer)
-    return out
+def over_metrics(spark: SparkSession, base: str, root: str) -> Layer:
+    """A metrics layer below ``root`` that holds the stored metrics of ``base`` until
+    their days are rewritten."""
+    layer = metrics_layer(f"{root}/metrics").replacing(read_table(spark, base, "sensor_metrics"))
+    layer.ensure(spark)
+    return layer
+
+
+def over_clean(spark: SparkSession, base: str, root: str) -> Layer:
+    """A clean layer below ``root`` that holds the stored clean rows of ``base`` until
+    their days are rewritten."""
+    layer = clean_layer(f"{root}/clean").replacing(read_table(spark, base, "sensor_clean"))
+    layer.ensure(spark)
+    return layer
 
 
 def extend_clean(spark: SparkSession, base: str, root: str) -> Layer:
@@ -119,7 +120,7 @@ def aggregate_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Recompute minute metrics from the clean layer and upsert the stored table."""
     prepare(spark)
     root = work_dir(spark, "aggregate")
-    (metrics,) = adopt_snapshots(spark, base, root, clean=False, metrics=True)
+    metrics = over_metrics(spark, base, root)
     aggregate(read_table(spark, base, "sensor_clean"), metrics)
     return metrics.read_data(spark)
 
@@ -128,15 +129,15 @@ def upsert_metrics_coalesced(spark: SparkSession, base: str) -> DataFrame:
     """Recompute minute metrics and upsert them with NULL locations matching empty ones."""
     prepare(spark)
     root = work_dir(spark, "upsert-coalesced")
-    (metrics,) = adopt_snapshots(spark, base, root, clean=False, metrics=True)
+    metrics = over_metrics(spark, base, root)
     aggregate_coalesced(read_table(spark, base, "sensor_clean"), metrics)
     return metrics.read_data(spark)
 
 
-def _run_cleanse(spark: SparkSession, source: str, clean: Layer, root: str, pattern: str | None = None):
+def _run_cleanse(spark: SparkSession, source: str, clean: Layer, root: str):
     letters = f"{root}/dead_letters"
     query = cleanse_stream.cleanse(
-        cleanse_stream.read_landed(spark, source, pattern=pattern),
+        cleanse_stream.read_landed(spark, source),
         cleanse_stream.Cleanser(clean, letters),
         f"{root}/checkpoints/cleanse",
     )
@@ -150,7 +151,7 @@ def cleanse_run(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     prepare(spark)
     root = work_dir(spark, "cleanse")
     clean = extend_clean(spark, base, root)
-    letters = _run_cleanse(spark, base, clean, root, pattern="sensor_raw.parquet")
+    letters = _run_cleanse(spark, stream_path(spark, base, "sensor_raw"), clean, root)
     added = clean.read_written(spark).select(*spec.CLEAN_COLUMNS)
     return added, _letters_or_empty(spark, letters)
 
@@ -177,7 +178,7 @@ def ingest_messages(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
     root = work_dir(spark, "ingest")
     query = ingest_stream.ingest(
-        ingest_stream.read_messages(spark, base, pattern="sensor_messages.parquet"),
+        ingest_stream.read_messages(spark, stream_path(spark, base, "sensor_messages")),
         f"{root}/raw",
         f"{root}/checkpoints/ingest",
     )
@@ -191,7 +192,7 @@ def incremental_metrics_refresh(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
     root = work_dir(spark, "incremental")
     clean = extend_clean(spark, base, root)
-    (metrics,) = adopt_snapshots(spark, base, root, clean=False, metrics=True)
+    metrics = over_metrics(spark, base, root)
     raw = read_table(spark, base, "sensor_raw")
     new, days, survivors = cleanse_stream.new_clean_rows(raw, clean)
     # Staged once: the new rows depend on the stored keys, so they must not be
@@ -205,13 +206,12 @@ def incremental_metrics_refresh(spark: SparkSession, base: str) -> DataFrame:
     return metrics.read_data(spark)
 
 
-def refresh(spark: SparkSession, messages_dir: str, root: str, clean: Layer, metrics: Layer,
-            pattern: str | None = None) -> None:
+def refresh(spark: SparkSession, messages: str, root: str, clean: Layer, metrics: Layer) -> None:
     """Ingest, cleanse the newly landed rows, and aggregate, in order, in
     this session; a failing stage raises before any later stage runs."""
     raw_path = f"{root}/raw"
     ingest_stream.ingest(
-        ingest_stream.read_messages(spark, messages_dir, pattern=pattern), raw_path, f"{root}/checkpoints/ingest"
+        ingest_stream.read_messages(spark, messages), raw_path, f"{root}/checkpoints/ingest"
     ).awaitTermination()
     landed = ingest_stream.read_landed_stream(spark, raw_path)
     cleanse_stream.cleanse(
@@ -240,8 +240,8 @@ def refresh_all_layers(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
     root = work_dir(spark, "refresh")
     clean = extend_clean(spark, base, root)
-    (metrics,) = adopt_snapshots(spark, base, root, clean=False, metrics=True)
-    refresh(spark, base, root, clean, metrics, pattern="sensor_messages.parquet")
+    metrics = over_metrics(spark, base, root)
+    refresh(spark, stream_path(spark, base, "sensor_messages"), root, clean, metrics)
     return metrics.read_data(spark)
 
 
@@ -291,7 +291,7 @@ def replay_raw_range(spark: SparkSession, base: str) -> DataFrame:
     """Clean rows of the replay range after rebuilding it under the widened pressure rule."""
     prepare(spark)
     root = work_dir(spark, "replay")
-    clean, metrics = adopt_snapshots(spark, base, root, clean=True, metrics=True)
+    clean, metrics = over_clean(spark, base, root), over_metrics(spark, base, root)
     replay(read_table(spark, base, "sensor_raw"), clean, metrics, REPLAY_START, REPLAY_END, REPLAY_RULES)
     lo, hi = F.lit(REPLAY_START).cast("timestamp"), F.lit(REPLAY_END).cast("timestamp")
     return (

@@ -32,6 +32,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(LAYER_SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def stream_path(spark: SparkSession, base: str, name: str) -> str:
+    """Where a stream finds a stored table, whether it is one file or a folder of files.
+
+    A streaming source takes a single file only through a pattern. A pattern that matches
+    nothing gives an empty stream, so a missing table fails here."""
+    read_table(spark, base, name)
+    return f"{base.rstrip('/')}/{name}[.]parquet"
+
+
 def register_views(spark: SparkSession, base: str, names=tuple(LAYER_SCHEMAS)) -> list[str]:
     """Registers each stored table below ``base`` as a temporary view under
     its name, so dashboards and ad-hoc checks can use ``spark.sql``."""

@@ -182,3 +182,14 @@ def test_means_of_any_size(spark):
     df = spark.createDataFrame([(k, v, 3) for k, (values, _) in enumerate(groups) for v in values], "k int, v double, w int")
     got = df.groupBy("k").agg(*mean_parts("v", "m"), *mean_parts("v", "weighted", weight="w")).select("k", mean_result("m"), mean_result("weighted")).orderBy("k").collect()
     assert [r.m for r in got] == [r.weighted for r in got] == [mean for _, mean in groups]
+
+
+def test_text_after_the_object_is_never_ignored(spark):
+    """Made-up payloads that end in a way that closes what a parser may put around them."""
+    good = '{"sensor_id":"a","timestamp":"2026-02-10T00:00:00Z"}'
+    tails = ["", "]", "] junk", "],[", ",{}", ',{"_mark":1}', ',{"_mark":1}]', "}", " 1", "\n", ' "x"', ',"_mark":1']
+    rows = [(t, (good + t).encode()) for t in tails] + [("list", f"[{good}]".encode()), ("two", (good + good).encode()), ("empty", b""), ("none", None)]
+    found = with_contract_violations(spark.createDataFrame(rows, "name string, value binary"))
+    found = found.select("name", decode_reading("value").sensor_id.alias("id"), is_decodable("value").alias("ok"), "violations")
+    for row in found.collect():
+        assert (row.id is not None, row.ok, row.violations != ["invalid_json"]) == (row.name in ("", "\n"),) * 3, row
