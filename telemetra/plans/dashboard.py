@@ -96,8 +96,13 @@ def restated_windows(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# Ends of a gap from here on are interpolated as doubles.
+LARGE = 1e20
+
+
 def _interpolated(a: str, b: str, k: str, d: str):
-    """a + (b - a) * k / d rounded half away from zero to 2 places, exactly."""
+    """a + (b - a) * k / d rounded half away from zero to 2 places: exactly, or as doubles
+    if an end is infinite or too large for decimals."""
     unit = 10 ** INPUT_SCALE
     scaled_a = f"cast(cast(`{a}` as decimal(38,{INPUT_SCALE})) * {unit} as decimal(38,0))"
     scaled_b = f"cast(cast(`{b}` as decimal(38,{INPUT_SCALE})) * {unit} as decimal(38,0))"
@@ -105,6 +110,7 @@ def _interpolated(a: str, b: str, k: str, d: str):
     den = f"(`{d}` * {10 ** (INPUT_SCALE - 2)})"
     expr = (
         f"CASE WHEN `{a}` IS NULL OR `{b}` IS NULL OR isnan(`{a}`) OR isnan(`{b}`) THEN CAST(NULL AS DOUBLE) "
+        f"WHEN greatest(abs(`{a}`), abs(`{b}`)) >= {LARGE} THEN round(`{a}` + (`{b}` - `{a}`) * `{k}` / `{d}`, 2) "
         f"ELSE cast(cast(signum({num}) as bigint) * ((abs({num}) * 2 + {den}) div ({den} * 2)) as double) / 100 END"
     )
     return F.expr(expr)
