@@ -1,5 +1,4 @@
-"""Watermarked stream queries over the stored message log and raw layer,
-reproduced exactly with the batch replay of their triggers."""
+"""Watermarked stream queries over the stored message log and raw layer."""
 
 from __future__ import annotations
 
@@ -10,9 +9,10 @@ from telemetra import spec
 from telemetra.functions.codec import decode_reading
 from telemetra.functions.rules import passes
 from telemetra.operators.dedup import nulls_last
-from telemetra.session import spread, stage, use_utc
-from telemetra.sources.tables import read_table
-from telemetra.streaming.watermark import replay_dedup, replay_metrics
+from telemetra.session import spread, stage, use_utc, work_dir
+from telemetra.sources.tables import read_table, stream_path
+from telemetra.streaming.ingest import read_messages
+from telemetra.streaming.watermark import append_to, replay_dedup, stream_first_arrivals, trigger_watermarks
 
 # Messages are taken by arrival in triggers of this many seconds.
 TRIGGER_S = 300
@@ -31,17 +31,30 @@ def decoded_messages(messages: DataFrame) -> DataFrame:
     ).select(*[F.col(f"_r.{c}").alias(c) for c in spec.READING_COLUMNS], "_arrival", "_partition", "_offset")
 
 
+def valid_messages(messages: DataFrame, trigger_s: int) -> DataFrame:
+    """Valid readings of messages, with the trigger that takes them: those that arrive
+    within the same ``trigger_s`` seconds since the epoch."""
+    trigger = F.floor(F.unix_micros("_arrival") / F.lit(trigger_s * 1_000_000))
+    return decoded_messages(messages).filter(passes()).withColumn("_trigger", trigger)
+
+
 def stream_window_metrics(spark: SparkSession, base: str, delay_s: int = 300, trigger_s: int = TRIGGER_S) -> DataFrame:
-    """Minute metrics a 5-minute-watermark stream emits when messages arrive
-    in ``trigger_s`` triggers: valid readings only, repeats counted once, late
-    rows dropped, open windows withheld."""
+    """Minute metrics of the stored message log, read as a stream with an event-time
+    watermark: each window is appended once, when it has closed.
+
+    A log that has been stored holds thousands of triggers. Their watermarks are
+    computed beforehand, one row a trigger, and decide which rows come too late. The
+    stream can then take as many files at a time as it finds, with the same result.
+    """
     use_utc(spark)
-    rows = decoded_messages(spread(read_table(spark, base, "sensor_messages"))).filter(passes())
-    rows = rows.withColumn("_trigger", F.floor(F.unix_micros("_arrival") / F.lit(trigger_s * 1_000_000)))
-    # Decoded once and staged: the replay reads the valid rows three times.
-    rows = stage(rows, "valid-messages")
-    order = [F.col("_trigger"), F.col("_arrival"), F.col("_partition"), F.col("_offset")]
-    return replay_metrics(rows, "_trigger", delay_s=delay_s, order=order)
+    root = work_dir(spark, "stream-metrics")
+    log = valid_messages(spread(read_table(spark, base, "sensor_messages")), trigger_s)
+    marks = stage(trigger_watermarks(log, "_trigger", "timestamp", delay_s), "watermarks")
+    arriving = valid_messages(read_messages(spark, stream_path(spark, base, "sensor_messages")), trigger_s)
+    kept = arriving.join(marks, "_trigger").filter(F.col("_watermark").isNull() | (F.col("timestamp") >= F.col("_watermark")))
+    metrics = stream_first_arrivals(kept, ("_arrival", "_partition", "_offset"), f"{delay_s} seconds")
+    append_to(metrics, f"{root}/metrics", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(metrics.schema).parquet(f"{root}/metrics")
 
 
 def stream_dedup_watermark(spark: SparkSession, base: str, delay_s: int = 600, clock_slack_s: int = 3600) -> DataFrame:

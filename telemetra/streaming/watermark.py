@@ -75,6 +75,15 @@ def stream_metrics(valid: DataFrame, delay: str = "5 minutes", size: str = "1 mi
     return window_metrics(deduped, size=size).select(*METRICS_OUT)
 
 
+def stream_first_arrivals(valid: DataFrame, arrival, delay: str = "5 minutes", size: str = "1 minute") -> DataFrame:
+    """Like ``stream_metrics``, but of a repeated reading the row that comes first by the
+    ``arrival`` columns counts, also among rows of one trigger."""
+    values = [c for c in spec.READING_COLUMNS if c not in spec.IDENTITY]
+    first = F.min_by(F.struct(*values), F.struct(*arrival)).alias("_first")
+    readings = valid.withWatermark("timestamp", delay).groupBy(*spec.IDENTITY).agg(first)
+    return window_metrics(readings.select(*spec.IDENTITY, "_first.*"), size=size).select(*METRICS_OUT)
+
+
 def stream_dedup(rows: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Streaming removal of repeated readings with bounded state."""
     return rows.withWatermark("timestamp", delay).dropDuplicates(list(spec.IDENTITY))

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from telemetra import spec
+from telemetra.plans.streams import stream_window_metrics, valid_messages
+from telemetra.sources.tables import read_table
 from telemetra.streaming import ingest as ingest_stream
 from telemetra.streaming.cleanse import read_landed
-from telemetra.streaming.watermark import append_to, replay_dedup, replay_metrics, stream_dedup, stream_metrics
+from telemetra.streaming.watermark import (
+    append_to, replay_dedup, replay_metrics, stream_dedup, stream_first_arrivals, stream_metrics,
+)
+from tests.compare import spark_rows
 
 T0 = datetime(2026, 2, 10)
 # Event times (minute, second) of three deliveries, one drain run each.
@@ -125,3 +132,31 @@ def test_stream_sessions_match_batch(spark):
     want = sorted(tuple(r) for r in sessions(spark.createDataFrame(rows, spec.READING_SCHEMA)).collect()
                   if r.sensor_id != "u")
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stored_log_as_a_stream_matches_the_replay(spark, data_root, tmp_path, scale):
+    """Also when the log arrives in several files, one a trigger."""
+    base = os.path.join(data_root, scale)
+    # Clock faults lift the watermark for good, so one log is read without them.
+    log = read_table(spark, base, "sensor_messages")
+    if scale == "odd":
+        log = log.where(~F.col("value").cast("string").contains("2099-"))
+        log.repartitionByRange(5, "timestamp").write.parquet(f"{tmp_path}/sensor_messages.parquet")
+        base = str(tmp_path)
+    rows = valid_messages(log, 300)
+    order = [F.col(c) for c in ("_trigger", "_arrival", "_partition", "_offset")]
+    expected = spark_rows(replay_metrics(rows, "_trigger", delay_s=300, order=order))
+    assert spark_rows(stream_window_metrics(spark, base)) == expected and expected
+
+
+def test_a_restarted_stream_repeats_no_window(spark, tmp_path):
+    reading = lambda minute, second, arrival: ("s", T0 + timedelta(minutes=minute), float(second), 50.0, 1000.0, 7.0, "x", "active", arrival)
+    runs = [[reading(0, 2, 2), reading(0, 1, 1), reading(6, 0, 3)], [reading(0, 9, 4), reading(6, 9, 5), reading(20, 0, 6)], [reading(40, 0, 7)]]
+    schema = spec.struct(spec.READING_FIELDS + (("arrival", spec.T.IntegerType()),))
+    for k, run in enumerate(runs):
+        spark.createDataFrame(run, schema).coalesce(1).write.parquet(f"{tmp_path}/in/r{k}")
+        stream = stream_first_arrivals(read_landed(spark, f"{tmp_path}/in/r*", schema=schema), ["arrival"])
+        append_to(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    found = sorted((x.window_start.minute, x.event_count, x.avg_temperature) for x in spark.read.parquet(f"{tmp_path}/out").collect())
+    assert found == [(0, 1, 1.0), (6, 1, 0.0), (20, 1, 0.0)]
