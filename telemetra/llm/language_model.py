@@ -1,122 +1,139 @@
 """Cross-entropy difference: how much better a target model than a background model
-predicts each document, per word."""
+predicts each document, per word.
+
+Both models count all words and pairs of words in the same table, which is distributed by
+key range. A block of texts sends each range its keys once, with their counts. The task
+that adds up a range answers the same rows at once, so only counts travel back.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.llm.distinct_word_bpe import free_memory, pack, unpack
 from telemetra.llm.words import mix, slice_hashes, text_chunks, word_bounds
 from telemetra.session import stage
 from telemetra.sources.tables import table_path
 
-# What is counted: words, words as the context of the next one, and pairs of both. The
-# last two bits of a key tell which.
-WORD, CONTEXT, PAIR = (np.uint64(k) for k in range(3))
-KIND = np.uint64(3)
+# The last bit of a key tells words from pairs of a word and the one before it.
+WORD, PAIR = np.uint64(0), np.uint64(1)
 # Weight of the single-word model beside the words seen after a context.
 PRIOR = 200.0
-# Text that one task counts or scores at a time, and keys in a stored row.
+# Text in a block, and text for each key range.
 BLOCK_BYTES = 8 << 20
-ROW_KEYS = 1 << 13
-
-
-def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number of words of each text, and for every word, A-Z as a-z, the keys of itself,
-    its context and the pair. The context of a first word is 0."""
-    begin, end, first = word_bounds(data, offsets)
-    words, counts = slice_hashes(data, begin, end, fold_case=True), np.diff(first)
-    before = np.zeros_like(words)
-    before[1:] = words[:-1]
-    before[first[:-1][counts > 0]] = 0
-    return counts, np.stack([words & ~KIND | WORD, before & ~KIND | CONTEXT, mix(mix(before) + words) & ~KIND | PAIR])
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys with their counts."""
-    keys = np.sort(keys, axis=None)
-    new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    at = np.flatnonzero(new)
-    return keys[at], np.diff(np.append(at, len(keys)))
-
+RANGE_BYTES = 16 << 20
 
-def _parts(keys: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
-    """Sorted keys by range, of which there are ``parts``."""
-    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-    found, counts = _distinct(part)
-    for k, stop, n in zip(found.tolist(), np.cumsum(counts).tolist(), counts.tolist(), strict=True):
-        yield k, slice(stop - n, stop)
 
-
-def _joined(column: pa.ChunkedArray, order: np.ndarray, kind: type) -> np.ndarray:
-    values = column.to_pylist()
-    return np.frombuffer(b"".join(values[k] for k in order), kind)
+@dataclass
+class Grams:
+    """The words of some texts, A-Z as a-z: how many each text has, the keys of each word,
+    of the one before it and of the pair, and which are a text's first and last."""
+
+    counts: np.ndarray
+    words: np.ndarray
+    before: np.ndarray
+    pairs: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+    @classmethod
+    def read(cls, data: np.ndarray, offsets: np.ndarray) -> Grams:
+        begin, end, start = word_bounds(data, offsets)
+        words, counts = slice_hashes(data, begin, end, fold_case=True) & ~PAIR, np.diff(start)
+        first, last = np.zeros((2, len(words)), bool)
+        first[start[:-1][counts > 0]] = last[start[1:][counts > 0] - 1] = True
+        before = np.roll(words, 1)
+        before[first] = 0
+        return cls(counts, words, before, mix(mix(before) + words) | PAIR, first, last)
+
+    def keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted distinct keys of words and pairs, with their counts."""
+        return np.unique(np.concatenate([self.words, self.pairs]), return_counts=True)
+
+
+def _named_blocks(batch: pa.RecordBatch, number: int) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
+    """Blocks of texts, named after their content and place."""
+    for start, stop, data, offsets in text_chunks(batch.column("text"), BLOCK_BYTES):
+        place = b"%d %d %d" % (TaskContext.get().partitionId(), number, start)
+        name = hashlib.blake2b(data.tobytes(), digest_size=8, key=place).digest()
+        yield int.from_bytes(name, "little", signed=True), slice(start, stop), data, offsets
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """What both readings take. With other columns, Spark might deal rows out otherwise."""
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text")
+
+
+def _tallies(docs: DataFrame, ranges: int, counted: bool = True, target: bool = False, asked: bool = False) -> DataFrame:
+    """For each block and key range the block's keys, with how often they occur and end a
+    text if they are ``counted``. Blocks that have ``asked`` give their name."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(batches):
+            for name, _, data, offsets in _named_blocks(batch, number):
+                free_memory()
+                grams = Grams.read(data, offsets)
+                keys, counts = grams.keys()
+                ends = np.zeros(len(keys), np.int64)
+                np.add.at(ends, np.searchsorted(keys, grams.words[grams.last]), 1)
+                part = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+                cuts = np.flatnonzero(np.diff(part, prepend=part[:1] - 1 if len(part) else 0, append=part[-1:] + 1 if len(part) else 0))
+                for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+                    # Byte by byte, as the high bytes of the steps between keys are 0.
+                    packed = {"steps": np.diff(keys[a:b], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.ravel()}
+                    if counted:
+                        packed |= {"counts": counts[a:b], "ends": ends[a:b]}
+                    yield pa.record_batch({"part": [int(part[a])], "block": pa.array([name if asked else None], pa.int64()), "target": [target], "keys": pa.array([pack(**packed)], pa.binary())})
+
+    return _texts(docs).mapInArrow(run, "part long, block long, target boolean, keys binary")
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """Adds up one key range and answers each block that asked, in the order of its keys.
+    One more row has the range's own sums."""
+    free_memory()
+    found = [unpack(x) for x in rows["keys"].to_pylist()]
+    keys = [np.cumsum(np.ascontiguousarray(x["steps"].reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64) for x in found]
+    every = np.unique(np.concatenate(keys))
+    sums = np.zeros((4, len(every)), np.int64)  # counts in target and background, then ends
+    for x, own, target in zip(found, keys, rows["target"].to_pylist(), strict=True):
+        if "counts" in x:  # a block has a key once
+            at = np.searchsorted(every, own)
+            sums[0 if target else 1, at] += x["counts"]
+            sums[2 if target else 3, at] += x["ends"]
+    words = sums[:, every & PAIR == WORD]
+    out = {"part": [None], "block": [None], "counts": [None], "sums": [[int((words[1] > 0).sum()), *words.sum(axis=1).tolist()]]}
+    for part, block, own in zip(rows["part"].to_pylist(), rows["block"].to_pylist(), keys, strict=True):
+        if block is not None:
+            target, background, target_ends, ends = sums[:, np.searchsorted(every, own)]
+            answer = pack(target=target, background=background, target_ends=target_ends, ends=ends)
+            for k, value in zip(out, (part, block, answer, None), strict=True):
+                out[k].append(value)
+    kinds = {"part": pa.int64(), "block": pa.int64(), "counts": pa.binary(), "sums": pa.list_(pa.int64())}
+    return pa.table({k: pa.array(x, kinds[k]) for k, x in out.items()})
 
 
 @dataclass
 class ModelPair:
-    """Counts of all words, contexts and pairs in the target and in the background, as a
-    table of key ranges, with the numbers of words in both and of different words."""
-
-    counts: DataFrame
-    parts: int
-    totals: tuple[int, int]
-    words: int
+    """A model of the ``target`` documents and one of all ``docs``."""
 
-
-def _blocks(docs: DataFrame) -> int:
-    """How many blocks the texts make."""
-    return 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    docs: DataFrame
+    target: DataFrame
 
 
 def learn_models(docs: DataFrame, target: DataFrame) -> ModelPair:
     """Two models of word pairs, one of the documents whose doc_id is in ``target``, one
-    of all ``docs`` (doc_id, text).
-
-    Every word and pair counts, however rare. Their table grows with the texts and stays
-    distributed by key range. Each block of texts adds one count per key, so that a
-    common word is no heavier than others.
-    """
-    parts = _blocks(docs)
-    flagged = docs.select("doc_id", "text").join(target.select("doc_id", F.lit(True).alias("target")).distinct(), "doc_id", "left")
-    flagged = flagged.select("text", F.coalesce("target", F.lit(False)).alias("target"))
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flags = np.asarray(batch.column("target"))
-            for start, stop, data, offsets in text_chunks(batch.column("text"), BLOCK_BYTES):
-                counts, grams = _grams(data, offsets)
-                keys, background = _distinct(grams)
-                some, hits = _distinct(grams[:, np.repeat(flags[start:stop], counts)])
-                both = np.zeros((len(keys), 2), np.int64)
-                both[np.searchsorted(keys, some), 0], both[:, 1] = hits, background
-                rows = [(k, keys[at].tobytes(), both[at].tobytes()) for k, at in _parts(keys, parts)]
-                if rows:
-                    yield pa.RecordBatch.from_pydict(dict(zip(("part", "keys", "counts"), map(list, zip(*rows)), strict=True)))
-
-    def merge(rows: pa.Table) -> pa.Table:
-        every = np.arange(len(rows))
-        keys, both = _joined(rows["keys"], every, np.uint64), _joined(rows["counts"], every, np.int64).reshape(-1, 2)
-        order = np.argsort(keys)
-        keys, counts = _distinct(keys)
-        both = np.add.reduceat(both[order], np.cumsum(counts) - counts)
-        found = []
-        for k in range(0, len(keys), ROW_KEYS):
-            own, sums = keys[k : k + ROW_KEYS], both[k : k + ROW_KEYS]
-            words = own & KIND == WORD
-            found.append((rows["part"][0].as_py(), k, own.tobytes(), sums.tobytes(), int(words.sum()), *sums[words].sum(axis=0).tolist()))
-        return pa.table(dict(zip(("part", "place", "keys", "counts", "words", "target", "background"), map(list, zip(*found)), strict=True)))
-
-    tallies = flagged.mapInArrow(tally, "part long, keys binary, counts binary")
-    counts = stage(tallies.groupBy("part").applyInArrow(merge, "part long, place long, keys binary, counts binary, words long, target long, background long"), "counts")
-    words, *totals = (x or 0 for x in counts.agg(F.sum("words"), F.sum("target"), F.sum("background")).first())
-    return ModelPair(counts.select("part", "place", "keys", "counts"), parts, tuple(totals), words)
+    of all ``docs`` (doc_id, text). Every word and pair counts, however rare. They are
+    counted when documents are scored, for the counts these need."""
+    return ModelPair(docs, docs.join(target.select("doc_id").distinct(), "doc_id", "left_semi"))
 
 
 def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
@@ -126,50 +143,49 @@ def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
     ones too, have 0 everywhere. Repeated rows get equal scores.
 
     Background counts are brought to the target's total, so that the prior weighs the
-    same in both models. Each block of documents asks once for each of its keys, and
-    the counts come back to it in the order of the keys.
+    same in both models. The texts are read twice, first for their keys, then for their
+    scores. If the second reading doesn't give the blocks of the first, the job fails.
     """
-    parts = models.parts
-    totals = np.maximum(np.array(models.totals, float), 1)
-    scale, size = totals[0] / totals, models.words + 2  # with the start and an unseen word
-    block: Column = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_blocks(docs)))
-    docs = docs.selectExpr("cast(doc_id as long) doc_id", "text").withColumn("block", block)
-
-    def read(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        found = [_grams(data, offsets) for _, _, data, offsets in text_chunks(rows["text"], BLOCK_BYTES)]
-        return np.concatenate([np.zeros(0, np.int64), *(x[0] for x in found)]), np.concatenate([np.zeros((3, 0), np.uint64), *(x[1] for x in found)], axis=1)
-
-    def ask(rows: pa.Table) -> pa.Table:
-        keys = _distinct(read(rows)[1])[0]
-        found = [(k, keys[at].tobytes()) for k, at in _parts(keys, parts)]
-        return pa.table({
-            "block": pa.array([rows["block"][0].as_py()] * len(found), pa.int64()),
-            "part": pa.array([x[0] for x in found], pa.int64()), "keys": pa.array([x[1] for x in found], pa.binary()),
-        })
-
-    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known["place"].to_numpy())
-        keys = np.append(_joined(known["keys"], order, np.uint64), np.uint64(0xFFFFFFFFFFFFFFFF))
-        both = np.append(_joined(known["counts"], order, np.int64).reshape(-1, 2), [[0, 0]], axis=0)
-        found = []
-        for row in asked["keys"]:
-            wanted = np.frombuffer(row.as_py(), np.uint64)
-            at = np.searchsorted(keys, wanted)
-            found.append(np.where((keys[at] == wanted)[:, None], both[at], 0).tobytes())
-        return pa.table({"block": asked["block"], "part": asked["part"], "counts": pa.array(found, pa.binary())})
+    size = lambda x: x.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    known = docs is models.docs  # then each block counts and asks at once
+    ranges = 1 + (size(docs) + (0 if known else size(models.docs))) // RANGE_BYTES
+    tallies = _tallies(models.docs, ranges, asked=known).union(_tallies(models.target, ranges, target=True))
+    if not known:
+        tallies = tallies.union(_tallies(docs, ranges, counted=False, asked=True))
+    answers = stage(tallies.groupBy("part").applyInArrow(_add_up, "part long, block long, counts binary, sums array<long>"), "gram-counts")
+    found = answers.select(*(F.sum(F.get("sums", F.lit(k))) for k in range(5))).first()
+    different, *totals = (x or 0 for x in found)
+    texts, totals = np.array(totals[2:], float), np.maximum(np.array(totals[:2], float), 1)
+    scale, size_of_all = totals[0] / totals, different + 2  # with the start and an unseen word
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(batches):
+            for block, rows, _, _ in _named_blocks(batch, number):
+                part = batch.slice(rows.start, rows.stop - rows.start)
+                yield pa.RecordBatch.from_arrays([pa.array([block] * len(part), pa.int64()), *part.columns], ["block", *batch.schema.names])
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        counts, grams = read(rows)
-        both = _joined(answers["counts"], np.argsort(answers["part"].to_numpy()), np.int64).reshape(-1, 2) * scale
-        word, context, pair = (both[np.searchsorted(_distinct(grams)[0], x)] for x in grams)
-        losses = np.log(context + PRIOR) - np.log(pair + PRIOR * (word + 1) / (totals[0] + size))
-        owner = np.repeat(np.arange(len(counts)), counts)
-        target, background = (np.bincount(owner, x, len(counts)) / np.maximum(counts, 1) for x in losses.T)
-        return pa.table({"doc_id": rows["doc_id"], "n_words": counts.astype(np.int64), "target_loss": target, "background_loss": background, "score": background - target})
-
-    asked = docs.groupBy("block").applyInArrow(ask, "block long, part long, keys binary")
-    answers = asked.groupBy("part").cogroup(models.counts.groupBy("part")).applyInArrow(answer, "block long, part long, counts binary")
-    return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, "doc_id long, n_words long, target_loss double, background_loss double, score double")
+        free_memory()
+        if not len(rows):
+            raise RuntimeError("The texts changed between two readings: store them first")
+        text = pa.concat_arrays([x.cast(pa.large_string()) for x in rows["text"].chunks])
+        (_, _, data, offsets), = text_chunks(text, text.nbytes + 1)
+        grams = Grams.read(data, offsets)
+        keys, _ = grams.keys()
+        parts = [unpack(x) for x in answers.sort_by("part")["counts"].to_pylist()]
+        counts, ends = (np.stack([np.concatenate([np.zeros(0, np.int64), *(x[k] for x in parts)]) for k in names], axis=1) for names in (("target", "background"), ("target_ends", "ends")))
+        if len(counts) != len(keys):
+            raise RuntimeError("The texts changed between two readings: store them first")
+        word, pair = (counts[np.searchsorted(keys, x)] * scale for x in (grams.words, grams.pairs))
+        at = np.searchsorted(keys, np.where(grams.first, grams.words, grams.before))
+        context = np.where(grams.first[:, None], texts, (counts - ends)[at]) * scale
+        losses = np.log(context + PRIOR) - np.log(pair + PRIOR * (word + 1) / (totals[0] + size_of_all))
+        owner = np.repeat(np.arange(len(grams.counts)), grams.counts)
+        target, background = (np.bincount(owner, x, len(grams.counts)) / np.maximum(grams.counts, 1) for x in losses.T)
+        return pa.table({"doc_id": rows["doc_id"], "n_words": grams.counts.astype(np.int64), "target_loss": target, "background_loss": background, "score": background - target})
+
+    named = _texts(docs).mapInArrow(name, "block long, doc_id long, text string")
+    return named.groupBy("block").cogroup(answers.where("block is not null").groupBy("block")).applyInArrow(score, "doc_id long, n_words long, target_loss double, background_loss double, score double")
 
 
 def quality_by_language_model(spark: SparkSession, base: str) -> DataFrame:
