@@ -30,6 +30,8 @@ PRIOR = 200.0
 # Text in a block, and text for each key range.
 BLOCK_BYTES = 8 << 20
 RANGE_BYTES = 16 << 20
+# Target documents that are looked up in every task; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 
 
 @dataclass
@@ -133,7 +135,10 @@ def learn_models(docs: DataFrame, target: DataFrame) -> ModelPair:
     """Two models of word pairs, one of the documents whose doc_id is in ``target``, one
     of all ``docs`` (doc_id, text). Every word and pair counts, however rare. They are
     counted when documents are scored, for the counts these need."""
-    return ModelPair(docs, docs.join(target.select("doc_id").distinct(), "doc_id", "left_semi"))
+    ids = stage(target.select("doc_id").distinct(), "target-ids")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)  # else all texts would be shuffled for few of them
+    return ModelPair(docs, docs.join(ids, "doc_id", "left_semi"))
 
 
 def score_documents(docs: DataFrame, models: ModelPair) -> DataFrame:
