@@ -13,7 +13,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from telemetra.llm.words import slice_hashes, text_chunks
+from telemetra.llm.words import text_chunks
 from telemetra.sources.tables import table_path
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
@@ -148,7 +148,11 @@ class BytePairs:
         width = np.zeros(len(chars) + 1, np.int64)
         np.cumsum(1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF), out=width[1:])
         begin, end = width[start], width[np.append(start[1:], len(chars))] if len(start) else width[start]
-        _, sample, same = np.unique(slice_hashes(data, begin, end, fold_case=False), return_index=True, return_inverse=True)
+        # Words lie one after the other, so each one's end is where the next begins.
+        bounds = pa.py_buffer(np.append(begin, end[-1:]).astype(np.int64))
+        words = pa.Array.from_buffers(pa.large_binary(), len(begin), [None, bounds, pa.py_buffer(data)]).dictionary_encode()
+        same = words.indices.to_numpy()
+        sample = np.unique(same, return_index=True)[1]
         ids, offsets = self._merge(data, begin[sample], end[sample])
         counts = np.diff(offsets)[same]
         total = np.concatenate([[0], np.cumsum(counts)])

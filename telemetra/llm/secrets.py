@@ -29,7 +29,8 @@ OTHER_BITS = 3.9
 LETTERS, VOWELS, VOWEL_PERCENT = r"^[A-Za-z]+$", r"[AEIOUaeiou]", 30
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
 # Harmless strings that look random: UUIDs, paths and names in several parts, placeholders.
-ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[a-z]*([/_=-]+[a-z]*|[/_=-]+[0-9]+)+$|example|placeholder|x{6}"
+# Its repeats give nothing back, so strings of any number of parts need no deep stack.
+ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[a-z]*+([/_=-]++([a-z]++|[0-9]++)?+)++$|example|placeholder|x{6}"
 
 
 def _found(text: Column, pattern: str, group: int = 0) -> Column:

@@ -31,3 +31,12 @@ def test_table(spark, pairs):
     rows = digest_tokens(encode_documents(docs, pairs), pairs).collect()
     assert sorted((r.doc_id or 0, r.n_tokens) for r in rows) == [(0, 1), (1, 0), (1, 2)]
     assert digest_tokens(encode_documents(docs.limit(0), pairs), pairs).count() == 0
+
+
+def test_words_with_equal_hashes_keep_their_ids(pairs):
+    """Two words of 4096 letters whose rolling hashes collide whatever the base."""
+    word, other = "a", "b"
+    for _ in range(12):
+        word, other = word + other, other + word
+    library = Tokenizer.from_file(default_vocabulary())
+    assert [list(x) for x in pairs.encode([word, other])] == [x.ids for x in library.encode_batch([word, other], add_special_tokens=False)]

@@ -66,3 +66,10 @@ def test_random_keys_of_each_class_are_found(spark):
     found = Counter(r.name for r in find_secrets(spark.createDataFrame(rows, "name string, text string")).collect() if r.secrets.known or r.secrets.entropy)
     assert {name: found[name] >= 0.9 * 600 for name in classes} == dict.fromkeys(classes, True), found
     assert not found["words"]
+
+
+def test_names_of_many_parts_are_allowed(spark):
+    """A made-up name of very many parts, and the same with a random part."""
+    name = "ab-" * 20_000
+    rows = find_secrets(spark.createDataFrame([(1, name), (2, name + "12/" * 9), (3, name[:30] + "q7Rk2ZpX9vLm4TnB8sWd")], "doc_id int, text string")).collect()
+    assert [len(x.secrets.entropy) for x in sorted(rows)] == [0, 0, 1]
