@@ -10,7 +10,7 @@ from telemetra.functions.codec import decode_reading, is_decodable, wide_fields,
 from telemetra.functions.numeric import mean_parts, mean_result
 from telemetra.functions.rules import passes
 from telemetra.operators.sequences import HEAVY_ROWS, TIME_BUCKET, running_max, with_previous, with_time_bucket
-from telemetra.session import spread, use_utc, work_dir
+from telemetra.session import spread, stage, use_utc, work_dir
 from telemetra.sources.tables import read_table
 
 # Offsets per bucket when ordering a partition's offsets in parallel.
@@ -116,6 +116,7 @@ def top_reporting_sensors(spark: SparkSession, base: str, top: int = 20) -> Data
     """
     m = _parsed(spark, base, "value").select(decode_reading("value", ["sensor_id"]).sensor_id.alias("sensor_id"))
     counts = m.filter(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("messages"))
+    counts = stage(counts, "sensor-counts")  # read for the total and the ranking
     total = counts.agg(F.sum("messages")).first()[0] or 0
     best = counts.orderBy(F.col("messages").desc(), F.col("sensor_id").asc()).limit(top)
     w = Window.orderBy(F.col("messages").desc(), F.col("sensor_id").asc())
@@ -147,6 +148,7 @@ def out_of_order_arrivals(spark: SparkSession, base: str, heavy_rows: int = HEAV
         "partition", "offset", F.col("timestamp").alias("arrival"),
         r.sensor_id.alias("sensor_id"), r.timestamp.alias("event_time"),
     ).filter(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
+    rows = stage(rows, "arrivals")  # the ordered steps read them several times
     rows = with_time_bucket(rows, ["sensor_id"], "arrival", heavy_rows)
     rows = running_max(
         rows, ["sensor_id"], ["arrival", "partition", "offset"], F.col("event_time"),
