@@ -24,8 +24,9 @@ from telemetra.operators.upsert import upsert, upsert_coalesced
 from telemetra.plans.quality import decode_letters
 from telemetra.plans.sqltext import utc_sql, valid_sql
 from telemetra.session import prepare, stage, work_dir
+from telemetra.sources import catalog
 from telemetra.sources.layers import Layer, clean_layer, metrics_layer
-from telemetra.sources.tables import read_table, stream_path, table_path
+from telemetra.sources.tables import read_table, stream_path
 from telemetra.streaming import cleanse as cleanse_stream
 from telemetra.streaming import ingest as ingest_stream
 
@@ -409,10 +410,9 @@ def raw_to_columnar(spark: SparkSession, base: str) -> DataFrame:
 WIDE_FIELDS = (("battery_mv", spec.T.LongType()), ("fw", spec.T.StringType()))
 
 
-def widen(spark: SparkSession, raw_path: str, new_path: str, messages: DataFrame) -> DataFrame:
-    """Writes decoded messages carrying the two new fields to a folder of their own and
-    reads it with the raw layer's files, which stay as they are; old rows read NULL for
-    the new fields."""
+def widen(raw_table: str, messages: DataFrame) -> None:
+    """Adds the two fields to the stored schema of a raw catalog table and appends decoded
+    messages that carry them. Files of older rows stay as they are."""
     extra = messages.select(
         decode_reading("value").alias("_r"),
         F.current_timestamp().alias("_ingested_at"),
@@ -420,20 +420,9 @@ def widen(spark: SparkSession, raw_path: str, new_path: str, messages: DataFrame
         F.col("partition").alias("_kafka_partition"),
         F.col("topic").alias("_kafka_topic"),
         *wide_fields("value"),
-    ).select(
-        *[F.col(f"_r.{c}").alias(c) for c in spec.READING_COLUMNS],
-        "_ingested_at", "_kafka_offset", "_kafka_partition", "_kafka_topic", "battery_mv", "fw",
-    )
-    extra.write.mode("append").parquet(new_path)
-    wide = spec.struct(spec.READING_FIELDS + spec.RAW_AUDIT + WIDE_FIELDS)
-    return spark.read.schema(wide).parquet(raw_path, new_path)
-
-
-def widen_schema(spark: SparkSession, base: str) -> DataFrame:
-    """The raw layer with battery and firmware fields added by appending new rows."""
-    prepare(spark)
-    new = f"{work_dir(spark, 'widen')}/raw"
-    return widen(spark, table_path(base, "sensor_raw"), new, read_table(spark, base, "sensor_messages"))
+    ).select("_r.*", "_ingested_at", "_kafka_offset", "_kafka_partition", "_kafka_topic", "battery_mv", "fw")
+    catalog.add_columns(messages.sparkSession, raw_table, list(spec.struct(WIDE_FIELDS)))
+    catalog.append(extra, raw_table)
 
 
 # ------------------------------------------------------------ SQL restatements

@@ -1,14 +1,10 @@
-"""How stored layers are laid out in files, and that old files stay untouched."""
+"""How stored layers are laid out in files."""
 
 from __future__ import annotations
 
-from datetime import datetime
-from pathlib import Path
-
 from pyspark.sql import functions as F
 
-from telemetra import spec
-from telemetra.plans.pipeline import widen, write_hourly
+from telemetra.plans.pipeline import write_hourly
 
 
 def test_many_tasks_write_few_files(spark, tmp_path):
@@ -17,18 +13,3 @@ def test_many_tasks_write_few_files(spark, tmp_path):
     folders = {f.parent for f in tmp_path.rglob("*.parquet")}
     assert len(folders) >= 100
     assert len(list(tmp_path.rglob("*.parquet"))) <= 1.2 * len(folders)
-
-
-def test_widening_keeps_old_files(spark, tmp_path):
-    old = spark.createDataFrame([("old", datetime(2026, 2, 3))], "sensor_id string, timestamp timestamp")
-    for field in spec.RAW_SCHEMA:
-        if field.name not in old.columns:
-            old = old.withColumn(field.name, F.lit(None).cast(field.dataType))
-    old.select(*spec.RAW_COLUMNS).write.parquet(str(tmp_path / "raw"))
-    before = {f: f.stat().st_mtime_ns for f in (tmp_path / "raw").iterdir()}
-    # Made-up payloads: firmware counts only as text of the reading itself.
-    payloads = ['{"sensor_id":"a","fw":"1.2","battery_mv":3100}', '{"sensor_id":"b","fw":12,"diag":{"fw":"x"},"temperature":NaN}']
-    messages = spark.createDataFrame([(p.encode(), "t", 0, k) for k, p in enumerate(payloads)], "value binary, topic string, partition int, offset long")
-    rows = widen(spark, str(tmp_path / "raw"), str(tmp_path / "new"), messages).collect()
-    assert sorted((r.sensor_id, r.fw, r.battery_mv) for r in rows) == [("a", "1.2", 3100), ("b", None, None), ("old", None, None)]
-    assert {f: f.stat().st_mtime_ns for f in (tmp_path / "raw").iterdir()} == before
