@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,11 +44,33 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/telemetra/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+# Folders that ``stage`` has written since the innermost ``scratch`` began.
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Removes at its end what ``stage`` wrote within it, but for what it was told to keep.
+    DataFrames that read the removed copies can't be used afterwards."""
+    made: list[str] = []
+    outer = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for folder in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stage(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Writes ``df`` once as Parquet below the shared folder and returns the
     written copy. Cuts lineage like a reliable checkpoint, but computes the
-    plan a single time and keeps columnar statistics for the next stage."""
+    plan a single time and keeps columnar statistics for the next stage.
+    The copy stays unless it is written within ``scratch`` without ``keep``."""
     path = work_dir(df.sparkSession, f"stage-{name}")
+    if (made := _scratch.get()) is not None and not keep:
+        made.append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
