@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm import byte_pairs, mixing, near_duplicates, repeated_lines, toxicity
-from telemetra.session import stage
+from telemetra.session import scratch, stage
 from telemetra.sources.tables import table_path
 
 
@@ -52,8 +52,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the documents stored below ``sf_dir``."""
+    """Applies all stages to the documents stored below ``sf_dir``. What each stage writes
+    stays below ``spark.checkpoint.dir``; what its operator wrote on the way is removed."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name.replace(" ", "-"))
+        with scratch(spark):
+            docs = stage(function(spark, docs, sf_dir), name.replace(" ", "-"), keep=True)
     return docs

@@ -77,12 +77,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     order, null last, weigh ``weights`` in turn and share ``share`` times all words;
     none gets more than ``epochs`` times its own. Rows are taken in an order fixed by
     a hash of doc_id and text, so reruns agree. Repeated rows have the same key and
-    split what is left of the budget there. Sources without words take nothing.
+    split what is left of the budget there. Sources without words take nothing. An older
+    column named ``mix`` is replaced.
     """
+    docs = docs.drop("mix")
     key = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
     sized = stage(docs.select("source", word_count(F.col("text")).alias("size"), key.alias("key")), "sizes")
     plan = stage(plan_mix(sized, weights, share, epochs), "mix")
-    return _with_taken(docs.select(*(F.col(c) for c in docs.columns), F.struct(word_count(F.col("text")).alias("size"), key.alias("key")).alias("mix")), plan)
+    return _with_taken(docs.select(*(F.col(f"`{c}`") for c in docs.columns), F.struct(word_count(F.col("text")).alias("size"), key.alias("key")).alias("mix")), plan)
 
 
 def _with_taken(docs: DataFrame, plan: DataFrame) -> DataFrame:

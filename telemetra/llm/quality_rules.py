@@ -40,8 +40,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ``n_dup_lines`` counts lines with a word that equal an earlier line;
     ``n_repeat_words`` counts words inside any run of five words that occurs in the
     text twice or more. Columns that a later lambda reads are built step by step, as
-    an expression inside a lambda would run for every element.
+    an expression inside a lambda would run for every element. An older column named
+    ``stats`` is replaced.
     """
+    docs = docs.drop("stats")
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     bare = F.btrim(F.coalesce("text", F.lit("")), F.lit(BLANKS))
     words = F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, GAP))
@@ -157,8 +159,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     fail. Of the rest, those far from their language and source in word length,
     symbols and repetition are not kept either. Where these are under 30 texts, they are
     judged among all texts of their language, or among all texts if that has under 30
-    too. Null languages and sources are groups too. The table is read four times.
+    too. Null languages and sources are groups too. The table is read four times. An older
+    column named ``quality`` is replaced.
     """
+    docs = docs.drop("quality")
     failed = (F.col("stats.n_words") < MIN_WORDS) | (100 * F.col("stats.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("stats.n_words"))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), failed.alias("failed"), *OWN, "stats")
     judged, parts = _groups(rows.where(~F.col("failed")))

@@ -81,8 +81,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     of ``min_chars`` characters or more that occur in ``min_docs`` documents stay only
     in the one with the largest doc_id, there as often as they are. A null text is one
     empty line. Rows that share a doc_id are one document. Rows without a doc_id are
-    one document too, which comes before all others.
+    one document too, which comes before all others. An older column named ``lines`` is
+    replaced.
     """
+    docs = docs.drop("lines")
     text, key = F.coalesce("text", F.lit("")), F.col("key")
     docs = docs.withColumn("text", text)
     row = [F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("row")]
@@ -100,14 +102,15 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     common = stage(runs.common(), "common")
 
     dropped = lines.join(common, ["a", "b"]).where("id < last").groupBy("id", "row").agg(F.collect_set("place").alias("dropped"))
-    rows = docs.select(*(F.col(f"`{c}`") for c in docs.columns), F.struct(*row).alias("lines")).alias("d")
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("others")
+    rows = docs.select(others, "text", F.struct(*row).alias("lines")).alias("d")
     rows = rows.join(dropped.alias("x"), (F.col("d.lines.id") == F.col("x.id")) & (F.col("d.lines.row") == F.col("x.row")), "left")
     # ``parts`` is a column of its own, as a function within transform() would run for each line.
     rows = rows.select("d.*", F.col("x.dropped").alias("dropped")).withColumn("parts", F.split("text", "\n"))
     left = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "dropped")
     kept = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda k: F.get("parts", k)), "\n"))
     counts = F.struct(F.size("parts").cast("long").alias("total"), F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("dropped"))
-    return rows.select(*(kept.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns), counts.alias("lines"))
+    return rows.select(*(kept.alias("text") if c == "text" else F.col(f"others.`{c}`") for c in docs.columns), counts.alias("lines"))
 
 
 def repeated_line_report(spark: SparkSession, base: str) -> DataFrame:

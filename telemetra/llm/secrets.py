@@ -99,7 +99,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     enough for its characters, unless they touch a known one, are on the allow-list or
     have as many vowels as words.
     A null text is empty. Rows are independent, so repeated ones get equal results.
+    An older column named ``secrets`` is replaced.
     """
+    docs = docs.drop("secrets")
     text = F.coalesce("text", F.lit(""))
     assign = F.filter(_found(text, ASSIGN, 1), lambda s: F.length(s["value"]) >= MIN_ASSIGNED)
     known = F.concat(_tagged(assign, 0, "assign"), _tagged(_found(text, ACCESS), 1, "access"), _tagged(_found(text, HEX), 2, "hex"))
