@@ -66,6 +66,22 @@ def test_an_appended_day_is_merged_again(spark, table, tmp_path):
     assert spark.table(table).where(F.col(DAY) == F.lit(day)).count() == 2 * n > 0
 
 
+def test_rows_that_arrive_during_a_merge_stop_it(spark, table, tmp_path, monkeypatch):
+    counted, merge = catalog.day_files(spark.table(table), DAY), catalog._merge
+    late = spark.createDataFrame(spark.table(table).limit(1).collect(), spark.table(table).schema)
+
+    def merge_late(*args):
+        merge(*args)
+        catalog.append(late, table)
+
+    monkeypatch.setattr(catalog, "_merge", merge_late)
+    with pytest.raises(RuntimeError, match="changed while"):
+        catalog.compact(spark, table, DAY, str(tmp_path / "new"), counted=counted)
+    after = catalog.day_files(spark.table(table), DAY)
+    assert [x.folder for x in after] == [x.folder for x in counted]
+    assert sum(x.rows for x in after) == sum(x.rows for x in counted) + 1
+
+
 def test_widening_keeps_old_files(spark, tmp_path):
     old = spark.createDataFrame([("old", datetime(2026, 2, 3))], "sensor_id string, timestamp timestamp")
     for field in spec.RAW_SCHEMA:
